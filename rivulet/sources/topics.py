@@ -37,10 +37,23 @@ def stream_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[
     reader = spark.readStream.schema(LOG_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(log_path(data_dir, table))
+    path = log_path(data_dir, table)
+    if _is_dir(spark, path):
+        df = reader.parquet(path)
+    else:
+        # A table stored as one file: watch its folder for that file name only.
+        df = reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(data_dir)
     return _only_topics(df, topics)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked of the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_topics(spark: SparkSession, data_dir: str, table: str, topics: list[str]) -> DataFrame:
     """Several topics of one log read as one input, each row keeping its ``topic``.
 
