@@ -60,9 +60,21 @@ ANALYTICS = OrderRules(strict=False, order_type="exact", location=True)
 STRICT = OrderRules(strict=True, order_type="exact", location=False)
 
 
+def parse_json(df: DataFrame, schema, name: str, payload: str = "payload") -> DataFrame:
+    """Add column ``name``: the payload parsed once against ``schema``.
+
+    The parse is produced by a one-row generator rather than a projection.
+    Catalyst pushes filters through projections by inlining their
+    expressions, which would re-run the JSON parser once per referenced
+    field; a generator's output is a boundary filters are not pushed across.
+    """
+    parsed = F.struct(F.from_json(F.col(payload), schema, _JSON_OPTIONS).alias(name))
+    return df.select("*", F.inline_outer(F.array(parsed)))
+
+
 def parse_orders(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_o``, the order payload parsed against the explicit order schema."""
-    return df.withColumn("_o", F.from_json(F.col(payload), ORDER_RAW, _JSON_OPTIONS))
+    return parse_json(df, ORDER_RAW, "_o", payload)
 
 
 def order_checks(payload: Column, o: Column) -> dict[str, Column]:
@@ -169,8 +181,7 @@ def decode_stores(df: DataFrame) -> DataFrame:
     (location_id, address_line1, address_line2, city, state, zip, contact_num)
     and ``store``, the nested value as decoded.
     """
-    s = F.from_json(F.col("payload"), STORE_RAW, _JSON_OPTIONS)
-    p = df.withColumn("_s", s)
+    p = parse_json(df, STORE_RAW, "_s")
     obj = (F.col("payload").isNotNull() & (F.trim("payload") != "") & F.col("_s").isNotNull()
            & F.col("_s._corrupt").isNull())
     a = F.col("_s.address")
@@ -197,8 +208,7 @@ def decode_greetings(df: DataFrame, strict: bool = False) -> DataFrame:
     absent or a local date-time), known_fields, decoded (all checks that apply,
     unknown fields counting only when ``strict``), message and time_stamp.
     """
-    g = F.from_json(F.col("payload"), GREETING_RAW, _JSON_OPTIONS)
-    p = df.withColumn("_g", g)
+    p = parse_json(df, GREETING_RAW, "_g")
     payload = F.col("payload")
     obj = F.coalesce(payload.isNotNull() & (F.trim(payload) != "") & F.col("_g").isNotNull()
                      & F.col("_g._corrupt").isNull(), F.lit(False))

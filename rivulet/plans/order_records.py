@@ -12,6 +12,7 @@ from rivulet.operators.windows import with_event_time
 from rivulet.plans.orders import decoded_orders, revenue_per_store, valid_orders
 from rivulet.plans.stores import STORE_COLUMNS, current_stores
 from rivulet.schemas import MONEY_SUM
+from rivulet.session import materialize
 from rivulet.sources.sinks import envelope, publish, write_topic
 from rivulet.sources.topics import one_per_record, read_log
 
@@ -20,7 +21,7 @@ ROUTES = [("general_orders", "GENERAL"), ("restaurant_orders", "RESTAURANT")]
 
 def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``orders`` topic as read (copies included)."""
-    return read_log(spark, data_dir, "order_log", ["orders"])
+    return read_log(spark, data_dir, "order_log", ["orders"], decode=True)
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +164,7 @@ def write_published(spark: SparkSession, data_dir: str, out_dir: str, topic: str
 def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded orders with event time, re-keyed by store location."""
     rules = OrderRules(strict=False, order_type="any", location=False)
-    timed = with_event_time(valid_orders(spark, data_dir, rules))
+    timed = with_event_time(materialize(valid_orders(spark, data_dir, rules)))
     return timed.select("part_no", "log_offset", F.col("location_id").alias("key"), "order_id", "order_type",
                         "final_amount", "event_time")
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.codec import ANALYTICS, OrderRules, decode_orders
 from rivulet.functions.time import instant_to_local
 from rivulet.operators.windows import tumbling, with_event_time, within_grace
-from rivulet.schemas import MONEY_SUM, RECORD_ID
+from rivulet.schemas import MONEY_SUM
+from rivulet.session import materialize
 from rivulet.sources.topics import one_per_record, read_log
 
 # Result-type names used by the order queries and the order types they select.
@@ -41,14 +42,17 @@ def decoded_orders(raw: DataFrame, rules: OrderRules = ANALYTICS, extra: list[st
     The payload is parsed before de-duplication so the de-duplicating shuffle
     carries decoded fields rather than whole JSON texts.
     """
-    cols = ["topic", *_ORDER_COLS, *(extra or [])]
-    return one_per_record(decode_orders(raw, rules).select(*cols))
+    cols = ["topic", *_ORDER_COLS, "is_valid", *(extra or [])]
+    decoded = one_per_record(decode_orders(raw, rules, keep_invalid=True).select(*cols))
+    # Filtering after the de-duplicating aggregate keeps Catalyst from pushing the
+    # validity test into the scan, where it would re-parse the payload per field.
+    return decoded.where(F.col("is_valid")).drop("is_valid")
 
 
 def valid_orders(spark: SparkSession, data_dir: str, rules: OrderRules = ANALYTICS,
                  extra: list[str] | None = None) -> DataFrame:
     """Valid orders read from the ``order_log`` table of a data folder."""
-    return decoded_orders(read_log(spark, data_dir, "order_log", ["orders"]), rules, extra)
+    return decoded_orders(read_log(spark, data_dir, "order_log", ["orders"], decode=True), rules, extra)
 
 
 # ---------------------------------------------------------------- running totals
@@ -82,13 +86,13 @@ def orders_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_extract(spark: SparkSession, data_dir: str, utc_offset_minutes: int = -360) -> DataFrame:
     """Event time per order: orderedDateTime at fixed UTC-6, else its log partition's time so far."""
     rules = OrderRules(strict=False, order_type="string", location=False)
-    timed = with_event_time(valid_orders(spark, data_dir, rules), utc_offset_minutes=utc_offset_minutes)
+    timed = with_event_time(materialize(valid_orders(spark, data_dir, rules)), utc_offset_minutes=utc_offset_minutes)
     return timed.select("part_no", "log_offset", "event_time", "from_fallback")
 
 
 def timed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders with event time and partition time (see :func:`with_event_time`)."""
-    return with_event_time(valid_orders(spark, data_dir))
+    return with_event_time(materialize(valid_orders(spark, data_dir)))
 
 
 def _windowed(orders: DataFrame, revenue: bool) -> DataFrame:

@@ -21,14 +21,31 @@ def log_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[str] | None = None) -> DataFrame:
+def read_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[str] | None = None,
+             decode: bool = False) -> DataFrame:
     """Batch read of one log table, optionally restricted to some topics.
 
     The topic filter is a plain predicate on a scan column, so it reaches the
-    Parquet reader as a pushed filter.
+    Parquet reader as a pushed filter. ``decode`` marks reads whose payloads
+    will be parsed; those are spread over all task slots when the table has
+    too few splits (see :func:`spread`).
     """
-    df = spark.read.schema(LOG_SCHEMAS[table]).parquet(log_path(data_dir, table))
-    return _only_topics(df, topics)
+    df = _only_topics(spark.read.schema(LOG_SCHEMAS[table]).parquet(log_path(data_dir, table)), topics)
+    return spread(df) if decode else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer splits than task slots one split per slot.
+
+    Payload decoding is CPU-bound per row; a log stored as a few large row
+    groups would otherwise decode in a few tasks. Large inputs already have
+    more splits than slots and are returned unchanged, so no shuffle is added
+    where the data is big.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def stream_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[str] | None = None,

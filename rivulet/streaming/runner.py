@@ -8,25 +8,11 @@ session without that setting gets a fresh folder of its own.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a new local folder only for an unset local session."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
-    root = tempfile.mkdtemp(prefix="rivulet-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+from rivulet.session import checkpoint_root
 
 
 def job_dir(spark: SparkSession, job: str, state_dir: str | None = None) -> str:
