@@ -91,6 +91,10 @@ def project_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly valid orders routed by type to general_orders or restaurant_orders as revenue records."""
+    return _routed(spark, data_dir).drop("log_ts")
+
+
+def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decoded_orders(order_log(spark, data_dir), STRICT)
     out_topic = F.when(F.col("order_type") == "GENERAL", ROUTES[0][0]).when(
         F.col("order_type") == "RESTAURANT", ROUTES[1][0])
@@ -104,7 +108,7 @@ def write_order_routing(spark: SparkSession, data_dir: str, out_dir: str) -> Non
 
     Both topics come from one pass over the input and one partitioned write.
     """
-    r = order_routing(spark, data_dir)
+    r = _routed(spark, data_dir)
     value = F.to_json(F.struct(F.col("location_id").alias("locationId"), F.col("final_amount").alias("finalAmount")),
                       {"ignoreNullFields": "false"})
     write_topic(envelope(r, F.col("out_topic"), F.col("key"), value, F.col("part_no"), F.col("log_offset"),

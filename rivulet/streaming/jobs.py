@@ -25,8 +25,11 @@ from rivulet.sources.topics import stream_log
 from rivulet.streaming.results import ResultTable
 from rivulet.streaming.runner import job_dir, run_available
 
-# How long after a record's log time a redelivered copy is still recognised.
-DEDUP_DELAY = "1 hour"
+# How far behind the newest log time a record may arrive and still be told apart
+# from a copy. Records older than this are taken as redelivered copies and
+# dropped, which bounds the de-duplication state. Seven days matches the usual
+# retention of a message log: nothing older can be a first delivery.
+DEDUP_DELAY = "7 days"
 
 
 def distinct_stream(df: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:

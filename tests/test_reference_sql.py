@@ -33,6 +33,9 @@ CASES = {
     "split_branch": (order_records.split_branch, R.SPLIT_BRANCH_SQL),
     "project_revenue": (order_records.project_revenue, R.PROJECT_REVENUE_SQL),
     "select_key": (order_records.select_key, R.SELECT_KEY_SQL),
+    "order_routing": (order_records.order_routing, R.ORDER_ROUTING_SQL),
+    "map_key_value": (greetings.map_key_value, R.MAP_VALUES_SQL),
+    "alphabet_enrichment": (alphabets.alphabet_enrichment, R.JOIN_STREAM_TABLE_SQL),
     "flat_map_values": (order_records.flat_map_values, R.FLAT_MAP_VALUES_SQL),
     "order_ingest": (order_records.order_ingest, R.ORDER_INGEST_SQL),
     "join_revenue_store": (order_records.join_revenue_store, R.JOIN_REVENUE_STORE_SQL),
