@@ -83,11 +83,17 @@ def read_topics(spark: SparkSession, data_dir: str, table: str, topics: list[str
 def one_per_record(df: DataFrame) -> DataFrame:
     """Collapse redelivered copies: one row per (topic, part_no, log_offset).
 
-    Copies are identical rows, so which one survives does not matter. Call this
-    after projecting to the columns a job needs, so the shuffle it implies moves
+    Copies of a record are identical rows, so whole-row ``distinct`` yields
+    exactly one row per record id. It plans as a hash aggregate with no
+    aggregate buffers, unlike keeping other columns with ``first``, which
+    forces a sort-based aggregate for string columns. Call it after projecting
+    to the columns a job needs (including the record id), so the shuffle moves
     narrow rows rather than raw payloads.
     """
-    return df.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"one_per_record needs the record id columns; missing {missing}")
+    return df.distinct()
 
 
 def _only_topics(df: DataFrame, topics: Iterable[str] | None) -> DataFrame:
