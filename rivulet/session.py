@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table under the session's checkpoint folder and continue from it.
 
     Used where a plan reads the same expensive input along two branches (for
     example decoded JSON feeding both a per-block summary and a per-row
     window): the input is computed once, and the lineage is cut so a lost
-    executor re-reads the written copy instead of re-parsing the source.
+    executor re-reads the written table instead of re-parsing the source.
+    Parquet keeps the copy columnar and compressed, and its reader is
+    vectorized.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
