@@ -40,6 +40,7 @@ CASES = {
     "order_ingest": (order_records.order_ingest, R.ORDER_INGEST_SQL),
     "join_revenue_store": (order_records.join_revenue_store, R.JOIN_REVENUE_STORE_SQL),
     "table_latest": (stores.table_latest, R.TABLE_LATEST_SQL),
+    "store_directory": (stores.current_stores, R.STORE_DIRECTORY_SQL),
     "sink_print": (stores.sink_print, R.SINK_PRINT_SQL),
     "table_global": (words.table_global, R.TABLE_GLOBAL_SQL),
     "table_filter": (words.table_filter, R.TABLE_FILTER_SQL),
