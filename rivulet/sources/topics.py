@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.schemas import LOG_SCHEMAS, RECORD_ID
+from rivulet.session import is_dir
 
 
 def log_path(data_dir: str, table: str) -> str:
@@ -55,7 +56,7 @@ def stream_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = log_path(data_dir, table)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         df = reader.parquet(path)
     else:
         # A table stored as one file: watch its folder for that file name only.
@@ -63,14 +64,6 @@ def stream_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[
     return _only_topics(df, topics)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a folder, asked of the path's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def read_topics(spark: SparkSession, data_dir: str, table: str, topics: list[str]) -> DataFrame:
     """Several topics of one log read as one input, each row keeping its ``topic``.
 

@@ -14,10 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _missing(err: Exception) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+from rivulet.session import path_exists
 
 
 class ResultTable:
@@ -35,12 +32,10 @@ class ResultTable:
 
     def _part(self, spark: SparkSession, sub: str) -> DataFrame | None:
         with_batch = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
-        try:
-            return spark.read.schema(with_batch).option("basePath", f"{self.path}/{sub}").parquet(f"{self.path}/{sub}")
-        except Exception as err:
-            if _missing(err):
-                return None
-            raise
+        folder = f"{self.path}/{sub}"
+        if not path_exists(spark, folder):
+            return None
+        return spark.read.schema(with_batch).option("basePath", folder).parquet(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Newest finished row per key: the latest snapshot plus the updates after it."""
