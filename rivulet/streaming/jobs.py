@@ -86,7 +86,7 @@ def sink_topic(spark: SparkSession, data_dir: str, state_dir: str | None = None)
 _COUNT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("record_count", T.LongType())])
 
 
-def materialize(updates: DataFrame, table: ResultTable, checkpoint: str, compact_every: int = 50) -> None:
+def run_into_table(updates: DataFrame, table: ResultTable, checkpoint: str, compact_every: int = 50) -> None:
     """Run a streaming aggregate in update mode, storing each batch's changed keys in ``table``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
@@ -102,7 +102,7 @@ def sink_materialize(spark: SparkSession, data_dir: str, state_dir: str | None =
     words = distinct_stream(stream_log(spark, data_dir, "word_log", ["aggregate"]))
     counts = keyed(words).groupBy("key").agg(F.count(F.lit(1)).alias("record_count"))
     table = ResultTable(f"{base}/word_counts", ["key"], _COUNT_SCHEMA)
-    materialize(counts, table, f"{base}/checkpoint")
+    run_into_table(counts, table, f"{base}/checkpoint")
     return table.read(spark)
 
 
@@ -173,7 +173,7 @@ def order_window_results_stream(spark: SparkSession, data_dir: str, state_dir: s
               .select("location_id", "order_type", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "order_count", "revenue"))
     table = ResultTable(f"{base}/windowed", ["location_id", "order_type", "window_start"], _WINDOW_SCHEMA)
-    materialize(totals, table, f"{base}/checkpoint")
+    run_into_table(totals, table, f"{base}/checkpoint")
     return table.read(spark)
 
 
@@ -202,5 +202,5 @@ def store_directory_upsert(spark: SparkSession, data_dir: str, state_dir: str |
     latest = s.groupBy(F.col("key").alias("location_id")).agg(F.max_by(fields, arrival).alias("s"))
     latest = latest.select("location_id", *[F.col("s")[c].alias(c) for c in STORE_COLUMNS + ["updated_at", "deleted"]])
     table = ResultTable(f"{base}/directory", ["location_id"], _STORE_SCHEMA)
-    materialize(latest, table, f"{base}/checkpoint")
+    run_into_table(latest, table, f"{base}/checkpoint")
     return table.read(spark).where(~F.col("deleted")).drop("deleted")

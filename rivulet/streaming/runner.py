@@ -21,7 +21,7 @@ def job_dir(spark: SparkSession, job: str, state_dir: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def run_available(writer, checkpoint: str, timeout_seconds: int | None = None) -> None:
+def run_available(writer, checkpoint: str, timeout_seconds: int | None = None):
     """Process everything available now in bounded batches, then stop.
 
     ``writer`` is a configured ``DataStreamWriter``. Progress is committed to
@@ -31,3 +31,4 @@ def run_available(writer, checkpoint: str, timeout_seconds: int | None = None) -
     q.awaitTermination(timeout_seconds)
     if q.exception() is not None:
         raise q.exception()
+    return q
