@@ -70,8 +70,9 @@ def sink_topic(spark: SparkSession, data_dir: str, state_dir: str | None = None)
     appearing twice.
     """
     base = job_dir(spark, "sink_topic", state_dir)
-    s = decode_stores(distinct_stream(stream_log(spark, data_dir, "store_log", ["stores"])))
+    s = decode_stores(stream_log(spark, data_dir, "store_log", ["stores"]))
     s = s.where(F.col("is_object") & F.col("location_id").isNotNull())
+    s = distinct_stream(s.select("topic", "part_no", "log_offset", "log_ts", "key", "store"))
     recs = envelope(s, F.col("topic"), F.col("key"), encode_store(F.col("store")), F.col("part_no"),
                     F.col("log_offset"), F.col("log_ts"))
     writer = recs.writeStream.format("parquet").outputMode("append").partitionBy("topic") \
@@ -128,7 +129,11 @@ def order_results_stream(spark: SparkSession, data_dir: str, state_dir: str | No
     of their result type, readable while the stream runs.
     """
     base = job_dir(spark, "order_results", state_dir)
-    orders = decode_orders(distinct_stream(stream_log(spark, data_dir, "order_log", ["orders"])), ANALYTICS)
+    decoded = decode_orders(stream_log(spark, data_dir, "order_log", ["orders"]), ANALYTICS, keep_invalid=True)
+    # Decode first so the de-duplicating shuffle and its state carry narrow columns, not JSON text.
+    narrow = decoded.select("topic", "part_no", "log_offset", "log_ts", "location_id", "order_type",
+                            "final_amount", "is_valid")
+    orders = distinct_stream(narrow).where(F.col("is_valid"))
     totals = orders.groupBy("location_id", "order_type").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").cast(MONEY_SUM).alias("revenue"))
     tables = _result_tables(f"{base}/results")
