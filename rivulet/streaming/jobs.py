@@ -112,21 +112,34 @@ _REVENUE_SCHEMA = T.StructType([
     T.StructField("order_count", T.LongType()), T.StructField("revenue", MONEY_SUM)])
 
 
-def _result_tables(base: str) -> dict[str, ResultTable]:
-    """Per result type, its count and revenue tables (e.g. general_orders_count)."""
-    keys = ["location_id", "order_type"]
-    out = {}
-    for name in RESULT_TYPES:
-        out[f"{name}_count"] = ResultTable(f"{base}/{name}_count", keys, _REVENUE_SCHEMA)
-        out[f"{name}_revenue"] = ResultTable(f"{base}/{name}_revenue", keys, _REVENUE_SCHEMA)
-    return out
+def order_totals_table(base: str) -> ResultTable:
+    """The stored running totals of an order-results job: count and revenue per (store, type)."""
+    return ResultTable(f"{base}/results/order_totals", ["location_id", "order_type"], _REVENUE_SCHEMA)
+
+
+def result_view(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """A named result of an order-results job, e.g. ``general_orders_count`` or ``restaurant_orders_revenue``.
+
+    All four named results are views over one stored table, so each batch
+    writes its changed rows once and readers see one consistent batch.
+    """
+    result_type, _, measure = name.rpartition("_")
+    if result_type not in RESULT_TYPES or measure not in ("count", "revenue"):
+        raise ValueError(f"unknown result {name!r}")
+    rows = order_totals_table(state_dir.rstrip("/")).read(spark).where(
+        F.col("order_type") == RESULT_TYPES[result_type])
+    if measure == "count":
+        return rows.select("location_id", "order_count", "order_type")
+    return rows.select("location_id", "order_type", F.col("order_count").alias("running_order_count"),
+                       F.col("revenue").alias("running_revenue"))
 
 
 def order_results_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running order count and revenue per store and type, maintained as a stream.
 
-    Each batch's changed (store, type) rows go to the count and revenue tables
-    of their result type, readable while the stream runs.
+    Each batch's changed (store, type) rows are stored under the batch id;
+    :func:`result_view` gives the per-type count and revenue tables, readable
+    while the stream runs.
     """
     base = job_dir(spark, "order_results", state_dir)
     decoded = decode_orders(stream_log(spark, data_dir, "order_log", ["orders"]), ANALYTICS, keep_invalid=True)
@@ -136,19 +149,9 @@ def order_results_stream(spark: SparkSession, data_dir: str, state_dir: str | No
     orders = distinct_stream(narrow).where(F.col("is_valid"))
     totals = orders.groupBy("location_id", "order_type").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").cast(MONEY_SUM).alias("revenue"))
-    tables = _result_tables(f"{base}/results")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        for name, order_type in RESULT_TYPES.items():
-            part = batch.where(F.col("order_type") == order_type)
-            tables[f"{name}_count"].write_batch(part, batch_id)
-            tables[f"{name}_revenue"].write_batch(part, batch_id)
-        batch.unpersist()
-
-    run_available(totals.writeStream.outputMode("update").foreachBatch(write), f"{base}/checkpoint")
-    parts = [tables[f"{n}_revenue"].read(spark) for n in RESULT_TYPES]
-    return parts[0].unionByName(parts[1])
+    table = order_totals_table(base)
+    run_into_table(totals, table, f"{base}/checkpoint")
+    return table.read(spark)
 
 
 _WINDOW_SCHEMA = T.StructType([

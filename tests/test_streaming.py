@@ -72,3 +72,13 @@ def test_sink_topic_round_trip(spark, small_dir, tmp_path):
     raw = spark.read.parquet(os.path.join(small_dir, "store_log.parquet"))
     same = back.join(raw, ["part_no", "log_offset", "key"]).where(F.col("value") == F.col("payload")).count()
     assert same == back.count()  # compact JSON in field order reproduces the producer's text
+
+
+def test_order_result_views(spark, small_dir, tmp_path):
+    state = str(tmp_path / "state")
+    jobs.order_results_stream(spark, small_dir, state_dir=state)
+    view = jobs.result_view(spark, state, "general_orders_revenue")
+    want = orders.query_revenue_by_type(spark, small_dir, "general_orders")
+    assert spark_rows(view)[1] == spark_rows(want)[1]
+    counts = jobs.result_view(spark, state, "restaurant_orders_count").select("location_id", "order_count")
+    assert spark_rows(counts)[1] == spark_rows(orders.query_count_by_type(spark, small_dir, "restaurant_orders"))[1]
