@@ -74,6 +74,28 @@ def dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("part_no", "log_offset", "key", "payload", F.col("error").alias("reason")))
 
 
+DEAD_LETTER_TOPIC = "recovererDLQ"
+
+
+def write_orders_with_dead_letters(spark: SparkSession, data_dir: str, out_dir: str,
+                                   main_topic: str = "orders_checked") -> None:
+    """Write decodable order records to ``main_topic`` and the rest, raw, to the dead-letter topic.
+
+    One pass and one partitioned write: each record goes to exactly one topic
+    folder with its partition number, offset and key; dead letters keep the
+    payload byte for byte and add a ``reason``. Null payloads are deletes, not
+    errors, and stay in the main topic.
+    """
+    recs = one_per_record(order_log(spark, data_dir).select("topic", "part_no", "log_offset", "log_ts", "key",
+                                                            "payload"))
+    d = decode_orders(recs, _SKIP_RULES, keep_invalid=True)
+    bad = F.col("payload").isNotNull() & ~F.col("is_valid")
+    out = d.select(F.when(bad, F.lit(DEAD_LETTER_TOPIC)).otherwise(F.lit(main_topic)).alias("topic"),
+                   "part_no", "log_offset", "log_ts", "key", "payload",
+                   F.when(bad, F.col("error")).alias("reason"))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic").parquet(out_dir)
+
+
 def split_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each strictly valid order to the first matching branch; unmatched orders drop."""
     rules = OrderRules(strict=True, order_type="string", location=False)

@@ -50,3 +50,24 @@ def test_publish_assigns_stable_partitions_and_dense_offsets(spark, tmp_path):
     offsets = written.groupBy("part_no").agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi"),
                                              F.count(F.lit(1)).alias("n")).collect()
     assert all(r["lo"] == 0 and r["hi"] == r["n"] - 1 for r in offsets)
+
+
+def test_dead_letters_beside_main_output(spark, tmp_path):
+    d, out = str(tmp_path / "in"), str(tmp_path / "out")
+    write_log(spark, d, "order_log", keyed("orders", [("1", GENERAL), ("2", "{bad"), ("3", ""), ("4", None)]))
+    order_records.write_orders_with_dead_letters(spark, d, out)
+    rows = {(r["topic"], r["log_offset"]): r for r in spark.read.parquet(out).collect()}
+    assert set(rows) == {("orders_checked", 0), ("recovererDLQ", 1), ("recovererDLQ", 2), ("orders_checked", 3)}
+    assert rows[("recovererDLQ", 2)]["payload"] == "" and rows[("recovererDLQ", 1)]["reason"]
+
+
+def test_stage_metrics_do_not_change_output(spark, tmp_path):
+    d = str(tmp_path / "in")
+    msgs = [(None, '{"message":"Hello","timeStamp":"2026-03-02T10:00:00"}'), (None, '{"message":"x"}'),
+            (None, "{bad"), (None, '{"message":"Hola","extra":1}')]
+    write_log(spark, d, "greeting_log", keyed("greetings", msgs))
+    rows, obs = greetings.observed_greetings(spark, d)
+    assert [r["message"] for r in rows.collect()] == ["HELLO"]
+    assert {k: o.get["n"] for k, o in obs.items()} == {"read": 4, "decoded": 2, "filtered": 1, "mapped": 1}
+    peek = {r["stage"]: r["record_count"] for r in greetings.peek(spark, d).collect()}
+    assert peek == {"read": 4, "decoded": 2, "filtered": 1, "mapped": 1}
