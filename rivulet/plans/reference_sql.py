@@ -247,6 +247,14 @@ SELECT DISTINCT part_no, log_offset,
        '[stores]: ' || coalesce(key, 'null') || ', ' || coalesce(payload, 'null') AS line
 FROM store_log WHERE topic = 'stores'"""
 
+# The producer writes stores in the compact layout the topic sink uses, so a
+# decodable store record is written back byte for byte.
+SINK_TOPIC_SQL = r"""
+WITH recs AS (SELECT DISTINCT ON (topic, part_no, log_offset) * FROM store_log WHERE topic = 'stores')
+SELECT part_no, log_offset, key, payload AS value FROM recs
+WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+  AND json_type(payload, '$.locationId') = 'VARCHAR'"""
+
 # ---------------------------------------------------------------- words
 
 _WORDS = r"""
@@ -374,6 +382,12 @@ FROM gm WHERE message_ok"""
 POISON_GUARD_SQL = "WITH " + _GREETINGS + \
     "SELECT topic, part_no, log_offset, message FROM gm WHERE message_ok AND len16 > 1"
 
+SINK_ERROR_BUDGET_SQL = "WITH " + _GREETINGS + r"""
+SELECT topic, part_no, log_offset, upper(replace(message, 'ß', 'ss')) AS message,
+       CAST(strlen(upper(replace(message, 'ß', 'ss'))) AS INTEGER) AS message_bytes
+FROM gm WHERE is_object AND message_ok AND known_ok AND (ts_t IS NULL OR ts_t = 'NULL' OR time_stamp IS NOT NULL)
+  AND len16 > 1"""
+
 PEEK_SQL = "WITH " + _GREETINGS + r""",
 d AS (SELECT *, is_object AND message_ok AND known_ok
                 AND (ts_t IS NULL OR ts_t = 'NULL' OR time_stamp IS NOT NULL) AS decoded FROM gm)

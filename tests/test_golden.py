@@ -214,3 +214,17 @@ def test_sink_error_budget(spark, tmp_path):
     assert greetings.sink_error_budget(spark, d, limit_bytes=30, budget=2).count() == 2
     with pytest.raises(BudgetExceeded):
         greetings.sink_error_budget(spark, d, limit_bytes=3, budget=2)
+
+
+def test_lookup_copy_broadcasts_only_under_its_bound(spark, tmp_path):
+    from rivulet.operators.tables import lookup_copy
+
+    d = str(tmp_path)
+    write_log(spark, d, "word_log", keyed("words", [("A", "Apple"), ("B", "Bus")]))
+    table = words.table_global(spark, d)
+    probe = spark.createDataFrame([("A",), ("B",), ("C",)], "key string")
+    small = probe.join(lookup_copy(spark, table, max_rows=10), "key")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert small.count() == 2
+    big = lookup_copy(spark, table, max_rows=1)
+    assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.plans import alphabets, greetings, order_records, orders, stores, words
 from rivulet.plans import reference_sql as R
@@ -63,6 +64,9 @@ CASES = {
     "map_values": (greetings.map_values, R.MAP_VALUES_SQL),
     "poison_guard": (greetings.poison_guard, R.POISON_GUARD_SQL),
     "peek": (greetings.peek, R.PEEK_SQL),
+    "sink_error_budget": (greetings.sink_error_budget, R.SINK_ERROR_BUDGET_SQL),
+    "store_topic_records": (lambda spark, d: stores.store_topic_records(spark, d).select(
+        "part_no", "log_offset", "key", F.col("payload").alias("value")), R.SINK_TOPIC_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
