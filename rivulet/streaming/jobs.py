@@ -161,25 +161,34 @@ _WINDOW_SCHEMA = T.StructType([
 
 
 def order_window_results_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                grace: str = "15 seconds") -> DataFrame:
+                                grace: str = "15 seconds", max_files_per_trigger: int | None = None) -> DataFrame:
     """30-second windowed order counts and revenue per store and type, maintained as a stream.
 
     Event time is orderedDateTime at UTC-6, or the log time when it is
     missing. A watermark of ``grace`` behind the highest event time seen
-    accepts late orders for that long after their window ends; later ones drop.
-    Spark's watermark advances between batches, so a late order in the batch
-    right after the one that closed its window may still count.
+    accepts late orders until their window's end passes the watermark; later
+    ones drop. Spark's watermark advances between batches, so a late order in
+    the batch right after the one that closed its window may still count.
+
+    Copies are collapsed inside the window state: each window keeps the set of
+    its record ids, so a redelivered record counts once and the set is dropped
+    with the window. No separate de-duplication operator (which would filter
+    on the raw event time and drop orders whose window is still open) is needed.
     """
     base = job_dir(spark, "order_window_results", state_dir)
-    orders = decode_orders(stream_log(spark, data_dir, "order_log", ["orders"]), ANALYTICS)
+    source = stream_log(spark, data_dir, "order_log", ["orders"], max_files_per_trigger=max_files_per_trigger)
+    orders = decode_orders(source, ANALYTICS)
     timed = orders.withColumn("event_time", F.coalesce(local_to_instant_ms(F.col("ordered_at")), F.col("log_ts")))
-    # One watermark drives both the copy removal and the window state; copies share their event time.
-    distinct = timed.withWatermark("event_time", grace).dropDuplicatesWithinWatermark(RECORD_ID)
     w = F.window("event_time", "30 seconds")
-    totals = (distinct.groupBy("location_id", "order_type", w.alias("w"))
-              .agg(F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").cast(MONEY_SUM).alias("revenue"))
-              .select("location_id", "order_type", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "order_count", "revenue"))
+    record = F.struct("topic", "part_no", "log_offset", "final_amount")
+    sets = (timed.withWatermark("event_time", grace)
+            .groupBy("location_id", "order_type", w.alias("w"))
+            .agg(F.collect_set(record).alias("recs")))
+    zero = F.lit(0).cast(MONEY_SUM)
+    totals = sets.select("location_id", "order_type", F.col("w.start").alias("window_start"),
+                         F.col("w.end").alias("window_end"), F.size("recs").cast("long").alias("order_count"),
+                         F.aggregate("recs", zero, lambda acc, r: (acc + r["final_amount"]).cast(MONEY_SUM))
+                         .alias("revenue"))
     table = ResultTable(f"{base}/windowed", ["location_id", "order_type", "window_start"], _WINDOW_SCHEMA)
     run_into_table(totals, table, f"{base}/checkpoint")
     return table.read(spark)

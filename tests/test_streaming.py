@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import orders, stores, words
@@ -82,3 +83,49 @@ def test_order_result_views(spark, small_dir, tmp_path):
     assert spark_rows(view)[1] == spark_rows(want)[1]
     counts = jobs.result_view(spark, state, "restaurant_orders_count").select("location_id", "order_count")
     assert spark_rows(counts)[1] == spark_rows(orders.query_count_by_type(spark, small_dir, "restaurant_orders"))[1]
+
+
+def _one_order_per_file(spark, folder, local_times):
+    """Write each made-up order as its own file, in order, so each becomes one micro-batch."""
+    import time
+
+    from logs import keyed
+    from rivulet.schemas import LOG_SCHEMAS
+
+    path = os.path.join(folder, "order_log.parquet")
+    for i, t in enumerate(local_times):
+        payload = ('{"orderId":%d,"locationId":"store_1","finalAmount":1.00,"orderType":"GENERAL",'
+                   '"orderLineItems":[],"orderedDateTime":"2023-02-27T%s"}' % (i, t))
+        rec = keyed("orders", [(str(i), payload)], start=i)[0]
+        rec = (rec[0], rec[1], i, rec[3], rec[4], rec[5])
+        spark.createDataFrame([rec], LOG_SCHEMAS["order_log"]).coalesce(1).write.mode("append").parquet(path)
+        time.sleep(1.1)  # distinct modification times keep the files in this order
+
+
+@pytest.mark.parametrize("times, last_counted", [
+    (["08:45:40", "08:46:10", "08:46:11", "08:45:31"], True),
+    (["08:45:40", "08:46:20", "08:46:21", "08:45:58"], False),
+])
+def test_streaming_grace_one_record_per_batch(spark, tmp_path, times, last_counted):
+    data = str(tmp_path / "d")
+    _one_order_per_file(spark, data, times)
+    out = jobs.order_window_results_stream(spark, data, state_dir=str(tmp_path / "s"), max_files_per_trigger=1)
+    first_window = out.where(F.date_format("window_start", "HH:mm:ss") == "14:45:30").collect()
+    counts = {r["window_start"].strftime("%H:%M:%S"): r["order_count"] for r in out.collect()}
+    expected_first = 2 if last_counted else 1
+    assert first_window and first_window[0]["order_count"] == expected_first, counts
+
+
+def test_window_stream_counts_copies_once(spark, small_dir, tmp_path):
+    from rivulet.functions.time import local_to_instant_ms
+    from rivulet.schemas import MONEY_SUM
+
+    out = jobs.order_window_results_stream(spark, small_dir, state_dir=str(tmp_path / "s"))
+    # One batch, so nothing is late; missing times use the log time in the stream.
+    valid = orders.valid_orders(spark, small_dir)
+    et = F.coalesce(local_to_instant_ms(F.col("ordered_at")), F.col("log_ts"))
+    want = (valid.groupBy("location_id", "order_type", F.window(et, "30 seconds").alias("w"))
+            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").cast(MONEY_SUM).alias("revenue"))
+            .select("location_id", "order_type", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "order_count", "revenue"))
+    assert spark_rows(out)[1] == spark_rows(want)[1]
