@@ -2,6 +2,8 @@
 
 from rivulet.sources.topics import log_path, read_log, read_topics, one_per_record, stream_log
 from rivulet.sources.sinks import write_topic, print_lines, publish
+from rivulet.sources.kafka import from_kafka_rows, to_kafka_rows, read_kafka, write_kafka
 
 __all__ = ["log_path", "read_log", "read_topics", "one_per_record", "stream_log",
-           "write_topic", "print_lines", "publish"]
+           "write_topic", "print_lines", "publish",
+           "from_kafka_rows", "to_kafka_rows", "read_kafka", "write_kafka"]

@@ -71,3 +71,22 @@ def test_stage_metrics_do_not_change_output(spark, tmp_path):
     assert {k: o.get["n"] for k, o in obs.items()} == {"read": 4, "decoded": 2, "filtered": 1, "mapped": 1}
     peek = {r["stage"]: r["record_count"] for r in greetings.peek(spark, d).collect()}
     assert peek == {"read": 4, "decoded": 2, "filtered": 1, "mapped": 1}
+
+
+def test_kafka_rows_map_to_the_log_envelope(spark):
+    import datetime as dt
+
+    from rivulet.functions.codec import decode_orders
+    from rivulet.sources.kafka import from_kafka_rows, to_kafka_rows
+
+    # A made-up row in the Kafka source's shape.
+    rows = spark.createDataFrame(
+        [(b"12345", GENERAL.encode(), "orders", 1, 42, dt.datetime(2026, 3, 2, 12, 0), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int")
+    log = from_kafka_rows(rows)
+    assert log.columns == ["topic", "part_no", "log_offset", "log_ts", "key", "payload"]
+    [order] = decode_orders(log).collect()
+    assert order["order_id"] == 1 and order["log_offset"] == 42 and order["part_no"] == 1
+    back = to_kafka_rows(log, F.lit("orders_copy")).first()
+    assert bytes(back["value"]) == GENERAL.encode() and back["topic"] == "orders_copy"
