@@ -49,7 +49,7 @@ def prior_max(df: DataFrame, by: list[str], order: list[Column | str], block: Co
 def running_position(df: DataFrame, by: list[str], order: list[Column | str], block: Column, out: str) -> DataFrame:
     """Add ``out``: the 1-based position of each row among its ``by`` group in ``order``.
 
-    Same block contract as :func:`prior_max`; rows must already be one per record.
+    Same block requirement as :func:`prior_max`; rows must already be one per record.
     """
     d = df.withColumn(_BLK, block)
     blocks = d.groupBy(*by, _BLK).agg(F.count(F.lit(1)).alias("_bn"))

@@ -52,5 +52,5 @@ def assert_same(df, data_dir: str, sql: str) -> None:
     missing = drows - srows
     extra = srows - drows
     assert not missing and not extra, (
-        f"{sum(missing.values())} rows only in reference, e.g. {list(missing)[:3]}; "
+        f"{sum(missing.values())} rows only in the SQL result, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} rows only in Spark, e.g. {list(extra)[:3]}")
