@@ -1,4 +1,7 @@
-"""Hand-derived cases: exact JSON layout, table semantics, folds, joins, late data and error budgets."""
+"""Hand-derived cases: exact JSON layout, table semantics, folds, joins, late data and error budgets.
+
+Every record here is made up for the tests, including the deliberately broken payloads.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Topic-folder writers: routed revenue topics, the upper-cased greetings topic and bulk publishing."""
+"""Topic-folder writers: routed revenue topics, the upper-cased greetings topic and bulk publishing.
+
+All records are made up for the tests, including the deliberately broken payloads.
+"""
 
 import json
 import os
