@@ -9,7 +9,7 @@ from rivulet.functions.codec import (ANALYTICS, STRICT, OrderRules, decode_order
                                      order_outcome)
 from rivulet.operators.quality import skip_counted
 from rivulet.operators.windows import with_event_time
-from rivulet.plans.orders import decoded_orders, revenue_per_store, valid_orders
+from rivulet.plans.orders import TOTALS_COLS, decoded_orders, revenue_per_store, valid_orders
 from rivulet.plans.stores import STORE_COLUMNS, current_stores
 from rivulet.schemas import MONEY_SUM
 from rivulet.session import materialize
@@ -158,7 +158,7 @@ def select_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_line_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, order type and item: units, exact line amount, line count and orders containing it."""
-    d = valid_orders(spark, data_dir, ANALYTICS, extra=["line_items"])
+    d = valid_orders(spark, data_dir, ANALYTICS, extra=["line_items"], columns=["location_id", "order_type"])
     lines = d.select("part_no", "log_offset", "location_id", "order_type", F.explode("line_items").alias("li")) \
         .where(F.col("li.item").isNotNull())
     per_order = lines.groupBy("location_id", "order_type", F.col("li.item").alias("item"), "part_no", "log_offset") \
@@ -197,7 +197,7 @@ def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_revenue_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per store and order type with the store's current address and phone; unknown stores drop."""
-    revenue = revenue_per_store(valid_orders(spark, data_dir))
+    revenue = revenue_per_store(valid_orders(spark, data_dir, columns=TOTALS_COLS))
     stores = current_stores(spark, data_dir).drop("updated_at")
     return revenue.join(stores, "location_id", "inner").select(
         "location_id", "order_type", "order_count", "revenue", *STORE_COLUMNS)

@@ -36,13 +36,22 @@ def order_type_of(result_type: str) -> str:
     return RESULT_TYPES[result_type]
 
 
-def decoded_orders(raw: DataFrame, rules: OrderRules = ANALYTICS, extra: list[str] | None = None) -> DataFrame:
+# Decoded columns the store aggregates need, and those event-time jobs need.
+TOTALS_COLS = ["location_id", "order_type", "final_amount"]
+TIMED_COLS = ["log_ts", "location_id", "order_type", "final_amount", "ordered_at"]
+
+
+def decoded_orders(raw: DataFrame, rules: OrderRules = ANALYTICS, extra: list[str] | None = None,
+                   columns: list[str] | None = None) -> DataFrame:
     """Valid orders of a raw order log, one row per record, narrow columns only.
 
     The payload is parsed before de-duplication so the de-duplicating shuffle
-    carries decoded fields rather than whole JSON texts.
+    carries decoded fields rather than whole JSON texts. ``columns`` limits
+    the decoded columns carried (the record id is always kept), so the scan and
+    the shuffle hold only what the job uses.
     """
-    cols = ["topic", *_ORDER_COLS, "is_valid", *(extra or [])]
+    keep = _ORDER_COLS if columns is None else ["part_no", "log_offset", *columns]
+    cols = ["topic", *keep, "is_valid", *(extra or [])]
     decoded = one_per_record(decode_orders(raw, rules, keep_invalid=True).select(*cols))
     # Filtering after the de-duplicating aggregate keeps Catalyst from pushing the
     # validity test into the scan, where it would re-parse the payload per field.
@@ -50,9 +59,10 @@ def decoded_orders(raw: DataFrame, rules: OrderRules = ANALYTICS, extra: list[st
 
 
 def valid_orders(spark: SparkSession, data_dir: str, rules: OrderRules = ANALYTICS,
-                 extra: list[str] | None = None) -> DataFrame:
+                 extra: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Valid orders read from the ``order_log`` table of a data folder."""
-    return decoded_orders(read_log(spark, data_dir, "order_log", ["orders"], decode=True), rules, extra)
+    raw = read_log(spark, data_dir, "order_log", ["orders"], decode=True)
+    return decoded_orders(raw, rules, extra, columns)
 
 
 # ---------------------------------------------------------------- running totals
@@ -71,12 +81,13 @@ def revenue_per_store(orders: DataFrame) -> DataFrame:
 
 def orders_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders per store and order type over the whole log."""
-    return count_per_store(valid_orders(spark, data_dir)).select("location_id", "order_type", "order_count")
+    return count_per_store(valid_orders(spark, data_dir, columns=TOTALS_COLS)).select(
+        "location_id", "order_type", "order_count")
 
 
 def orders_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running order count and exact revenue per store and order type."""
-    return revenue_per_store(valid_orders(spark, data_dir)).select(
+    return revenue_per_store(valid_orders(spark, data_dir, columns=TOTALS_COLS)).select(
         "location_id", "order_type", F.col("order_count").alias("running_order_count"),
         F.col("revenue").alias("running_revenue"))
 
@@ -86,13 +97,14 @@ def orders_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_extract(spark: SparkSession, data_dir: str, utc_offset_minutes: int = -360) -> DataFrame:
     """Event time per order: orderedDateTime at fixed UTC-6, else its log partition's time so far."""
     rules = OrderRules(strict=False, order_type="string", location=False)
-    timed = with_event_time(materialize(valid_orders(spark, data_dir, rules)), utc_offset_minutes=utc_offset_minutes)
+    timed = with_event_time(materialize(valid_orders(spark, data_dir, rules, columns=["log_ts", "ordered_at"])),
+                            utc_offset_minutes=utc_offset_minutes)
     return timed.select("part_no", "log_offset", "event_time", "from_fallback")
 
 
 def timed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders with event time and partition time (see :func:`with_event_time`)."""
-    return with_event_time(materialize(valid_orders(spark, data_dir)))
+    return with_event_time(materialize(valid_orders(spark, data_dir, columns=TIMED_COLS)))
 
 
 def _windowed(orders: DataFrame, revenue: bool) -> DataFrame:
@@ -171,7 +183,7 @@ def query_count_by_location(spark: SparkSession, data_dir: str, result_type: str
                             location_id: str = "store_17") -> DataFrame:
     """One store's order count for one type; no row when the store has none."""
     t = order_type_of(result_type)
-    counts = count_per_store(valid_orders(spark, data_dir).where(
+    counts = count_per_store(valid_orders(spark, data_dir, columns=TOTALS_COLS).where(
         (F.col("location_id") == location_id) & (F.col("order_type") == t)))
     return counts.select("location_id", "order_count")
 
