@@ -89,6 +89,7 @@ def order_checks(payload: Column, o: Column) -> dict[str, Column]:
         "order_id": F.coalesce(id_ok, F.lit(False)),
         "final_amount": F.coalesce(amount_ok, F.lit(False)),
         "type_exact": F.coalesce(ot.isin(ORDER_TYPES), F.lit(False)),
+        "type_exact_or_null": ot.isNull() | F.coalesce(ot.isin(ORDER_TYPES), F.lit(False)),
         "type_string": ot.isNotNull(),
         "time": F.coalesce(is_local_date_time_or_null(o["orderedDateTime"]), F.lit(False)),
         "location": o["locationId"].isNotNull(),
@@ -102,6 +103,8 @@ def order_validity(checks: dict[str, Column], rules: OrderRules) -> tuple[Column
              ("final_amount", "finalAmount is not a number"), ("time", "orderedDateTime is not a local date-time")]
     if rules.order_type == "exact":
         parts.append(("type_exact", "orderType is not GENERAL or RESTAURANT"))
+    elif rules.order_type == "exact_or_null":
+        parts.append(("type_exact_or_null", "orderType is not GENERAL or RESTAURANT"))
     elif rules.order_type == "string":
         parts.append(("type_string", "orderType is missing"))
     if rules.location:
@@ -111,11 +114,6 @@ def order_validity(checks: dict[str, Column], rules: OrderRules) -> tuple[Column
     valid = F.lit(True)
     for name, _ in parts:
         valid = valid & checks[name]
-    if rules.order_type == "exact_or_null":
-        exact_or_null = checks["type_exact"] | ~checks["type_string"]
-        valid = valid & exact_or_null
-        parts.append(("_eon", "orderType is not GENERAL or RESTAURANT"))
-        checks = dict(checks, _eon=exact_or_null)
     # The first failing check names the error; malformed text fails every later check anyway.
     error = F.lit(None).cast("string")
     for name, text in reversed(parts):
