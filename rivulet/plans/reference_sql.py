@@ -408,3 +408,18 @@ SELECT DISTINCT topic, part_no, log_offset, log_ts, key, payload FROM order_log
 SOURCE_MULTI_TOPIC_SQL = """
 SELECT DISTINCT topic, part_no, log_offset, log_ts, key, payload FROM greeting_log
 WHERE topic IN ('greetings', 'greetings_spanish')"""
+
+# Strict decoding of every order record; all columns of json_decode except the
+# error text, whose wording is free.
+JSON_DECODE_FIELDS_SQL = "WITH " + ORDER_FIELDS_SQL + r""",
+v AS (SELECT *, is_object AND id_ok AND fa_ok AND time_ok AND items_ok AND known_ok
+                AND order_type IN ('GENERAL', 'RESTAURANT') AS is_valid FROM checked)
+SELECT part_no, log_offset, is_valid,
+       CASE WHEN is_valid THEN order_id END AS order_id,
+       CASE WHEN is_valid THEN location_id END AS location_id,
+       CASE WHEN is_valid THEN final_amount END AS final_amount,
+       CASE WHEN is_valid THEN order_type END AS order_type,
+       CASE WHEN is_valid THEN from_json(json_extract(j, '$.orderLineItems'),
+            '[{"item": "VARCHAR", "count": "INTEGER", "amount": "DECIMAL(18,2)"}]') END AS line_items,
+       CASE WHEN is_valid THEN ordered_at END AS ordered_at
+FROM v"""
