@@ -11,9 +11,10 @@ from rivulet.operators.quality import skip_counted
 from rivulet.operators.windows import with_event_time
 from rivulet.plans.orders import TOTALS_COLS, decoded_orders, revenue_per_store, valid_orders
 from rivulet.plans.stores import STORE_COLUMNS, current_stores
+from rivulet.plans.stores import sink_print as stores_printed
 from rivulet.schemas import MONEY_SUM
 from rivulet.session import materialize
-from rivulet.sources.sinks import envelope, publish, write_topic
+from rivulet.sources.sinks import envelope, print_lines, publish, write_topic
 from rivulet.sources.topics import one_per_record, read_log
 
 ROUTES = [("general_orders", "GENERAL"), ("restaurant_orders", "RESTAURANT")]
@@ -195,6 +196,32 @@ def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                         "final_amount", "event_time")
 
 
+def run_order_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
+    """Run the order-ingest job: orders keyed by store with event time, the store table, and printed lines.
+
+    Writes ``orders`` (the rows of :func:`order_ingest`), ``stores`` (the
+    current store per location id) and ``printed`` (``[orders]: key, order``
+    and ``[stores]: key, payload`` text lines) under ``out_dir``. Undecodable
+    orders are skipped without limit; the returned dict holds how many.
+    """
+    rules = OrderRules(strict=False, order_type="any", location=False)
+    recs = one_per_record(order_log(spark, data_dir).select("topic", "part_no", "log_offset", "log_ts", "key",
+                                                            "payload"))
+    decoded = decode_orders(recs, rules, keep_invalid=True)
+    kept, obs = skip_counted(decoded, F.col("is_valid"), "order_ingest_decode")
+    timed = with_event_time(materialize(kept.select("topic", "part_no", "log_offset", "log_ts", "order_id",
+                                                    "location_id", "order_type", "final_amount", "ordered_at")))
+    orders = timed.select("part_no", "log_offset", F.col("location_id").alias("key"), "order_id", "order_type",
+                          "final_amount", "event_time")
+    orders.write.mode("overwrite").parquet(f"{out_dir}/orders")
+    current_stores(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/stores")
+    order_text = F.to_json(F.struct("order_id", "order_type", "final_amount", "event_time"))
+    order_lines = orders.select(print_lines(orders, "orders", F.col("key"), order_text).alias("value"))
+    store_lines = stores_printed(spark, data_dir).select(F.col("line").alias("value"))
+    order_lines.unionByName(store_lines).write.mode("overwrite").text(f"{out_dir}/printed")
+    return {"skipped": obs.get["dropped"]}
+
+
 def join_revenue_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per store and order type with the store's current address and phone; unknown stores drop."""
     revenue = revenue_per_store(valid_orders(spark, data_dir, columns=TOTALS_COLS))

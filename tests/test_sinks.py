@@ -93,3 +93,16 @@ def test_kafka_rows_map_to_the_log_envelope(spark):
     assert order["order_id"] == 1 and order["log_offset"] == 42 and order["part_no"] == 1
     back = to_kafka_rows(log, F.lit("orders_copy")).first()
     assert bytes(back["value"]) == GENERAL.encode() and back["topic"] == "orders_copy"
+
+
+def test_order_ingest_job_outputs(spark, small_dir, tmp_path):
+    out = str(tmp_path / "ingest")
+    result = order_records.run_order_ingest(spark, small_dir, out)
+    decoded = order_records.json_decode(spark, small_dir)
+    # Lenient ingest rules skip fewer records than strict decoding marks invalid.
+    assert 0 < result["skipped"] <= decoded.where("not is_valid").count()
+    orders_out = spark.read.parquet(os.path.join(out, "orders"))
+    assert orders_out.count() == order_records.order_ingest(spark, small_dir).count()
+    lines = spark.read.text(os.path.join(out, "printed"))
+    assert lines.where(F.col("value").startswith("[orders]: ")).count() == orders_out.count()
+    assert lines.where(F.col("value").startswith("[stores]: ")).count() > 0
