@@ -126,16 +126,24 @@ def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("out_topic").isNotNull()))
 
 
-def write_order_routing(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def write_order_routing(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     """Write the routed revenue records into topic folders general_orders and restaurant_orders.
 
     Both topics come from one pass over the input and one partitioned write.
+    Undecodable records are skipped; the returned dict holds how many.
     """
-    r = _routed(spark, data_dir)
+    decoded = decode_orders(order_log(spark, data_dir), STRICT, keep_invalid=True)
+    recs = one_per_record(decoded.select("topic", "part_no", "log_offset", "log_ts", "key", "location_id",
+                                         "order_type", "final_amount", "is_valid"))
+    kept, obs = skip_counted(recs, F.col("is_valid"), "order_routing_decode")
+    out_topic = F.when(F.col("order_type") == "GENERAL", ROUTES[0][0]).when(
+        F.col("order_type") == "RESTAURANT", ROUTES[1][0])
+    r = kept.withColumn("out_topic", out_topic).where(F.col("out_topic").isNotNull())
     value = F.to_json(F.struct(F.col("location_id").alias("locationId"), F.col("final_amount").alias("finalAmount")),
                       {"ignoreNullFields": "false"})
     write_topic(envelope(r, F.col("out_topic"), F.col("key"), value, F.col("part_no"), F.col("log_offset"),
                          F.col("log_ts")), out_dir)
+    return {"skipped": obs.get["dropped"]}
 
 
 def flat_map_values(spark: SparkSession, data_dir: str) -> DataFrame:

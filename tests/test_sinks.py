@@ -20,7 +20,7 @@ RESTAURANT = GENERAL.replace("GENERAL", "RESTAURANT").replace("27.00", "15.00")
 def test_routing_writes_one_folder_per_topic(spark, tmp_path):
     d, out = str(tmp_path / "in"), str(tmp_path / "out")
     write_log(spark, d, "order_log", keyed("orders", [("1", GENERAL), ("2", RESTAURANT), ("3", "{bad")]))
-    order_records.write_order_routing(spark, d, out)
+    assert order_records.write_order_routing(spark, d, out) == {"skipped": 1}
     assert sorted(p for p in os.listdir(out) if p.startswith("topic=")) == ["topic=general_orders", "topic=restaurant_orders"]
     rows = {r["topic"]: json.loads(r["payload"]) for r in spark.read.parquet(out).collect()}
     assert rows == {"general_orders": {"locationId": "store_1", "finalAmount": 27.0},
