@@ -112,17 +112,16 @@ def project_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("part_no", "log_offset", "key", "location_id", "final_amount")
 
 
-def order_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strictly valid orders routed by type to general_orders or restaurant_orders as revenue records."""
-    return _routed(spark, data_dir).drop("log_ts")
+def _route(order_type):
+    """Output topic of an order type: general_orders, restaurant_orders, or null (dropped)."""
+    return F.when(order_type == "GENERAL", ROUTES[0][0]).when(order_type == "RESTAURANT", ROUTES[1][0])
 
 
-def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strictly valid orders routed by type to general_orders or restaurant_orders as revenue records."""
     d = decoded_orders(order_log(spark, data_dir), STRICT)
-    out_topic = F.when(F.col("order_type") == "GENERAL", ROUTES[0][0]).when(
-        F.col("order_type") == "RESTAURANT", ROUTES[1][0])
-    return (d.select("part_no", "log_offset", out_topic.alias("out_topic"), "key", "location_id", "final_amount",
-                     "log_ts")
+    return (d.select("part_no", "log_offset", _route(F.col("order_type")).alias("out_topic"), "key", "location_id",
+                     "final_amount")
             .where(F.col("out_topic").isNotNull()))
 
 
@@ -136,9 +135,7 @@ def write_order_routing(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     recs = one_per_record(decoded.select("topic", "part_no", "log_offset", "log_ts", "key", "location_id",
                                          "order_type", "final_amount", "is_valid"))
     kept, obs = skip_counted(recs, F.col("is_valid"), "order_routing_decode")
-    out_topic = F.when(F.col("order_type") == "GENERAL", ROUTES[0][0]).when(
-        F.col("order_type") == "RESTAURANT", ROUTES[1][0])
-    r = kept.withColumn("out_topic", out_topic).where(F.col("out_topic").isNotNull())
+    r = kept.withColumn("out_topic", _route(F.col("order_type"))).where(F.col("out_topic").isNotNull())
     value = F.to_json(F.struct(F.col("location_id").alias("locationId"), F.col("final_amount").alias("finalAmount")),
                       {"ignoreNullFields": "false"})
     write_topic(envelope(r, F.col("out_topic"), F.col("key"), value, F.col("part_no"), F.col("log_offset"),
