@@ -167,7 +167,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     spark = docs.sparkSession
     block, buckets = (window + 1) // 2, packed.bucket_count(spark)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Stated here, the filter that joins add for themselves is the same on both sides of the shared exchange.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     hits = (texts.mapInArrow(_send_anchors(block, window, buckets), "bucket int, probe binary, block binary, doc binary, at binary")
             .groupBy("bucket").applyInArrow(_meet, "doc_id long, at int")
             .groupBy("doc_id").agg(F.collect_list("at").alias("at")))
