@@ -16,8 +16,8 @@ from pyspark.sql import SparkSession
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Sixteen buckets for each shuffle partition, so buckets stay small as partitions grow with the input."""
-    return 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Four buckets for each shuffle partition, so buckets stay small as partitions grow with the input."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(values: np.ndarray, width: int | None = None) -> bytes:
