@@ -98,8 +98,8 @@ def _send_windows(block: int, window: int, buckets: int):
     return send
 
 
-def _compare(buckets: int):
-    """Keep the windows whose hash occurs more than once, and send them back by document."""
+def _compare(homes: int):
+    """Keep the windows whose hash occurs more than once, and send them back by document to ``homes`` buckets."""
 
     def compare(table: pa.Table) -> pa.Table:
         keys = packed.gather(table["key"], np.uint64)
@@ -110,7 +110,7 @@ def _compare(buckets: int):
         order.sort()
         doc = packed.gather(table["doc"], np.int64)[order]
         start = packed.gather(table["start"], np.uint32)[order]
-        home = (hashing.mix(doc.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        home = (hashing.mix(doc.view(np.uint64)) % np.uint64(homes)).astype(np.int64)
         return pa.Table.from_batches([packed.deal(home, {"doc": doc, "start": start})])
 
     return compare
@@ -166,17 +166,17 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     every copy's words.
     """
     spark = docs.sparkSession
-    block, buckets = (window + 1) // 2, packed.bucket_count(spark)
+    block, buckets, partitions = (window + 1) // 2, packed.bucket_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Stated here, the filter that joins add for themselves is the same on both sides of the shared exchange.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     hits = (texts.mapInArrow(_send_anchors(block, window, buckets), "bucket int, probe binary, block binary, doc binary, at binary")
             .groupBy("bucket").applyInArrow(_meet, "doc_id long, at int")
             .groupBy("doc_id").agg(F.collect_list("at").alias("at")))
     # The texts are dealt out by document once; both joins below read that one exchange.
-    by_doc = texts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    by_doc = texts.repartition(partitions, "doc_id")
     starts = (by_doc.join(hits, "doc_id")
               .mapInArrow(_send_windows(block, window, buckets), "bucket int, key binary, doc binary, start binary")
-              .groupBy("bucket").applyInArrow(_compare(buckets), "bucket int, doc binary, start binary")
+              .groupBy("bucket").applyInArrow(_compare(partitions), "bucket int, doc binary, start binary")
               .groupBy("bucket").applyInArrow(_by_document, "doc_id long, starts array<int>"))
     return (by_doc.join(starts, "doc_id", "left")
             .mapInArrow(_remove(window), "doc_id long, n_words long, n_removed long, kept_text string"))
