@@ -157,11 +157,14 @@ def _word_key(words: np.ndarray) -> np.ndarray:
     return hashing.mix(words ^ np.uint64(0xA5A5)) & _LOW
 
 
-def _places(keys: np.ndarray, level: np.ndarray | int, size: int) -> Iterator[np.ndarray]:
-    """The bit positions, within the key's segment, of a key at a level."""
-    spread = hashing.mix(keys + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    for k in range(_PROBES):
-        yield ((spread >> np.uint64(15 * k)) % np.uint64(size)).astype(np.int64)
+def _spread(keys: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+    """Random bits that give a key its places at a level."""
+    return hashing.mix(keys + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _place(spread: np.ndarray, probe: int, size: int) -> np.ndarray:
+    """One of the bit positions within the key's segment; ``size`` is a power of two."""
+    return ((spread >> np.uint64(15 * probe)) & np.uint64(size - 1)).astype(np.int64)
 
 
 def _fill(size: int, lowest_pair: int):
@@ -174,8 +177,9 @@ def _fill(size: int, lowest_pair: int):
         keys = np.repeat(keys, times)
         level = np.arange(len(keys)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
         bits = np.zeros(size, bool)
-        for place in _places(keys, level, size):
-            bits[place] = True
+        spread = _spread(keys, level)
+        for probe in range(_PROBES):
+            bits[_place(spread, probe, size)] = True
         return pa.table({"segment": table["bucket"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     return fill
@@ -186,12 +190,11 @@ def _probe(model: Model, keys: np.ndarray, lowest: int) -> np.ndarray:
     found, active, size = np.zeros(len(keys), np.int64), np.arange(len(keys)), len(model.bits) // SEGMENTS * 8
     base = (keys % np.uint64(SEGMENTS)).astype(np.int64) * size
     for level in range(lowest, _LEVELS):
-        spread = _places(keys[active], level, size)
-        inside = np.ones(len(active), bool)
-        for place in spread:
-            at = base[active] + place
-            inside &= (model.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
-        active = active[inside]
+        spread = _spread(keys[active], level)
+        for probe in range(_PROBES):  # most keys are out after one or two
+            at = base[active] + _place(spread, probe, size)
+            inside = (model.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+            active, spread = active[inside], spread[inside]
         if not len(active):
             break
         found[active] = level
@@ -202,7 +205,7 @@ def fit(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> tuple[Model, Data
     """Count the words and pairs of the column ``text``; returns the model and the exact word counts.
 
     The counts are a table ``word, n`` with the word's hash. Every text adds one
-    end token. Nulls count as empty texts. ``filter_bytes`` bounds what is
+    end token. Nulls count as empty texts. ``filter_bytes``, a power of two, bounds what is
     broadcast, together with the counts of at most ``HOT_WORDS`` words.
     """
     spark = texts.sparkSession
@@ -264,7 +267,7 @@ def _score(shared):
         low, backoff = int(m.backoff[0]), m.backoff[1:]
         norm = m.tokens + m.types + 1
         for batch in batches:
-            for w in hashing.words(batch.column(1), hashing.SPACED_LOWER):
+            for w in hashing.words(batch.column(1), hashing.SPACED_LOWER, 2 << 20):
                 tokens, first = _tokens(w)
                 rows = len(first) - 1
                 row = np.repeat(np.arange(rows), np.diff(first))
