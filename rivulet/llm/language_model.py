@@ -36,6 +36,7 @@ _STEP = 1.5
 _LEVELS = 72
 _END = np.uint64(0x5EED0FE2D)  # the hash that stands for a text's end
 _LOW = np.uint64((1 << 52) - 1)
+_TALLY = pa.list_(pa.struct([("cell", pa.int32()), ("tokens", pa.float64()), ("pairs", pa.int64())]))
 
 
 class Model(NamedTuple):
@@ -128,11 +129,10 @@ def _sum_pairs(table: pa.Table) -> pa.Table:
     kind = ((sent[at] >> np.uint64(52)) & np.uint64(63)).astype(np.int64)
     kept = total > 1
     levels = _level(total)
-    return pa.table({
-        "keys": [packed.pack(keys[at][kept])], "counts": [packed.pack(total[kept])],
-        # by class and level, so that a later cut by level still gives exact shares
-        "mass": [np.bincount(kind * _LEVELS + levels * kept, total, 64 * _LEVELS)], "number": [np.bincount(levels[kept], minlength=_LEVELS)],
-    })
+    # by class and level, so that a later cut by level still gives exact shares
+    cell, back = np.unique(kind * _LEVELS + levels * kept, return_inverse=True)
+    tally = [{"cell": c, "tokens": t, "pairs": p} for c, t, p in zip(cell.tolist(), np.bincount(back, total).tolist(), np.bincount(back).tolist())]
+    return pa.table({"keys": [packed.pack(keys[at][kept])], "counts": [packed.pack(total[kept])], "tally": pa.array([tally], _TALLY)})
 
 
 def _send_entries(lowest: int, pairs: bool):
@@ -223,14 +223,12 @@ def fit(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> tuple[Model, Data
 
     shared = spark.sparkContext.broadcast((hot, hot_counts))
     pairs = materialize(texts.mapInArrow(_send_pairs(shared, packed.bucket_count(spark)), "bucket int, pairs binary")
-                        .groupBy("bucket").applyInArrow(_sum_pairs, "keys binary, counts binary, mass array<double>, number array<long>"))
-    kinds = pairs.select(F.posexplode("mass").alias("at", "n")).where("n > 0").groupBy("at").agg(F.sum("n").alias("n")).collect()
-    mass = np.zeros(64 * _LEVELS)
-    mass[[r["at"] for r in kinds]] = [r["n"] for r in kinds]
-    mass = mass.reshape(64, _LEVELS)
-    number = np.zeros(_LEVELS)
-    for r in pairs.select(F.posexplode("number").alias("at", "n")).where("n > 0").groupBy("at").agg(F.sum("n").alias("n")).collect():
-        number[r["at"]] = r["n"]
+                        .groupBy("bucket").applyInArrow(_sum_pairs, "keys binary, counts binary, tally array<struct<cell:int, tokens:double, pairs:long>>"))
+    mass, number = np.zeros((64, _LEVELS)), np.zeros(_LEVELS)
+    for r in pairs.select(F.inline("tally")).groupBy("cell").agg(F.sum("tokens").alias("tokens"), F.sum("pairs").alias("pairs")).collect():
+        kind, at = divmod(r["cell"], _LEVELS)
+        mass[kind, at] = r["tokens"]
+        number[at] += r["pairs"] * (at > 0)
     words = np.zeros((2, _LEVELS))
     for at, both in by_level.items():
         if at < hot_level:
