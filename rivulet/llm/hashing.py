@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 PIECE_BYTES = 1 << 20
 
 _rng = np.random.Generator(np.random.PCG64(20))

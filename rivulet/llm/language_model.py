@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rivulet.llm import hashing, packed
 from rivulet.session import materialize
 
-FILTER_BYTES = 64 << 20
+FILTER_BYTES = 32 << 20
 SEGMENTS = 1024
 #: Bits per filter entry that keep chance hits near two in a hundred with four probes.
 _BITS_PER_ENTRY = 9
