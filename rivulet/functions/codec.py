@@ -12,18 +12,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.functions.time import is_local_date_time_or_null, parse_local_date_time
-from rivulet.schemas import (GREETING_FIELDS, GREETING_RAW, ORDER_FIELDS, ORDER_RAW, ORDER_TYPES,
+from rivulet.schemas import (GREETING_FIELDS, GREETING_RAW, LINE_ITEM, MONEY, ORDER_FIELDS, ORDER_RAW, ORDER_TYPES,
                              STORE_FIELDS, STORE_RAW)
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _INT_TEXT = r"^-?[0-9]+$"
 
 
-def _string_valued(payload: Column, field: str) -> Column:
-    """True when a top-level field's value is written as a JSON string."""
-    return payload.rlike(r'"' + field + r'"\s*:\s*"')
+def _kind(field: Column) -> Column:
+    """JSON type of a variant field: 'STRING', 'BIGINT', 'DECIMAL(p,s)', ...; 'VOID' for null or absent."""
+    return F.coalesce(F.schema_of_variant(field), F.lit("VOID"))
+
+
+def _text(field: Column) -> Column:
+    """A variant field as text, null where it is null or absent."""
+    return F.try_variant_get(field, "$", "string")
 
 
 def _unknown_fields(payload: Column, known: list[str]) -> Column:
@@ -31,11 +37,11 @@ def _unknown_fields(payload: Column, known: list[str]) -> Column:
     return F.array_except(F.json_object_keys(payload), F.array(*[F.lit(k) for k in known]))
 
 
-def _outcome(payload: Column, corrupt: Column, ok: Column) -> Column:
+def _outcome(payload: Column, parsed: Column, ok: Column) -> Column:
     """Outcome of decoding one payload: null, empty, malformed, invalid or ok."""
     return (F.when(payload.isNull(), "null")
             .when(F.trim(payload) == "", "empty")
-            .when(corrupt.isNotNull(), "malformed")
+            .when(parsed.isNull(), "malformed")
             .when(ok, "ok")
             .otherwise("invalid"))
 
@@ -47,29 +53,38 @@ class OrderRules:
     strict:       reject unknown top-level fields (the plain mapper); otherwise ignore them.
     order_type:   'exact' (GENERAL or RESTAURANT), 'exact_or_null', 'string' (any non-null
                   string) or 'any' (no check).
-    location:     require a non-null locationId.
+    location:     require a locationId that is a string.
+    typed:        reject a locationId that is neither string nor null, and line items of another form.
     """
 
     strict: bool = False
     order_type: str = "exact"
     location: bool = True
+    typed: bool = False
 
 
 # Rules used by the order analytics: lenient fields, exact type, store required.
 ANALYTICS = OrderRules(strict=False, order_type="exact", location=True)
-STRICT = OrderRules(strict=True, order_type="exact", location=False)
+STRICT = OrderRules(strict=True, order_type="exact", location=False, typed=True)
 
 
 def parse_json(df: DataFrame, schema, name: str, payload: str = "payload") -> DataFrame:
-    """Add column ``name``: the payload parsed once against ``schema``.
+    """Add column ``name``: the payload parsed once against ``schema``, null unless it is exactly one JSON object.
+
+    The payload is read as the first of two array elements, the second being an
+    end mark. Text after the object, a second object or a stray bracket either
+    breaks the array or moves the mark.
 
     The parse is produced by a one-row generator rather than a projection.
     Catalyst pushes filters through projections by inlining their
     expressions, which would re-run the JSON parser once per referenced
     field; a generator's output is a boundary filters are not pushed across.
     """
-    parsed = F.struct(F.from_json(F.col(payload), schema, _JSON_OPTIONS).alias(name))
-    return df.select("*", F.inline_outer(F.array(parsed)))
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())]))
+    both = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit(',{"_end":1}]')), marked, _JSON_OPTIONS)
+    out = df.select("*", F.inline_outer(F.array(F.struct(both.alias("_both")))))
+    one = (F.size("_both") == 2) & (F.get("_both", F.lit(1))["_end"] == 1)
+    return out.withColumn(name, F.when(one, F.get("_both", F.lit(0)))).drop("_both")
 
 
 def parse_orders(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -79,24 +94,34 @@ def parse_orders(df: DataFrame, payload: str = "payload") -> DataFrame:
 
 def order_checks(payload: Column, o: Column) -> dict[str, Column]:
     """Individual checks on a parsed order, each a non-null boolean column."""
-    obj = payload.isNotNull() & (F.trim(payload) != "") & o.isNotNull() & o["_corrupt"].isNull()
-    oid = o["orderId"]
-    id_ok = oid.rlike(_INT_TEXT) & oid.try_cast("int").isNotNull()
-    amount_ok = o["finalAmount"].isNotNull() & ~_string_valued(payload, "finalAmount")
-    ot = o["orderType"]
+    order_id, order_type, location, items = o["orderId"], o["orderType"], o["locationId"], o["orderLineItems"]
+    id_ok = _kind(order_id).isin("BIGINT", "STRING") & _text(order_id).rlike(_INT_TEXT) & _text(order_id).try_cast("int").isNotNull()
+    amount_ok = _kind(o["finalAmount"]).rlike("^(BIGINT|DECIMAL|DOUBLE)") & _amount(o).isNotNull()
+    exact = _kind(order_type) == "STRING"
+    exact = exact & F.coalesce(_text(order_type).isin(ORDER_TYPES), F.lit(False))
     return {
-        "object": F.coalesce(obj, F.lit(False)),
+        "object": o.isNotNull(),
         "order_id": F.coalesce(id_ok, F.lit(False)),
         "final_amount": F.coalesce(amount_ok, F.lit(False)),
-        "type_exact": F.coalesce(ot.isin(ORDER_TYPES), F.lit(False)),
-        "type_exact_or_null": ot.isNull() | F.coalesce(ot.isin(ORDER_TYPES), F.lit(False)),
-        "type_string": ot.isNotNull(),
-        "time": F.coalesce(is_local_date_time_or_null(o["orderedDateTime"]), F.lit(False)),
-        "location": o["locationId"].isNotNull(),
+        "type_exact": exact,
+        "type_exact_or_null": (_kind(order_type) == "VOID") | exact,
+        "type_string": _kind(order_type) == "STRING",
+        "time": F.coalesce(is_local_date_time_or_null(_text(o["orderedDateTime"])), F.lit(False)),
+        "location": _kind(location) == "STRING",
+        "location_type": _kind(location).isin("STRING", "VOID"),
+        "items_type": (_kind(items) == "VOID") | _items(o).isNotNull(),
         "known_fields": F.coalesce(F.size(_unknown_fields(payload, ORDER_FIELDS)) == 0, F.lit(False)),
     }
 
 
+def _amount(o: Column) -> Column:
+    return F.try_variant_get(o["finalAmount"], "$", MONEY.simpleString())
+
+
+def _items(o: Column) -> Column:
+    return F.try_variant_get(o["orderLineItems"], "$", T.ArrayType(LINE_ITEM).simpleString())
+
+
 def order_validity(checks: dict[str, Column], rules: OrderRules) -> tuple[Column, Column]:
     """(is_valid, error) for the given rules; error is null for valid orders."""
     parts = [("object", "not one JSON object"), ("order_id", "orderId is not an integer within INT"),
@@ -109,6 +134,8 @@ def order_validity(checks: dict[str, Column], rules: OrderRules) -> tuple[Column
         parts.append(("type_string", "orderType is missing"))
     if rules.location:
         parts.append(("location", "locationId is missing"))
+    if rules.typed:
+        parts += [("location_type", "locationId is not a string"), ("items_type", "orderLineItems is not an array of items")]
     if rules.strict:
         parts.append(("known_fields", "unknown field"))
     valid = F.lit(True)
@@ -133,12 +160,12 @@ def decode_orders(df: DataFrame, rules: OrderRules = ANALYTICS, keep_invalid: bo
     valid, error = order_validity(checks, rules)
     o = F.col("_o")
     fields = {
-        "order_id": o["orderId"].try_cast("int"),
-        "location_id": o["locationId"],
-        "final_amount": o["finalAmount"],
-        "order_type": o["orderType"],
-        "line_items": o["orderLineItems"],
-        "ordered_at": parse_local_date_time(o["orderedDateTime"]),
+        "order_id": _text(o["orderId"]).try_cast("int"),
+        "location_id": _text(o["locationId"]),
+        "final_amount": _amount(o),
+        "order_type": _text(o["orderType"]),
+        "line_items": _items(o),
+        "ordered_at": parse_local_date_time(_text(o["orderedDateTime"])),
     }
     out = p.withColumn("is_valid", valid).withColumn("error", error)
     out = out.withColumns({k: F.when(F.col("is_valid"), v) for k, v in fields.items()}).drop("_o")
@@ -152,7 +179,7 @@ def order_outcome(df: DataFrame) -> DataFrame:
     p = parse_orders(df)
     checks = order_checks(F.col("payload"), F.col("_o"))
     valid, _ = order_validity(checks, OrderRules(strict=True, order_type="exact", location=False))
-    return p.withColumn("outcome", _outcome(F.col("payload"), F.col("_o._corrupt"), valid)).drop("_o")
+    return p.withColumn("outcome", _outcome(F.col("payload"), F.col("_o"), valid)).drop("_o")
 
 
 def encode_order(order_id: Column, location_id: Column, final_amount: Column, order_type: Column,
@@ -180,10 +207,8 @@ def decode_stores(df: DataFrame) -> DataFrame:
     and ``store``, the nested value as decoded.
     """
     p = parse_json(df, STORE_RAW, "_s")
-    obj = (F.col("payload").isNotNull() & (F.trim("payload") != "") & F.col("_s").isNotNull()
-           & F.col("_s._corrupt").isNull())
     a = F.col("_s.address")
-    return (p.withColumn("is_object", F.coalesce(obj, F.lit(False)))
+    return (p.withColumn("is_object", F.col("_s").isNotNull())
             .withColumns({
                 "location_id": F.col("_s.locationId"),
                 "address_line1": a["addressLine1"], "address_line2": a["addressLine2"],
@@ -208,17 +233,16 @@ def decode_greetings(df: DataFrame, strict: bool = False) -> DataFrame:
     """
     p = parse_json(df, GREETING_RAW, "_g")
     payload = F.col("payload")
-    obj = F.coalesce(payload.isNotNull() & (F.trim(payload) != "") & F.col("_g").isNotNull()
-                     & F.col("_g._corrupt").isNull(), F.lit(False))
-    msg_ok = F.coalesce(F.col("_g.message").isNotNull() & _string_valued(payload, "message"), F.lit(False))
-    time_ok = F.coalesce(is_local_date_time_or_null(F.col("_g.timeStamp")), F.lit(False))
+    obj = F.col("_g").isNotNull()
+    msg_ok = _kind(F.col("_g.message")) == "STRING"
+    time_ok = F.coalesce(is_local_date_time_or_null(_text(F.col("_g.timeStamp"))), F.lit(False))
     known = F.coalesce(F.size(_unknown_fields(payload, GREETING_FIELDS)) == 0, F.lit(False))
     decoded = obj & msg_ok & time_ok & (known if strict else F.lit(True))
     return (p.withColumns({
         "is_object": obj, "message_ok": obj & msg_ok, "time_ok": time_ok, "known_fields": known,
         "decoded": decoded,
-        "message": F.when(obj, F.col("_g.message")),
-        "time_stamp": F.when(obj, parse_local_date_time(F.col("_g.timeStamp"))),
+        "message": F.when(obj, _text(F.col("_g.message"))),
+        "time_stamp": F.when(obj, parse_local_date_time(_text(F.col("_g.timeStamp")))),
     }).drop("_g"))
 
 

@@ -41,17 +41,15 @@ LINE_ITEM = T.StructType([
     T.StructField("amount", MONEY),
 ])
 
-# Order payload as parsed. orderId, orderType and orderedDateTime are read as
-# raw text so that digit strings, unknown enum values and malformed times can
-# be told apart from absent ones and validated explicitly.
+# Payloads as parsed. Fields whose JSON type decides whether a record is valid are
+# variants, which keep numbers, texts and nulls apart.
 ORDER_RAW = T.StructType([
-    T.StructField("orderId", T.StringType()),
-    T.StructField("locationId", T.StringType()),
-    T.StructField("finalAmount", MONEY),
-    T.StructField("orderType", T.StringType()),
-    T.StructField("orderLineItems", T.ArrayType(LINE_ITEM)),
-    T.StructField("orderedDateTime", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
+    T.StructField("orderId", T.VariantType()),
+    T.StructField("locationId", T.VariantType()),
+    T.StructField("finalAmount", T.VariantType()),
+    T.StructField("orderType", T.VariantType()),
+    T.StructField("orderLineItems", T.VariantType()),
+    T.StructField("orderedDateTime", T.VariantType()),
 ])
 ORDER_FIELDS = ["orderId", "locationId", "finalAmount", "orderType", "orderLineItems", "orderedDateTime"]
 ORDER_TYPES = ["GENERAL", "RESTAURANT"]
@@ -67,13 +65,11 @@ STORE_RAW = T.StructType([
     T.StructField("locationId", T.StringType()),
     T.StructField("address", ADDRESS),
     T.StructField("contactNum", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 STORE_FIELDS = ["locationId", "address", "contactNum"]
 
 GREETING_RAW = T.StructType([
-    T.StructField("message", T.StringType()),
-    T.StructField("timeStamp", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
+    T.StructField("message", T.VariantType()),
+    T.StructField("timeStamp", T.VariantType()),
 ])
 GREETING_FIELDS = ["message", "timeStamp"]
