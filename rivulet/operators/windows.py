@@ -10,18 +10,23 @@ from rivulet.operators.ordered import prior_max, time_block
 
 
 def with_event_time(df: DataFrame, local: str = "ordered_at", utc_offset_minutes: int = -360,
-                    block_ms: int = 1000, by: str = "part_no") -> DataFrame:
+                    block_ms: int = 1000, by: str = "part_no", seen: DataFrame | None = None) -> DataFrame:
     """Assign event time the way a per-partition timestamp extractor does.
 
     ``event_time`` is the local date-time read at a fixed UTC offset, cut to
     milliseconds. ``partition_time`` is the greatest event time among earlier
     rows of the same log partition in arrival order (log_ts, log_offset); a
     row without a local time falls back to it (``from_fallback``) and is
-    dropped when there is none. Rows must be one per record.
+    dropped when there is none. Rows must be one per record. ``seen`` gives, by
+    partition, the greatest event time (``seen_time``) of rows before these.
     """
     d = df.withColumn("_own_time", local_to_instant_ms(F.col(local), utc_offset_minutes))
     d = prior_max(d, [by], ["log_ts", "log_offset"], time_block(F.col("log_ts"), block_ms),
                   F.col("_own_time"), "partition_time")
+    if seen is not None:
+        before = seen.select(F.col(by).alias("_by"), "seen_time")
+        d = (d.join(before, d[by] == before["_by"], "left")
+             .withColumn("partition_time", F.greatest("partition_time", "seen_time")).drop("_by", "seen_time"))
     return (d.withColumn("from_fallback", F.col("_own_time").isNull())
             .withColumn("event_time", F.coalesce("_own_time", "partition_time"))
             .where(F.col("event_time").isNotNull())

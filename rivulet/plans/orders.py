@@ -61,7 +61,7 @@ def decoded_orders(raw: DataFrame, rules: OrderRules = ANALYTICS, extra: list[st
 def valid_orders(spark: SparkSession, data_dir: str, rules: OrderRules = ANALYTICS,
                  extra: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Valid orders read from the ``order_log`` table of a data folder."""
-    raw = read_log(spark, data_dir, "order_log", ["orders"], decode=True)
+    raw = read_log(spark, data_dir, "order_log", ["orders"])
     return decoded_orders(raw, rules, extra, columns)
 
 
@@ -107,7 +107,8 @@ def timed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_time(materialize(valid_orders(spark, data_dir, columns=TIMED_COLS)))
 
 
-def _windowed(orders: DataFrame, revenue: bool) -> DataFrame:
+def windowed(orders: DataFrame, revenue: bool) -> DataFrame:
+    """Order count, and revenue if asked for, per store, type and event-time window."""
     w = tumbling(F.col("event_time"), WINDOW)
     aggs = [F.count(F.lit(1)).alias("order_count")]
     if revenue:
@@ -126,17 +127,17 @@ def with_grace(orders: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFra
 
 def window_tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid orders per store, type and 30-second event-time window; no late drops."""
-    return _windowed(timed_orders(spark, data_dir), revenue=False)
+    return windowed(timed_orders(spark, data_dir), revenue=False)
 
 
 def window_tumbling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and exact revenue per store, type and 30-second window; no late drops."""
-    return _windowed(timed_orders(spark, data_dir), revenue=True)
+    return windowed(timed_orders(spark, data_dir), revenue=True)
 
 
 def window_grace(spark: SparkSession, data_dir: str, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
     """Windowed counts and revenue where orders count until 15 s after their window ends."""
-    return _windowed(with_grace(timed_orders(spark, data_dir), grace_seconds), revenue=True)
+    return windowed(with_grace(timed_orders(spark, data_dir), grace_seconds), revenue=True)
 
 
 def window_bounds_local(spark: SparkSession, data_dir: str, zone: str = "America/Chicago") -> DataFrame:

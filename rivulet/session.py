@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder the session names in ``spark.checkpoint.dir`` (shared storage on a cluster).
+    """The folder the session names in ``spark.checkpoint.dir``, which the driver and all executors share.
 
-    A local-mode session without that setting gets a new folder of its own;
-    any other session without it is an error, since executors need shared storage.
+    Where a session in local mode leaves it unset, it gets a new folder of its
+    own. On a cluster that would not be shared, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="rivulet-")
     spark.conf.set("spark.checkpoint.dir", root)

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from rivulet.schemas import LOG_SCHEMAS, RECORD_ID
 from rivulet.session import is_dir
 
+#: Files that one micro-batch reads, at most.
+FILES_PER_BATCH = 256
+
 
 def log_path(data_dir: str, table: str) -> str:
     """Location of a log table inside a data folder (one Parquet dataset per table)."""
@@ -23,38 +26,21 @@ def log_path(data_dir: str, table: str) -> str:
 
 
 def read_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[str] | None = None,
-             decode: bool = False) -> DataFrame:
+             partitions: int | None = None) -> DataFrame:
     """Batch read of one log table, optionally restricted to some topics.
 
     The topic filter is a plain predicate on a scan column, so it reaches the
-    Parquet reader as a pushed filter. ``decode`` marks reads whose payloads
-    will be parsed; those are spread over all task slots when the table has
-    too few splits (see :func:`spread`).
+    Parquet reader as a pushed filter. ``partitions`` deals the rows out anew,
+    for a log stored as a few large row groups whose payloads take long to parse.
     """
     df = _only_topics(spark.read.schema(LOG_SCHEMAS[table]).parquet(log_path(data_dir, table)), topics)
-    return spread(df) if decode else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than task slots one split per slot.
-
-    Payload decoding is CPU-bound per row; a log stored as a few large row
-    groups would otherwise decode in a few tasks. Large inputs already have
-    more splits than slots and are returned unchanged, so no shuffle is added
-    where the data is big.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def stream_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[str] | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a log table from its earliest file, with the explicit envelope schema."""
-    reader = spark.readStream.schema(LOG_SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+               max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Streaming read of a log table from its earliest file, with the explicit envelope schema, in bounded batches."""
+    reader = spark.readStream.schema(LOG_SCHEMAS[table]).option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = log_path(data_dir, table)
     if is_dir(spark, path):
         df = reader.parquet(path)

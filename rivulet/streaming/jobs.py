@@ -1,8 +1,7 @@
 """Streaming jobs over topic logs.
 
 Each job reads a log table as a file stream with the explicit envelope schema,
-drops redelivered copies with a watermark-bounded de-duplication on the record
-id, and maintains its result under a job folder (checkpoint plus output). A
+drops redelivered copies by record id, and maintains its result under a job folder (checkpoint plus output). A
 job run processes everything available and stops; running it again with the
 same ``state_dir`` resumes from the checkpoint without losing or repeating
 records. The functions return the job's final result as a batch DataFrame.
@@ -15,26 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.codec import ANALYTICS, decode_orders, decode_stores, encode_store
-from rivulet.functions.time import local_to_instant_ms
 from rivulet.operators.aggregates import keyed
-from rivulet.plans.orders import RESULT_TYPES
+from rivulet.operators.windows import with_event_time
+from rivulet.plans.orders import GRACE_SECONDS, RESULT_TYPES, windowed, with_grace
 from rivulet.plans.stores import STORE_COLUMNS
 from rivulet.schemas import MONEY_SUM, RECORD_ID
+from rivulet.session import materialize
 from rivulet.sources.sinks import envelope
-from rivulet.sources.topics import stream_log
+from rivulet.sources.topics import FILES_PER_BATCH, stream_log
 from rivulet.streaming.results import ResultTable
 from rivulet.streaming.runner import job_dir, run_available
 
-# How far behind the newest log time a record may arrive and still be told apart
-# from a copy. Records older than this are taken as redelivered copies and
-# dropped, which bounds the de-duplication state. Seven days matches the usual
-# retention of a message log: nothing older can be a first delivery.
-DEDUP_DELAY = "7 days"
 
+def distinct_stream(df: DataFrame) -> DataFrame:
+    """One row per record id in a stream, however late a record or its copy arrives.
 
-def distinct_stream(df: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per record id in a stream; state is kept ``delay`` past each record's log time."""
-    return df.withWatermark("log_ts", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    The state holds one id per record; keep it in RocksDB for large logs.
+    """
+    return df.dropDuplicates(RECORD_ID)
 
 
 # ---------------------------------------------------------------- raw sources
@@ -88,11 +85,15 @@ _COUNT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructFiel
 
 
 def run_into_table(updates: DataFrame, table: ResultTable, checkpoint: str, compact_every: int = 50) -> None:
-    """Run a streaming aggregate in update mode, storing each batch's changed keys in ``table``."""
+    """Run a streaming aggregate in update mode, storing each batch's changed keys in ``table``.
+
+    Only batches before the running one are compacted: the checkpoint has
+    committed them, so none of them can be written again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(batch.sparkSession, batch_id)
+            table.compact(batch.sparkSession, batch_id - 1)
+        table.write_batch(batch, batch_id)
 
     run_available(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
@@ -160,37 +161,43 @@ _WINDOW_SCHEMA = T.StructType([
     T.StructField("order_count", T.LongType()), T.StructField("revenue", MONEY_SUM)])
 
 
+_PARTITION_TIME_SCHEMA = T.StructType([T.StructField("part_no", T.IntegerType()), T.StructField("seen_time", T.TimestampType())])
+
+
 def order_window_results_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                grace: str = "15 seconds", max_files_per_trigger: int | None = None) -> DataFrame:
+                                grace_seconds: int = GRACE_SECONDS, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """30-second windowed order counts and revenue per store and type, maintained as a stream.
 
-    Event time is orderedDateTime at UTC-6, or the log time when it is
-    missing. A watermark of ``grace`` behind the highest event time seen
-    accepts late orders until their window's end passes the watermark; later
-    ones drop. Spark's watermark advances between batches, so a late order in
-    the batch right after the one that closed its window may still count.
-
-    Copies are collapsed inside the window state: each window keeps the set of
-    its record ids, so a redelivered record counts once and the set is dropped
-    with the window. No separate de-duplication operator (which would filter
-    on the raw event time and drop orders whose window is still open) is needed.
+    The rule for late orders is that of the batch job, whatever the batches: an
+    order counts until its log partition has seen an event time of its window's
+    end plus ``grace_seconds``, and an order without a time takes the greatest
+    one its partition has seen. Each batch stores those partition times beside
+    the new totals of the windows it changed, and the next batch goes on from both.
     """
     base = job_dir(spark, "order_window_results", state_dir)
     source = stream_log(spark, data_dir, "order_log", ["orders"], max_files_per_trigger=max_files_per_trigger)
-    orders = decode_orders(source, ANALYTICS)
-    timed = orders.withColumn("event_time", F.coalesce(local_to_instant_ms(F.col("ordered_at")), F.col("log_ts")))
-    w = F.window("event_time", "30 seconds")
-    record = F.struct("topic", "part_no", "log_offset", "final_amount")
-    sets = (timed.withWatermark("event_time", grace)
-            .groupBy("location_id", "order_type", w.alias("w"))
-            .agg(F.collect_set(record).alias("recs")))
-    zero = F.lit(0).cast(MONEY_SUM)
-    totals = sets.select("location_id", "order_type", F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"), F.size("recs").cast("long").alias("order_count"),
-                         F.aggregate("recs", zero, lambda acc, r: (acc + r["final_amount"]).cast(MONEY_SUM))
-                         .alias("revenue"))
-    table = ResultTable(f"{base}/windowed", ["location_id", "order_type", "window_start"], _WINDOW_SCHEMA)
-    run_into_table(totals, table, f"{base}/checkpoint")
+    orders = distinct_stream(decode_orders(source, ANALYTICS).select(
+        "topic", "part_no", "log_offset", "log_ts", "location_id", "order_type", "final_amount", "ordered_at"))
+    keys = ["location_id", "order_type", "window_start"]
+    table = ResultTable(f"{base}/windowed", keys, _WINDOW_SCHEMA)
+    times = ResultTable(f"{base}/partition_times", ["part_no"], _PARTITION_TIME_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id > 0 and batch_id % 50 == 0:
+            table.compact(session, batch_id - 1)
+            times.compact(session, batch_id - 1)
+        seen = times.read(session, batch_id - 1)
+        timed = materialize(with_event_time(materialize(batch), seen=seen))
+        new = windowed(with_grace(timed, grace_seconds), revenue=True)
+        old = table.read(session, batch_id - 1).join(new.select(keys), keys, "left_semi")
+        totals = new.unionByName(old).groupBy(*keys, "window_end").agg(
+            F.sum("order_count").alias("order_count"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+        table.write_batch(totals, batch_id)
+        newest = timed.groupBy("part_no").agg(F.max("event_time").alias("seen_time")).unionByName(seen)
+        times.write_batch(newest.groupBy("part_no").agg(F.max("seen_time").alias("seen_time")), batch_id)
+
+    run_available(orders.writeStream.outputMode("append").foreachBatch(write), f"{base}/checkpoint")
     return table.read(spark)
 
 

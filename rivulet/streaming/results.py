@@ -1,21 +1,20 @@
 """Batch-id result tables: queryable keyed results maintained by a streaming query.
 
-Each micro-batch writes the keys it changed (their full new values, as update
-mode emits them) to ``updates/batch_id=<id>``. A retried batch overwrites its
-own folder instead of adding to it. Readers take, per key, the row of the
-highest finished batch; a folder whose write has not committed holds no data
-files yet, so readers never see half a batch. :meth:`ResultTable.compact`
-writes a snapshot as of a batch so later reads skip the older updates.
+Each micro-batch writes the keys it changed, with their full new values, to a
+folder of its own. Spark marks the folder as complete when the write has been
+committed; readers take marked folders only, and of these the newest row of each
+key. A retried batch replaces its folder. :meth:`ResultTable.compact` sums up
+older batches in a snapshot, so that reads stay short.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.session import path_exists
-
 
 class ResultTable:
     """A keyed result table stored under ``path``."""
@@ -24,43 +23,55 @@ class ResultTable:
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self._written: dict[str, int] = {}
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        folder = f"{self.path}/{kind}/{batch_id}"
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+        self._written[folder] = batch_id
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Store one batch's changed rows under its batch id (idempotent on retry)."""
-        updates.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
-            .parquet(f"{self.path}/updates/batch_id={batch_id}")
+        """Store one batch's changed rows under its batch id; a retry replaces them."""
+        self._write(updates, "updates", batch_id)
 
-    def _part(self, spark: SparkSession, sub: str) -> DataFrame | None:
-        with_batch = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
-        folder = f"{self.path}/{sub}"
-        if not path_exists(spark, folder):
-            return None
-        return spark.read.schema(with_batch).option("basePath", folder).parquet(folder)
+    def _complete(self, spark: SparkSession, kind: str, upto: int | None) -> dict[int, str]:
+        """Folders of committed batches by batch id."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = path(f"{self.path}/{kind}")
+        store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not store.exists(root):
+            return {}
+        found = {int(f.getPath().getName()): f.getPath() for f in store.listStatus(root) if f.getPath().getName().isdigit()}
+        return {n: p.toString() for n, p in found.items() if (upto is None or n <= upto) and store.exists(path(p, "_SUCCESS"))}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Newest finished row per key: the latest snapshot plus the updates after it."""
-        snap = self._part(spark, "snapshot")
-        upd = self._part(spark, "updates")
-        parts = []
-        if snap is not None:
-            upto = snap.agg(F.max("batch_id")).first()[0]
-            if upto is not None:
-                parts.append(snap.where(F.col("batch_id") == upto))
-                if upd is not None:
-                    upd = upd.where(F.col("batch_id") > upto)
-        if upd is not None:
-            parts.append(upd)
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Newest committed row per key, up to and with batch ``upto`` if given."""
+        snapshots, updates = (self._complete(spark, kind, upto) for kind in ("snapshot", "updates"))
+        base = max(snapshots, default=-1)
+        parts = [(n, p) for n, p in sorted(updates.items()) if n > base] + ([(base, snapshots[base])] if snapshots else [])
         if not parts:
             return spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v"))
-        return newest.select(*self.keys, *[F.col("_v")[v].alias(v) for v in values])
+        rows = reduce(DataFrame.unionByName, (spark.read.schema(self.schema).parquet(p).withColumn("_batch", F.lit(n)) for n, p in parts))
+        values = [c for c in self.schema.names if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
+        return newest.select(*self.keys, *[F.col("_v")[v].alias(v) for v in values]).select(*self.schema.names)
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """Rows as written by each committed batch that is still kept, with its ``batch_id``."""
+        parts = [spark.read.schema(self.schema).parquet(p).withColumn("batch_id", F.lit(n).cast("long")) for n, p in sorted(self._complete(spark, "updates", None).items())]
+        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(0).cast("long"))
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Sum up all batches to ``upto`` in a snapshot; none of them may be written again.
 
-    def compact(self, spark: SparkSession, upto_batch: int) -> None:
-        """Write the newest rows as of ``upto_batch`` as a snapshot; older updates are then skipped."""
-        current = self.read(spark)
-        current.write.mode("overwrite").parquet(f"{self.path}/snapshot/batch_id={upto_batch}")
+        What this object wrote and the snapshot before already covered is
+        deleted. Readers that began before this snapshot still find their files.
+        """
+        covered = max(self._complete(spark, "snapshot", upto - 1), default=-1)
+        self._write(self.read(spark, upto), "snapshot", upto)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for folder, batch_id in list(self._written.items()):
+            if batch_id < covered or batch_id == covered and "/updates/" in folder:
+                where = path(folder)
+                where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+                del self._written[folder]

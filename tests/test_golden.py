@@ -1,6 +1,7 @@
 """Hand-derived cases: exact JSON layout, table semantics, folds, joins, late data and error budgets.
 
-Every record here is made up for the tests, including the deliberately broken payloads.
+The two order payloads below state the exact JSON layout that order producers use. All other
+records are made up for the tests, including the deliberately broken payloads.
 """
 
 import pytest
@@ -111,30 +112,30 @@ def test_result_queries(spark, tmp_path):
 
 def test_words_table_semantics(spark, tmp_path):
     d = str(tmp_path)
-    vals = [("A", "Abacaxi"), ("A", "Ambulancia"), ("A", "Lasanha"), ("B", "Pera"), ("B", "Batata"), (None, "Zed")]
+    vals = [("A", "Acorn"), ("A", "Anchor"), ("A", "Almond"), ("B", "Basil"), ("B", "Barley"), (None, "Zed")]
     write_log(spark, d, "word_log", keyed("words", vals))
     assert {r["key"]: r["value"] for r in words.words_latest_table(spark, d).collect()} == \
-        {"A": "LASANHA", "B": "BATATA"}
+        {"A": "ALMOND", "B": "BARLEY"}
     more = vals + [("B", None), ("A", "x")]
     write_log(spark, d, "word_log", keyed("words", more))
     assert words.table_filter(spark, d).count() == 0
     assert {r["key"]: r["value"] for r in words.table_global(spark, d).collect()} == {"A": "x"}
     log = words.table_changelog(spark, d).where("key = 'A'").orderBy("seq").collect()
-    assert [r["value"] for r in log] == ["Abacaxi", "Ambulancia", "Lasanha", "x"] and log[-1]["seq"] == 4
+    assert [r["value"] for r in log] == ["Acorn", "Anchor", "Almond", "x"] and log[-1]["seq"] == 4
 
 
 def test_word_aggregates(spark, tmp_path):
     d = str(tmp_path)
-    vals = [("A", "Apple"), ("B", "Bus"), ("A", "Alligator"), ("C", "Cat"), ("B", "Baby"), ("A", "Ambulance"),
-            ("D", "Dog"), ("D", "Dog"), (None, "Nope"), ("E", None)]
+    vals = [("A", "Aspen"), ("B", "Bell"), ("A", "Antler"), ("C", "Cedar"), ("B", "Bark"), ("A", "Arrow"),
+            ("D", "Dune"), ("D", "Dune"), (None, "Nope"), ("E", None)]
     write_log(spark, d, "word_log", keyed("aggregate", vals))
     got = {r["key"]: (r["record_count"], r["reduced"], list(r["words"]), r["running_count"])
            for r in words.word_aggregates(spark, d).collect()}
     assert got == {
-        "A": (3, "APPLEALLIGATORAMBULANCE", ["Alligator", "Ambulance", "Apple"], 3),
-        "B": (2, "BUSBABY", ["Baby", "Bus"], 2),
-        "C": (1, "Cat", ["Cat"], 1),
-        "D": (2, "DOGDOG", ["Dog"], 2),
+        "A": (3, "ASPENANTLERARROW", ["Antler", "Arrow", "Aspen"], 3),
+        "B": (2, "BELLBARK", ["Bark", "Bell"], 2),
+        "C": (1, "Cedar", ["Cedar"], 1),
+        "D": (2, "DUNEDUNE", ["Dune"], 2),
     }
 
 
@@ -148,11 +149,11 @@ def test_reduce_spans_blocks_in_order(spark, tmp_path):
 
 def test_stream_table_join_is_as_of_arrival(spark, tmp_path):
     d = str(tmp_path)
-    rows = [("alphabets", 0, 0, ts(0), "A", "A is the first letter in English Alphabets."),
-            ("alphabets", 0, 1, ts(0), "B", "B is the second letter in English Alphabets."),
-            ("alphabets_abbreviations", 0, 0, ts(0), "A", "Apple"),
-            ("alphabets_abbreviations", 0, 1, ts(1), "B", "Bus"),
-            ("alphabets_abbreviations", 0, 2, ts(2), "C", "Cat"),
+    rows = [("alphabets", 0, 0, ts(0), "A", "alpha opens the row"),
+            ("alphabets", 0, 1, ts(0), "B", "beta comes next"),
+            ("alphabets_abbreviations", 0, 0, ts(0), "A", "Aspen"),
+            ("alphabets_abbreviations", 0, 1, ts(1), "B", "Bell"),
+            ("alphabets_abbreviations", 0, 2, ts(2), "C", "Cedar"),
             # As-of case on key K: stream early, v1, a, v2, b, delete, c.
             ("alphabets_abbreviations", 1, 10, ts(10), "K", "early"),
             ("alphabets", 1, 11, ts(11), "K", "v1"),
@@ -163,13 +164,13 @@ def test_stream_table_join_is_as_of_arrival(spark, tmp_path):
             ("alphabets_abbreviations", 1, 16, ts(16 + 7200), "K", "c")]
     write_log(spark, d, "alphabet_log", rows)
     got = sorted((r["abbreviation"], r["description"]) for r in alphabets.join_stream_table(spark, d).collect())
-    assert got == [("Apple", "A is the first letter in English Alphabets."),
-                   ("Bus", "B is the second letter in English Alphabets."), ("a", "v1"), ("b", "v2")]
+    assert got == [("Aspen", "alpha opens the row"),
+                   ("Bell", "beta comes next"), ("a", "v1"), ("b", "v2")]
 
 
 def test_interval_join_is_strict(spark, tmp_path):
     d = str(tmp_path)
-    rows = [("alphabets_abbreviations", 0, 0, ts(100), "A", "Apple")]
+    rows = [("alphabets_abbreviations", 0, 0, ts(100), "A", "Aspen")]
     rows += [("alphabets", 0, i, ts(100 + off), "A", f"d{off}") for i, off in enumerate([-6, -5, -4.999, 4, 5, 6])]
     write_log(spark, d, "alphabet_log", rows)
     got = sorted(r["description"] for r in alphabets.join_stream_stream(spark, d).collect())
@@ -182,12 +183,12 @@ def greeting(msg, when="2026-03-02T10:00:00.123456"):
 
 def test_greeting_filters_count_utf16_units(spark, tmp_path):
     d = str(tmp_path)
-    msgs = ["Hello, Good Morning!", "x", "", "😀", "¡Hola buenas tardes!", "Straße"]
+    msgs = ["Welcome aboard, crew", "x", "", "😀", "¿Qué tal, señora?", "Straße"]
     write_log(spark, d, "greeting_log", keyed("greetings", [(None, greeting(m)) for m in msgs]))
     kept = {r["message"] for r in greetings.filter_greetings(spark, d).collect()}
-    assert kept == {"Hello, Good Morning!", "😀", "¡Hola buenas tardes!", "Straße"}
+    assert kept == {"Welcome aboard, crew", "😀", "¿Qué tal, señora?", "Straße"}
     upper = {r["message"] for r in greetings.greetings_uppercase(spark, d).collect()}
-    assert "STRASSE" in upper and "¡HOLA BUENAS TARDES!" in upper
+    assert "STRASSE" in upper and "¿QUÉ TAL, SEÑORA?" in upper
 
 
 def test_decode_error_budget(spark, tmp_path):
@@ -219,15 +220,12 @@ def test_sink_error_budget(spark, tmp_path):
         greetings.sink_error_budget(spark, d, limit_bytes=3, budget=2)
 
 
-def test_lookup_copy_broadcasts_only_under_its_bound(spark, tmp_path):
+def test_lookup_copy_leaves_the_join_to_spark(spark, tmp_path):
     from rivulet.operators.tables import lookup_copy
 
     d = str(tmp_path)
-    write_log(spark, d, "word_log", keyed("words", [("A", "Apple"), ("B", "Bus")]))
-    table = words.table_global(spark, d)
+    write_log(spark, d, "word_log", keyed("words", [("A", "Amber"), ("B", "Birch")]))
+    copy = lookup_copy(words.table_global(spark, d))
     probe = spark.createDataFrame([("A",), ("B",), ("C",)], "key string")
-    small = probe.join(lookup_copy(spark, table, max_rows=10), "key")
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert small.count() == 2
-    big = lookup_copy(spark, table, max_rows=1)
-    assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
+    assert probe.join(copy, "key").count() == 2
+    assert "ResolvedHint" not in copy._jdf.queryExecution().analyzed().toString()

@@ -31,12 +31,12 @@ def test_routing_writes_one_folder_per_topic(spark, tmp_path):
 
 def test_greetings_topic_round_trips(spark, tmp_path):
     d, out = str(tmp_path / "in"), str(tmp_path / "out")
-    msg = '{"message":"¡Hola, buenas noches!","timeStamp":"2026-03-02T10:00:00.123456"}'
+    msg = '{"message":"¿Dónde está el puerto?","timeStamp":"2026-03-02T10:00:00.123456"}'
     write_log(spark, d, "greeting_log", keyed("greetings_spanish", [(None, msg)]))
     greetings.write_greetings_uppercase(spark, d, out)
     [row] = spark.read.parquet(out).collect()
     assert row["topic"] == "greetings_uppercase"
-    assert json.loads(row["payload"]) == {"message": "¡HOLA, BUENAS NOCHES!", "timeStamp": "2026-03-02T10:00:00.123456"}
+    assert json.loads(row["payload"]) == {"message": "¿DÓNDE ESTÁ EL PUERTO?", "timeStamp": "2026-03-02T10:00:00.123456"}
 
 
 def test_publish_assigns_stable_partitions_and_dense_offsets(spark, tmp_path):

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rivulet.plans import orders, stores, words
@@ -58,6 +59,41 @@ def test_materialized_counts_and_idempotent_retry(spark, small_dir, tmp_path):
     assert table.read(spark).count() == result.count() + 1
 
 
+def test_result_table_shows_committed_batches_only(spark, tmp_path):
+    table = ResultTable(str(tmp_path / "t"), ["key"], jobs._COUNT_SCHEMA)
+    rows = lambda n: spark.createDataFrame([("a", n), (f"k{n}", n)], jobs._COUNT_SCHEMA)
+    value = lambda: table.read(spark).where("key = 'a'").first()["record_count"]
+    for n in range(3):
+        table.write_batch(rows(n), n)
+    os.remove(tmp_path / "t/updates/2/_SUCCESS")
+    assert value() == 1  # batch 2 has not been committed
+    table.write_batch(rows(5), 2)
+    table.compact(spark, 1)
+    table.write_batch(rows(7), 2)  # a retry after compaction of the batches before it
+    assert value() == 7
+    table.write_batch(rows(8), 3)
+    table.compact(spark, 2)
+    os.remove(tmp_path / "t/snapshot/2/_SUCCESS")
+    assert value() == 8 and table.read(spark, 2).where("key = 'a'").first()["record_count"] == 7
+    assert sorted(os.listdir(tmp_path / "t/updates")) == ["2", "3"]  # what the first snapshot covers is gone
+
+
+@pytest.mark.parametrize("days", [1, 8, 400])
+def test_late_first_deliveries_count(spark, tmp_path, days):
+    """A record of a later file counts however old it is, and its copy does not. The orders are made up."""
+    from logs import keyed
+    from rivulet.schemas import LOG_SCHEMAS
+
+    data, path = str(tmp_path / "d"), str(tmp_path / "d/order_log.parquet")
+    payload = '{"orderId":1,"locationId":"s","finalAmount":1.00,"orderType":"GENERAL","orderLineItems":[],"orderedDateTime":null}'
+    first, second = keyed("orders", [("1", payload), ("2", payload)], step=-86400.0 * days)
+    for recs in ([first], [second, first]):
+        spark.createDataFrame(recs, LOG_SCHEMAS["order_log"]).coalesce(1).write.mode("append").parquet(path)
+        out = jobs.order_results_stream(spark, data, state_dir=str(tmp_path / "r"))
+        copied = jobs.source_stream(spark, data, state_dir=str(tmp_path / "s"))
+    assert out.first()["order_count"] == 2 and copied.count() == 2
+
+
 def test_source_stream_reads_each_record_once(spark, small_dir, tmp_path):
     out = jobs.source_stream(spark, small_dir, state_dir=str(tmp_path / "s"))
     raw = spark.read.parquet(os.path.join(small_dir, "order_log.parquet"))
@@ -116,16 +152,15 @@ def test_streaming_grace_one_record_per_batch(spark, tmp_path, times, last_count
     assert first_window and first_window[0]["order_count"] == expected_first, counts
 
 
-def test_window_stream_counts_copies_once(spark, small_dir, tmp_path):
-    from rivulet.functions.time import local_to_instant_ms
-    from rivulet.schemas import MONEY_SUM
+@pytest.mark.parametrize("batches", [1, 3])
+def test_window_stream_equals_the_batch_rule(spark, small_dir, tmp_path, batches):
+    """However the log is cut into files, in log-time order, late orders are judged alike."""
+    import time
 
-    out = jobs.order_window_results_stream(spark, small_dir, state_dir=str(tmp_path / "s"))
-    # One batch, so nothing is late; missing times use the log time in the stream.
-    valid = orders.valid_orders(spark, small_dir)
-    et = F.coalesce(local_to_instant_ms(F.col("ordered_at")), F.col("log_ts"))
-    want = (valid.groupBy("location_id", "order_type", F.window(et, "30 seconds").alias("w"))
-            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").cast(MONEY_SUM).alias("revenue"))
-            .select("location_id", "order_type", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "order_count", "revenue"))
-    assert spark_rows(out)[1] == spark_rows(want)[1]
+    log = spark.read.parquet(os.path.join(small_dir, "order_log.parquet")).dropDuplicates(["topic", "part_no", "log_offset"])
+    cuts = log.withColumn("file", F.ntile(batches).over(Window.orderBy("log_ts", "part_no", "log_offset"))).cache()
+    for n in range(1, batches + 1):
+        cuts.where(F.col("file") == n).drop("file").coalesce(1).write.mode("append").parquet(str(tmp_path / "d/order_log.parquet"))
+        time.sleep(1.1)  # distinct modification times keep the files in this order
+    out = jobs.order_window_results_stream(spark, str(tmp_path / "d"), state_dir=str(tmp_path / "s"), max_files_per_trigger=1)
+    assert spark_rows(out)[1] == spark_rows(orders.window_grace(spark, small_dir))[1]
