@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import decontamination, mixing, quality, secrets, simhash
-from rivulet.session import checkpoint_root
+from rivulet.session import checkpoint_root, share_package
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,6 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to ``documents`` in ``folder``; each stage's result is written and read back."""
+    share_package(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     root = f"{checkpoint_root(spark)}/corpus/{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):

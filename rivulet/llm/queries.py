@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import decontamination, language_model, mixing, neighbours, quality, repeats, secrets, simhash, toxicity, warc
-from rivulet.session import checkpoint_root
+from rivulet.session import checkpoint_root, share_package
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
