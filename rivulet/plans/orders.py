@@ -200,6 +200,12 @@ def query_revenue_by_type(spark: SparkSession, data_dir: str, result_type: str =
     return orders_revenue(spark, data_dir).where(F.col("order_type") == t)
 
 
+def query_revenue_by_location(spark: SparkSession, data_dir: str, result_type: str = "general_orders",
+                              location_id: str = "store_17") -> DataFrame:
+    """One store's running count and revenue for one type; no row when the store has none."""
+    return query_revenue_by_type(spark, data_dir, result_type).where(F.col("location_id") == location_id)
+
+
 def query_revenue_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and revenue for both order types."""
     return orders_revenue(spark, data_dir)
