@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.time import is_local_date_time_or_null, parse_local_date_time
-from rivulet.schemas import (GREETING_FIELDS, GREETING_RAW, LINE_ITEM, MONEY, ORDER_FIELDS, ORDER_RAW, ORDER_TYPES,
+from rivulet.schemas import (GREETING_FIELDS, GREETING_RAW, MONEY, ORDER_FIELDS, ORDER_RAW, ORDER_TYPES,
                              STORE_FIELDS, STORE_RAW)
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_NOT_ONLY_TEXT = r"(?s)^(-?[0-9][0-9.eE+-]*|true|false|\{.*|\[.*)$"
 _INT_TEXT = r"^-?[0-9]+$"
 
 
-def _kind(field: Column) -> Column:
-    """JSON type of a variant field: 'STRING', 'BIGINT', 'DECIMAL(p,s)', ...; 'VOID' for null or absent."""
-    return F.coalesce(F.schema_of_variant(field), F.lit("VOID"))
+def _is_text(payload: Column, name: str, text: Column) -> Column:
+    """Whether a top-level field that was read as ``text`` is a JSON string.
 
-
-def _text(field: Column) -> Column:
-    """A variant field as text, null where it is null or absent."""
-    return F.try_variant_get(field, "$", "string")
+    Only text that could also be a number, a flag, an object or an array needs a
+    look at the field itself; other text was a string.
+    """
+    field = F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant")
+    return F.when(text.isNull(), False).when(~text.rlike(_NOT_ONLY_TEXT), True).otherwise(
+        F.coalesce(F.schema_of_variant(field) == "STRING", F.lit(False)))
 
 
 def _unknown_fields(payload: Column, known: list[str]) -> Column:
@@ -94,22 +96,21 @@ def parse_orders(df: DataFrame, payload: str = "payload") -> DataFrame:
 
 def order_checks(payload: Column, o: Column) -> dict[str, Column]:
     """Individual checks on a parsed order, each a non-null boolean column."""
-    order_id, order_type, location, items = o["orderId"], o["orderType"], o["locationId"], o["orderLineItems"]
-    id_ok = _kind(order_id).isin("BIGINT", "STRING") & _text(order_id).rlike(_INT_TEXT) & _text(order_id).try_cast("int").isNotNull()
-    amount_ok = _kind(o["finalAmount"]).rlike("^(BIGINT|DECIMAL|DOUBLE)") & _amount(o).isNotNull()
-    exact = _kind(order_type) == "STRING"
-    exact = exact & F.coalesce(_text(order_type).isin(ORDER_TYPES), F.lit(False))
+    order_id, order_type, location = o["orderId"], o["orderType"], o["locationId"]
+    id_ok = order_id.rlike(_INT_TEXT) & order_id.try_cast("int").isNotNull()
+    amount_ok = F.schema_of_variant(o["finalAmount"]).rlike("^(BIGINT|DECIMAL|DOUBLE)") & _amount(o).isNotNull()
+    exact = F.coalesce(order_type.isin(ORDER_TYPES), F.lit(False))
     return {
         "object": o.isNotNull(),
         "order_id": F.coalesce(id_ok, F.lit(False)),
         "final_amount": F.coalesce(amount_ok, F.lit(False)),
         "type_exact": exact,
-        "type_exact_or_null": (_kind(order_type) == "VOID") | exact,
-        "type_string": _kind(order_type) == "STRING",
-        "time": F.coalesce(is_local_date_time_or_null(_text(o["orderedDateTime"])), F.lit(False)),
-        "location": _kind(location) == "STRING",
-        "location_type": _kind(location).isin("STRING", "VOID"),
-        "items_type": (_kind(items) == "VOID") | _items(o).isNotNull(),
+        "type_exact_or_null": order_type.isNull() | exact,
+        "type_string": _is_text(payload, "orderType", order_type),
+        "time": F.coalesce(is_local_date_time_or_null(o["orderedDateTime"]), F.lit(False)),
+        "location": _is_text(payload, "locationId", location),
+        "location_type": location.isNull() | _is_text(payload, "locationId", location),
+        "items_type": o["orderLineItems"].isNotNull() | F.get_json_object(payload, "$.orderLineItems").isNull(),
         "known_fields": F.coalesce(F.size(_unknown_fields(payload, ORDER_FIELDS)) == 0, F.lit(False)),
     }
 
@@ -118,10 +119,6 @@ def _amount(o: Column) -> Column:
     return F.try_variant_get(o["finalAmount"], "$", MONEY.simpleString())
 
 
-def _items(o: Column) -> Column:
-    return F.try_variant_get(o["orderLineItems"], "$", T.ArrayType(LINE_ITEM).simpleString())
-
-
 def order_validity(checks: dict[str, Column], rules: OrderRules) -> tuple[Column, Column]:
     """(is_valid, error) for the given rules; error is null for valid orders."""
     parts = [("object", "not one JSON object"), ("order_id", "orderId is not an integer within INT"),
@@ -160,12 +157,12 @@ def decode_orders(df: DataFrame, rules: OrderRules = ANALYTICS, keep_invalid: bo
     valid, error = order_validity(checks, rules)
     o = F.col("_o")
     fields = {
-        "order_id": _text(o["orderId"]).try_cast("int"),
-        "location_id": _text(o["locationId"]),
+        "order_id": o["orderId"].try_cast("int"),
+        "location_id": o["locationId"],
         "final_amount": _amount(o),
-        "order_type": _text(o["orderType"]),
-        "line_items": _items(o),
-        "ordered_at": parse_local_date_time(_text(o["orderedDateTime"])),
+        "order_type": o["orderType"],
+        "line_items": o["orderLineItems"],
+        "ordered_at": parse_local_date_time(o["orderedDateTime"]),
     }
     out = p.withColumn("is_valid", valid).withColumn("error", error)
     out = out.withColumns({k: F.when(F.col("is_valid"), v) for k, v in fields.items()}).drop("_o")
@@ -234,15 +231,15 @@ def decode_greetings(df: DataFrame, strict: bool = False) -> DataFrame:
     p = parse_json(df, GREETING_RAW, "_g")
     payload = F.col("payload")
     obj = F.col("_g").isNotNull()
-    msg_ok = _kind(F.col("_g.message")) == "STRING"
-    time_ok = F.coalesce(is_local_date_time_or_null(_text(F.col("_g.timeStamp"))), F.lit(False))
+    msg_ok = _is_text(payload, "message", F.col("_g.message"))
+    time_ok = F.coalesce(is_local_date_time_or_null(F.col("_g.timeStamp")), F.lit(False))
     known = F.coalesce(F.size(_unknown_fields(payload, GREETING_FIELDS)) == 0, F.lit(False))
     decoded = obj & msg_ok & time_ok & (known if strict else F.lit(True))
     return (p.withColumns({
         "is_object": obj, "message_ok": obj & msg_ok, "time_ok": time_ok, "known_fields": known,
         "decoded": decoded,
-        "message": F.when(obj, _text(F.col("_g.message"))),
-        "time_stamp": F.when(obj, parse_local_date_time(_text(F.col("_g.timeStamp")))),
+        "message": F.when(obj, F.col("_g.message")),
+        "time_stamp": F.when(obj, parse_local_date_time(F.col("_g.timeStamp"))),
     }).drop("_g"))
 
 

@@ -41,15 +41,16 @@ LINE_ITEM = T.StructType([
     T.StructField("amount", MONEY),
 ])
 
-# Payloads as parsed. Fields whose JSON type decides whether a record is valid are
-# variants, which keep numbers, texts and nulls apart.
+# Order payload as parsed. Text columns also take digit strings, unknown types and
+# malformed times, which are checked one by one; the amount is a variant because a
+# number and its text must be told apart.
 ORDER_RAW = T.StructType([
-    T.StructField("orderId", T.VariantType()),
-    T.StructField("locationId", T.VariantType()),
+    T.StructField("orderId", T.StringType()),
+    T.StructField("locationId", T.StringType()),
     T.StructField("finalAmount", T.VariantType()),
-    T.StructField("orderType", T.VariantType()),
-    T.StructField("orderLineItems", T.VariantType()),
-    T.StructField("orderedDateTime", T.VariantType()),
+    T.StructField("orderType", T.StringType()),
+    T.StructField("orderLineItems", T.ArrayType(LINE_ITEM)),
+    T.StructField("orderedDateTime", T.StringType()),
 ])
 ORDER_FIELDS = ["orderId", "locationId", "finalAmount", "orderType", "orderLineItems", "orderedDateTime"]
 ORDER_TYPES = ["GENERAL", "RESTAURANT"]
@@ -69,7 +70,7 @@ STORE_RAW = T.StructType([
 STORE_FIELDS = ["locationId", "address", "contactNum"]
 
 GREETING_RAW = T.StructType([
-    T.StructField("message", T.VariantType()),
-    T.StructField("timeStamp", T.VariantType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("timeStamp", T.StringType()),
 ])
 GREETING_FIELDS = ["message", "timeStamp"]
