@@ -41,5 +41,6 @@ def local_to_instant_ms(local: Column, utc_offset_minutes: int = -360) -> Column
 
 
 def instant_to_local(ts: Column, zone: str) -> Column:
-    """A TIMESTAMP shown as TIMESTAMP_NTZ wall-clock time in ``zone`` (e.g. America/Chicago)."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts)
+    """A TIMESTAMP shown as TIMESTAMP_NTZ wall-clock time in ``zone`` (e.g. America/Chicago), whatever the session's zone."""
+    seconds = (F.unix_micros(F.from_utc_timestamp(ts, zone)) / F.lit(1_000_000).cast("decimal(8,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -165,13 +165,14 @@ def select_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, order type and item: units, exact line amount, line count and orders containing it."""
     d = valid_orders(spark, data_dir, ANALYTICS, extra=["line_items"], columns=["location_id", "order_type"])
-    lines = d.select("part_no", "log_offset", "location_id", "order_type", F.explode("line_items").alias("li")) \
-        .where(F.col("li.item").isNotNull())
-    per_order = lines.groupBy("location_id", "order_type", F.col("li.item").alias("item"), "part_no", "log_offset") \
-        .agg(F.sum("li.count").alias("u"), F.sum("li.amount").alias("a"), F.count(F.lit(1)).alias("n"))
-    return per_order.groupBy("location_id", "order_type", "item").agg(
-        F.sum("u").cast("long").alias("units"), F.sum("a").cast(MONEY_SUM).alias("line_amount"),
-        F.sum("n").cast("long").alias("lines"), F.count(F.lit(1)).alias("orders"))
+    # An item's first line in its order stands for the order, so orders are counted without grouping by record.
+    names = F.transform("line_items", lambda x: x.item)
+    lines = d.select("location_id", "order_type", F.posexplode(F.zip_with(
+        "line_items", F.transform(names, lambda x, i: F.array_position(F.slice(names, F.lit(1), i), x) == 0),
+        lambda x, new: F.struct(x.item.alias("item"), x["count"].alias("units"), x.amount.alias("amount"), new.alias("new")))).alias("at", "li"))
+    return lines.where(F.col("li.item").isNotNull()).groupBy("location_id", "order_type", F.col("li.item").alias("item")).agg(
+        F.sum("li.units").cast("long").alias("units"), F.sum("li.amount").cast(MONEY_SUM).alias("line_amount"),
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("li.new")).alias("orders"))
 
 
 def publish_records(spark: SparkSession, data_dir: str, partitions: int = 2, delay_seconds: int = 0) -> DataFrame:
@@ -233,8 +234,3 @@ def join_revenue_store(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = current_stores(spark, data_dir).drop("updated_at")
     return revenue.join(stores, "location_id", "inner").select(
         "location_id", "order_type", "order_count", "revenue", *STORE_COLUMNS)
-
-
-def source_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order log as records: one row per (topic, part_no, log_offset), nothing decoded."""
-    return one_per_record(order_log(spark, data_dir))
