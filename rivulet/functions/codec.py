@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rivulet.functions.time import is_local_date_time_or_null, parse_local_date_time
 from rivulet.schemas import (GREETING_FIELDS, GREETING_RAW, MONEY, ORDER_FIELDS, ORDER_RAW, ORDER_TYPES,
-                             STORE_FIELDS, STORE_RAW)
+                             STORE_RAW)
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _NOT_ONLY_TEXT = r"(?s)^(-?[0-9][0-9.eE+-]*|true|false|\{.*|\[.*)$"
