@@ -14,8 +14,9 @@ from rivulet.plans.stores import STORE_COLUMNS, current_stores
 from rivulet.plans.stores import sink_print as stores_printed
 from rivulet.schemas import MONEY_SUM
 from rivulet.session import materialize
-from rivulet.sources.sinks import envelope, print_lines, publish, write_topic
+from rivulet.sources.sinks import envelope, print_lines, publish, read_topic, write_topic
 from rivulet.sources.topics import one_per_record, read_log
+from rivulet.streaming.runner import job_dir
 
 ROUTES = [("general_orders", "GENERAL"), ("restaurant_orders", "RESTAURANT")]
 
@@ -25,6 +26,11 @@ def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, data_dir, "order_log", ["orders"])
 
 
+def whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order record, with its payload as read."""
+    return one_per_record(order_log(spark, data_dir).select("topic", "part_no", "log_offset", "log_ts", "key", "payload"))
+
+
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order record decoded under strict rules, invalid ones marked with an error instead of dropped."""
     d = decode_orders(order_log(spark, data_dir), STRICT, keep_invalid=True)
@@ -64,37 +70,23 @@ def decode_skip_observed(spark: SparkSession, data_dir: str):
     return kept.select("part_no", "log_offset", "order_id", "location_id", "order_type", "final_amount"), obs
 
 
-def dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undecodable order records, raw, with their partition, offset and a reason.
-
-    Null payloads are deletes, not errors, and unknown fields are tolerated.
-    """
-    recs = one_per_record(order_log(spark, data_dir).select("topic", "part_no", "log_offset", "key", "payload"))
-    d = decode_orders(recs, _SKIP_RULES, keep_invalid=True)
-    return (d.where(F.col("payload").isNotNull() & ~F.col("is_valid"))
-            .select("part_no", "log_offset", "key", "payload", F.col("error").alias("reason")))
-
-
 DEAD_LETTER_TOPIC = "recovererDLQ"
 
 
-def write_orders_with_dead_letters(spark: SparkSession, data_dir: str, out_dir: str,
-                                   main_topic: str = "orders_checked") -> None:
-    """Write decodable order records to ``main_topic`` and the rest, raw, to the dead-letter topic.
+def dead_letter(spark: SparkSession, data_dir: str, out_dir: str | None = None, main_topic: str = "orders_checked") -> DataFrame:
+    """Write decodable order records to ``main_topic`` and the rest to the dead-letter topic; return the latter.
 
     One pass and one partitioned write: each record goes to exactly one topic
     folder with its partition number, offset and key; dead letters keep the
     payload byte for byte and add a ``reason``. Null payloads are deletes, not
-    errors, and stay in the main topic.
+    errors, and stay in the main topic. Unknown fields are tolerated.
     """
-    recs = one_per_record(order_log(spark, data_dir).select("topic", "part_no", "log_offset", "log_ts", "key",
-                                                            "payload"))
-    d = decode_orders(recs, _SKIP_RULES, keep_invalid=True)
+    out_dir = job_dir(spark, "dead_letter", out_dir)
+    d = decode_orders(whole_records(spark, data_dir), _SKIP_RULES, keep_invalid=True)
     bad = F.col("payload").isNotNull() & ~F.col("is_valid")
-    out = d.select(F.when(bad, F.lit(DEAD_LETTER_TOPIC)).otherwise(F.lit(main_topic)).alias("topic"),
-                   "part_no", "log_offset", "log_ts", "key", "payload",
-                   F.when(bad, F.col("error")).alias("reason"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic").parquet(out_dir)
+    write_topic(d.select(F.when(bad, F.lit(DEAD_LETTER_TOPIC)).otherwise(F.lit(main_topic)).alias("topic"),
+                         "part_no", "log_offset", "log_ts", "key", "payload", F.when(bad, F.col("error")).alias("reason")), out_dir)
+    return read_topic(spark, out_dir, DEAD_LETTER_TOPIC, "reason").select("part_no", "log_offset", "key", "payload", "reason")
 
 
 def split_branch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,57 +167,44 @@ def order_line_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("li.new")).alias("orders"))
 
 
-def publish_records(spark: SparkSession, data_dir: str, partitions: int = 2, delay_seconds: int = 0) -> DataFrame:
-    """Every order record with a non-empty payload, assigned an output partition by key hash and shifted time."""
-    recs = one_per_record(order_log(spark, data_dir).select("topic", "part_no", "log_offset", "log_ts", "key",
-                                                            "payload"))
-    recs = recs.where(F.col("payload").isNotNull() & (F.col("payload") != ""))
-    return publish(recs, partitions, delay_seconds).select("key", "payload", "out_partition", "out_ts")
-
+def publish_records(spark: SparkSession, data_dir: str, partitions: int = 2, delay_seconds: int = 0,
+                    out_dir: str | None = None, topic: str = "orders_copy") -> DataFrame:
+    """Bulk-load every order record with a payload into a new topic and return its records.
 
-def write_published(spark: SparkSession, data_dir: str, out_dir: str, topic: str = "orders_copy",
-                    partitions: int = 2, delay_seconds: int = 0) -> None:
-    """Bulk-load the order records into a new topic folder with offsets increasing per partition."""
-    recs = one_per_record(order_log(spark, data_dir).select("topic", "part_no", "log_offset", "log_ts", "key",
-                                                            "payload"))
-    recs = recs.where(F.col("payload").isNotNull() & (F.col("payload") != ""))
-    p = publish(recs, partitions, delay_seconds)
+    A record's partition is a hash of its key, offsets increase per partition,
+    and log times are shifted by ``delay_seconds``.
+    """
+    out_dir = job_dir(spark, "publish_records", out_dir)
+    p = publish(whole_records(spark, data_dir).where(F.col("payload") != ""), partitions, delay_seconds)
     write_topic(envelope(p, F.lit(topic), F.col("key"), F.col("payload"), F.col("out_partition"),
                          F.col("out_offset"), F.col("out_ts")), out_dir)
+    return read_topic(spark, out_dir, topic).select("key", "payload", F.col("part_no").alias("out_partition"),
+                                                    F.col("log_ts").alias("out_ts"))
 
 
-def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded orders with event time, re-keyed by store location."""
-    rules = OrderRules(strict=False, order_type="any", location=False)
-    timed = with_event_time(materialize(valid_orders(spark, data_dir, rules)))
-    return timed.select("part_no", "log_offset", F.col("location_id").alias("key"), "order_id", "order_type",
-                        "final_amount", "event_time")
+def order_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the order-ingest job and return its orders, with event time and keyed by store.
 
-
-def run_order_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """Run the order-ingest job: orders keyed by store with event time, the store table, and printed lines.
-
-    Writes ``orders`` (the rows of :func:`order_ingest`), ``stores`` (the
-    current store per location id) and ``printed`` (``[orders]: key, order``
-    and ``[stores]: key, payload`` text lines) under ``out_dir``. Undecodable
-    orders are skipped without limit; the returned dict holds how many.
+    Writes under ``out_dir``: ``orders`` (the rows returned), ``stores`` (the
+    current store per location id), ``printed`` (``[orders]: key, order`` and
+    ``[stores]: key, payload`` text lines) and ``skipped`` (how many order
+    records could not be decoded, whatever their number).
     """
+    out_dir = job_dir(spark, "order_ingest", out_dir)
     rules = OrderRules(strict=False, order_type="any", location=False)
-    recs = one_per_record(order_log(spark, data_dir).select("topic", "part_no", "log_offset", "log_ts", "key",
-                                                            "payload"))
-    decoded = decode_orders(recs, rules, keep_invalid=True)
-    kept, obs = skip_counted(decoded, F.col("is_valid"), "order_ingest_decode")
-    timed = with_event_time(materialize(kept.select("topic", "part_no", "log_offset", "log_ts", "order_id",
-                                                    "location_id", "order_type", "final_amount", "ordered_at")))
-    orders = timed.select("part_no", "log_offset", F.col("location_id").alias("key"), "order_id", "order_type",
-                          "final_amount", "event_time")
-    orders.write.mode("overwrite").parquet(f"{out_dir}/orders")
+    decoded = materialize(one_per_record(decode_orders(order_log(spark, data_dir), rules, keep_invalid=True).select(
+        "topic", "part_no", "log_offset", "log_ts", "order_id", "location_id", "order_type", "final_amount", "ordered_at", "is_valid")))
+    decoded.agg(F.count_if(~F.col("is_valid")).alias("records")).write.mode("overwrite").parquet(f"{out_dir}/skipped")
+    with_event_time(decoded.where(F.col("is_valid"))).select(
+        "part_no", "log_offset", F.col("location_id").alias("key"), "order_id", "order_type", "final_amount",
+        "event_time").write.mode("overwrite").parquet(f"{out_dir}/orders")
     current_stores(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/stores")
+    orders = spark.read.parquet(f"{out_dir}/orders")
     order_text = F.to_json(F.struct("order_id", "order_type", "final_amount", "event_time"))
     order_lines = orders.select(print_lines(orders, "orders", F.col("key"), order_text).alias("value"))
     store_lines = stores_printed(spark, data_dir).select(F.col("line").alias("value"))
     order_lines.unionByName(store_lines).write.mode("overwrite").text(f"{out_dir}/printed")
-    return {"skipped": obs.get["dropped"]}
+    return orders
 
 
 def join_revenue_store(spark: SparkSession, data_dir: str) -> DataFrame:

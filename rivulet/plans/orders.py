@@ -168,74 +168,76 @@ def late_orders_by_store(spark: SparkSession, data_dir: str, grace_seconds: int
 
 
 # ---------------------------------------------------------------- queries over results
+#
+# Each takes ``stored``, a maintained result table (location_id, order_type, order_count, revenue and, for
+# windows, window_start and window_end), and reads only that. Without it, the results come from the order log.
 
-def counts_by_type(counts: DataFrame, result_type: str) -> DataFrame:
-    """Every store's count for one result type, from a per-store count table."""
-    t = order_type_of(result_type)
-    return counts.where(F.col("order_type") == t).select("location_id", "order_count")
+def _totals(spark: SparkSession, data_dir: str | None, stored: DataFrame | None) -> DataFrame:
+    return revenue_per_store(valid_orders(spark, data_dir, columns=TOTALS_COLS)) if stored is None else stored
 
 
-def query_count_by_type(spark: SparkSession, data_dir: str, result_type: str = "general_orders") -> DataFrame:
+def query_count_by_type(spark: SparkSession, data_dir: str | None, result_type: str = "general_orders",
+                        stored: DataFrame | None = None) -> DataFrame:
     """Every store's order count for one order type."""
-    return counts_by_type(orders_count(spark, data_dir), result_type)
+    t = order_type_of(result_type)
+    return query_count_all(spark, data_dir, stored).where(F.col("order_type") == t).select("location_id", "order_count")
 
 
-def query_count_by_location(spark: SparkSession, data_dir: str, result_type: str = "general_orders",
-                            location_id: str = "store_17") -> DataFrame:
+def query_count_by_location(spark: SparkSession, data_dir: str | None, result_type: str = "general_orders",
+                            location_id: str = "store_17", stored: DataFrame | None = None) -> DataFrame:
     """One store's order count for one type; no row when the store has none."""
-    t = order_type_of(result_type)
-    counts = count_per_store(valid_orders(spark, data_dir, columns=TOTALS_COLS).where(
-        (F.col("location_id") == location_id) & (F.col("order_type") == t)))
-    return counts.select("location_id", "order_count")
+    return query_count_by_type(spark, data_dir, result_type, stored).where(F.col("location_id") == location_id)
 
 
-def query_count_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_count_all(spark: SparkSession, data_dir: str | None, stored: DataFrame | None = None) -> DataFrame:
     """Counts for both order types, one row per store and type, tagged with the type."""
-    return orders_count(spark, data_dir).select("location_id", "order_count", "order_type")
+    return _totals(spark, data_dir, stored).select("location_id", "order_count", "order_type")
 
 
-def query_revenue_by_type(spark: SparkSession, data_dir: str, result_type: str = "general_orders") -> DataFrame:
+def query_revenue_by_type(spark: SparkSession, data_dir: str | None, result_type: str = "general_orders",
+                          stored: DataFrame | None = None) -> DataFrame:
     """Every store's running count and revenue for one order type."""
     t = order_type_of(result_type)
-    return orders_revenue(spark, data_dir).where(F.col("order_type") == t)
+    return query_revenue_all(spark, data_dir, stored).where(F.col("order_type") == t)
 
 
-def query_revenue_by_location(spark: SparkSession, data_dir: str, result_type: str = "general_orders",
-                              location_id: str = "store_17") -> DataFrame:
+def query_revenue_by_location(spark: SparkSession, data_dir: str | None, result_type: str = "general_orders",
+                              location_id: str = "store_17", stored: DataFrame | None = None) -> DataFrame:
     """One store's running count and revenue for one type; no row when the store has none."""
-    return query_revenue_by_type(spark, data_dir, result_type).where(F.col("location_id") == location_id)
+    return query_revenue_by_type(spark, data_dir, result_type, stored).where(F.col("location_id") == location_id)
 
 
-def query_revenue_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_revenue_all(spark: SparkSession, data_dir: str | None, stored: DataFrame | None = None) -> DataFrame:
     """Running count and revenue for both order types."""
-    return orders_revenue(spark, data_dir)
+    return _totals(spark, data_dir, stored).select("location_id", "order_type", F.col("order_count").alias("running_order_count"),
+                                                   F.col("revenue").alias("running_revenue"))
 
 
-def _graced_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = window_grace(spark, data_dir)
-    return g.select("location_id", "order_count", "order_type",
-                    F.col("window_start").alias("start_window"), F.col("window_end").alias("end_window"),
-                    "revenue")
+def _window_totals(spark: SparkSession, data_dir: str | None, stored: DataFrame | None) -> DataFrame:
+    g = window_grace(spark, data_dir) if stored is None else stored
+    return g.select("location_id", "order_count", "order_type", F.col("window_start").alias("start_window"),
+                    F.col("window_end").alias("end_window"), "revenue")
 
 
-def query_window_count_by_type(spark: SparkSession, data_dir: str, result_type: str = "general_orders") -> DataFrame:
+def query_window_count_by_type(spark: SparkSession, data_dir: str | None, result_type: str = "general_orders",
+                               stored: DataFrame | None = None) -> DataFrame:
     """30-second windowed order counts (with grace) of one order type."""
     t = order_type_of(result_type)
-    return _graced_window_counts(spark, data_dir).where(F.col("order_type") == t).drop("revenue")
+    return query_window_count_all(spark, data_dir, stored).where(F.col("order_type") == t)
 
 
-def query_window_count_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_window_count_all(spark: SparkSession, data_dir: str | None, stored: DataFrame | None = None) -> DataFrame:
     """30-second windowed order counts (with grace) of both types."""
-    return _graced_window_counts(spark, data_dir).drop("revenue")
+    return _window_totals(spark, data_dir, stored).drop("revenue")
 
 
-def query_window_count_range(spark: SparkSession, data_dir: str, from_time: str | None = None,
-                             to_time: str | None = None) -> DataFrame:
+def query_window_count_range(spark: SparkSession, data_dir: str | None, from_time: str | None = None,
+                             to_time: str | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Windowed counts whose window start lies in [from_time, to_time] (UTC, both ends inclusive).
 
     A missing bound leaves that side open; a reversed range gives no rows.
     """
-    w = query_window_count_all(spark, data_dir)
+    w = query_window_count_all(spark, data_dir, stored)
     start = F.col("start_window")
     if from_time is not None:
         w = w.where(start >= _utc(from_time))
@@ -250,9 +252,10 @@ def _utc(text: str):
     return wall.cast("timestamp")
 
 
-def query_window_revenue_by_type(spark: SparkSession, data_dir: str, result_type: str = "general_orders") -> DataFrame:
+def query_window_revenue_by_type(spark: SparkSession, data_dir: str | None, result_type: str = "general_orders",
+                                 stored: DataFrame | None = None) -> DataFrame:
     """30-second windowed order count and revenue (with grace) of one order type."""
     t = order_type_of(result_type)
-    g = _graced_window_counts(spark, data_dir).where(F.col("order_type") == t)
+    g = _window_totals(spark, data_dir, stored).where(F.col("order_type") == t)
     return g.select("location_id", F.col("order_count").alias("running_order_count"),
                     F.col("revenue").alias("running_revenue"), "order_type", "start_window", "end_window")

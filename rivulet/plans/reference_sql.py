@@ -127,6 +127,19 @@ SELECT location_id, count(*) AS running_order_count, CAST(sum(final_amount) AS D
        order_type, window_start AS start_window, window_end AS end_window
 FROM graced WHERE order_type = 'GENERAL' GROUP BY location_id, order_type, window_start, window_end"""
 
+# Orders of a log in two tables, the first read before the second, with its rows taken where both hold a record.
+_BOTH_LOGS = TIMED_ORDERS_SQL.replace("DISTINCT ON (topic, part_no, log_offset) * FROM order_log WHERE topic = 'orders'", """DISTINCT ON (topic, part_no, log_offset) *
+         FROM (SELECT *, 1 AS log_no FROM order_log UNION ALL SELECT *, 2 FROM order_log_next)
+         WHERE topic = 'orders' ORDER BY topic, part_no, log_offset, log_no""").replace(
+    "SELECT part_no, log_offset, log_ts,", "SELECT log_no, part_no, log_offset, log_ts,").replace("ORDER BY log_ts, log_offset", "ORDER BY log_no, log_ts, log_offset")
+
+LATE_ORDERS_BACKFILL_SQL = "WITH " + _BOTH_LOGS + """,
+judged AS (SELECT *, partition_time IS NULL OR window_end + INTERVAL 15 SECOND > partition_time AS kept FROM win)
+SELECT location_id, order_type, window_start, window_end, count(*) FILTER (kept) AS kept_count,
+       CAST(coalesce(sum(final_amount) FILTER (kept), 0) AS DECIMAL(28, 2)) AS kept_revenue,
+       count(*) AS order_count, CAST(sum(final_amount) AS DECIMAL(28, 2)) AS revenue
+FROM judged GROUP BY ALL HAVING count(*) FILTER (NOT kept) > 0"""
+
 LATE_ORDERS_BY_STORE_SQL = "WITH " + TIMED_ORDERS_SQL + """
 SELECT location_id, order_type,
        count(*) FILTER (WHERE partition_time IS NULL OR window_end > partition_time) AS on_time,

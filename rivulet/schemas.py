@@ -26,6 +26,7 @@ TEXT_LOG = T.StructType(_ENVELOPE + [T.StructField("value", T.StringType(), True
 # Which envelope each log table uses.
 LOG_SCHEMAS = {
     "order_log": JSON_LOG,
+    "order_log_next": JSON_LOG,
     "store_log": JSON_LOG,
     "greeting_log": JSON_LOG,
     "word_log": TEXT_LOG,

@@ -51,11 +51,13 @@ def materialize(df: DataFrame) -> DataFrame:
     window): the input is computed once, and the lineage is cut so a lost
     executor re-reads the written table instead of re-parsing the source.
     Parquet keeps the copy columnar and compressed, and its reader is
-    vectorized.
+    vectorized. The copy is deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    copy = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    copy.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(copy)
     return spark.read.schema(df.schema).parquet(path)
 
 

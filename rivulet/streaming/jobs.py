@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from rivulet.functions.codec import ANALYTICS, decode_orders, decode_stores, encode_store
 from rivulet.operators.aggregates import keyed
 from rivulet.operators.windows import with_event_time
-from rivulet.plans.orders import GRACE_SECONDS, RESULT_TYPES, windowed, with_grace
+from rivulet.plans.orders import (GRACE_SECONDS, RESULT_TYPES, query_count_by_type, query_revenue_by_type,
+                                  query_window_count_by_type, query_window_revenue_by_type, windowed, with_grace)
 from rivulet.plans.stores import STORE_COLUMNS
 from rivulet.schemas import MONEY_SUM, RECORD_ID
 from rivulet.session import materialize
@@ -121,18 +122,21 @@ def order_totals_table(base: str) -> ResultTable:
 def result_view(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     """A named result of an order-results job, e.g. ``general_orders_count`` or ``restaurant_orders_revenue``.
 
-    All four named results are views over one stored table, so each batch
-    writes its changed rows once and readers see one consistent batch.
+    With ``_windows`` at the end, as in ``general_orders_count_windows``, it is
+    that of a windowed job. All results of a job are views over one stored table,
+    so each batch writes its changed rows once and readers see one consistent batch.
     """
-    result_type, _, measure = name.rpartition("_")
+    kind = name.removesuffix("_windows")
+    result_type, _, measure = kind.rpartition("_")
     if result_type not in RESULT_TYPES or measure not in ("count", "revenue"):
         raise ValueError(f"unknown result {name!r}")
-    rows = order_totals_table(state_dir.rstrip("/")).read(spark).where(
-        F.col("order_type") == RESULT_TYPES[result_type])
-    if measure == "count":
-        return rows.select("location_id", "order_count", "order_type")
-    return rows.select("location_id", "order_type", F.col("order_count").alias("running_order_count"),
-                       F.col("revenue").alias("running_revenue"))
+    if kind != name:
+        stored = window_results(spark, state_dir)
+        query = query_window_count_by_type if measure == "count" else query_window_revenue_by_type
+    else:
+        stored = order_totals_table(state_dir.rstrip("/")).read(spark)
+        query = query_count_by_type if measure == "count" else query_revenue_by_type
+    return query(spark, None, result_type, stored=stored)
 
 
 def order_results_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -161,6 +165,22 @@ _WINDOW_SCHEMA = T.StructType([
     T.StructField("order_count", T.LongType()), T.StructField("revenue", MONEY_SUM)])
 
 
+WINDOW_KEYS = ["location_id", "order_type", "window_start"]
+
+
+def repaired_windows(base: str) -> ResultTable:
+    """Windows of a windowed order job that a later repair completed."""
+    return ResultTable(f"{base}/repaired", WINDOW_KEYS, _WINDOW_SCHEMA)
+
+
+def window_results(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The stored windowed results: per store, type and window, the streamed or repaired row that counts more orders."""
+    base = state_dir.rstrip("/")
+    both = ResultTable(f"{base}/windowed", WINDOW_KEYS, _WINDOW_SCHEMA).read(spark).unionByName(repaired_windows(base).read(spark))
+    best = both.groupBy(*WINDOW_KEYS, "window_end").agg(F.max(F.struct("order_count", "revenue")).alias("v"))
+    return best.select(*WINDOW_KEYS, "window_end", "v.*")
+
+
 _PARTITION_TIME_SCHEMA = T.StructType([T.StructField("part_no", T.IntegerType()), T.StructField("seen_time", T.TimestampType())])
 
 
@@ -178,7 +198,7 @@ def order_window_results_stream(spark: SparkSession, data_dir: str, state_dir: s
     source = stream_log(spark, data_dir, "order_log", ["orders"], max_files_per_trigger=max_files_per_trigger)
     orders = distinct_stream(decode_orders(source, ANALYTICS).select(
         "topic", "part_no", "log_offset", "log_ts", "location_id", "order_type", "final_amount", "ordered_at"))
-    keys = ["location_id", "order_type", "window_start"]
+    keys = WINDOW_KEYS
     table = ResultTable(f"{base}/windowed", keys, _WINDOW_SCHEMA)
     times = ResultTable(f"{base}/partition_times", ["part_no"], _PARTITION_TIME_SCHEMA)
 
@@ -228,3 +248,27 @@ def store_directory_upsert(spark: SparkSession, data_dir: str, state_dir: str |
     table = ResultTable(f"{base}/directory", ["location_id"], _STORE_SCHEMA)
     run_into_table(latest, table, f"{base}/checkpoint")
     return table.read(spark).where(~F.col("deleted")).drop("deleted")
+
+
+# ---------------------------------------------------------------- revenue with store details
+
+def revenue_with_store(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Stored order totals with each store's current address and phone, as both stand now."""
+    base = state_dir.rstrip("/")
+    totals = order_totals_table(f"{base}/orders").read(spark)
+    stores = ResultTable(f"{base}/stores/directory", ["location_id"], _STORE_SCHEMA).read(spark).where(~F.col("deleted"))
+    return totals.join(stores, "location_id").select("location_id", "order_type", "order_count", "revenue", *STORE_COLUMNS)
+
+
+def revenue_with_store_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Running order count and revenue per store and type with the store's current record, maintained as streams.
+
+    Orders and stores are two streams with a stored table each, and the result,
+    :func:`revenue_with_store`, joins the tables as it is read. So a changed or
+    deleted store shows at once in all its rows, without new orders, and orders
+    that came before their store's first record, or while it was deleted, count too.
+    """
+    base = job_dir(spark, "revenue_with_store", state_dir)
+    store_directory_upsert(spark, data_dir, f"{base}/stores")
+    order_results_stream(spark, data_dir, f"{base}/orders")
+    return revenue_with_store(spark, base)

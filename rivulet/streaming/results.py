@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 class ResultTable:
     """A keyed result table stored under ``path``."""
 
-    def __init__(self, path: str, keys: list[str], schema: T.StructType):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType | str):
         self.path = path.rstrip("/")
         self.keys = keys
-        self.schema = schema
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._written: dict[str, int] = {}
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
@@ -34,6 +34,10 @@ class ResultTable:
         """Store one batch's changed rows under its batch id; a retry replaces them."""
         self._write(updates, "updates", batch_id)
 
+    def append(self, updates: DataFrame) -> None:
+        """Store changed rows as the next batch, for tables that no streaming query numbers."""
+        self.write_batch(updates, max(self._complete(updates.sparkSession, "updates", None), default=-1) + 1)
+
     def _complete(self, spark: SparkSession, kind: str, upto: int | None) -> dict[int, str]:
         """Folders of committed batches by batch id."""
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

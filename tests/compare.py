@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-LOG_TABLES = ["order_log", "store_log", "greeting_log", "word_log", "alphabet_log"]
+LOG_TABLES = ["order_log", "order_log_next", "store_log", "greeting_log", "word_log", "alphabet_log"]
 
 
 def _norm(v):

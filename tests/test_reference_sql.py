@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import alphabets, greetings, order_records, orders, stores, words
 from rivulet.plans import reference_sql as R
+from rivulet.streaming import backfill, jobs, pipelines
 
 from compare import assert_same
 
@@ -27,6 +28,9 @@ CASES = {
     "query_window_count_range": (orders.query_window_count_range, R.QUERY_WINDOW_COUNT_ALL_SQL),
     "query_window_count_by_type": (orders.query_window_count_by_type, R.QUERY_WINDOW_COUNT_BY_TYPE_SQL),
     "query_window_revenue_by_type": (orders.query_window_revenue_by_type, R.QUERY_WINDOW_REVENUE_BY_TYPE_SQL),
+    "late_orders_backfill": (backfill.late_orders_backfill, R.LATE_ORDERS_BACKFILL_SQL),
+    "revenue_with_store_stream": (jobs.revenue_with_store_stream, R.JOIN_REVENUE_STORE_SQL),
+    "words_lookup": (pipelines.words_lookup, R.TABLE_GLOBAL_SQL),
     "late_orders_by_store": (orders.late_orders_by_store, R.LATE_ORDERS_BY_STORE_SQL),
     "order_line_item_sales": (order_records.order_line_item_sales, R.ORDER_LINE_ITEM_SALES_SQL),
     "decode_error_summary": (order_records.decode_error_summary, R.DECODE_ERROR_SUMMARY_SQL),

@@ -8,7 +8,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from rivulet.plans import greetings, order_records
+from rivulet.plans import greetings, order_records, stores
+from rivulet.streaming.backfill import late_orders_backfill
 
 from logs import keyed, write_log
 
@@ -44,11 +45,10 @@ def test_publish_assigns_stable_partitions_and_dense_offsets(spark, tmp_path):
     recs = keyed("orders", [(str(i % 5), GENERAL) for i in range(40)] + [(None, GENERAL), ("9", ""), ("8", None)],
                  step=97.0)
     write_log(spark, d, "order_log", recs)
-    pub = order_records.publish_records(spark, d, partitions=3, delay_seconds=10)
+    pub = order_records.publish_records(spark, d, partitions=3, delay_seconds=10, out_dir=out)
     assert pub.count() == 41
     per_key = pub.where("key is not null").groupBy("key").agg(F.countDistinct("out_partition").alias("n"))
     assert per_key.where("n > 1").count() == 0
-    order_records.write_published(spark, d, out, partitions=3)
     written = spark.read.parquet(out)
     offsets = written.groupBy("part_no").agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi"),
                                              F.count(F.lit(1)).alias("n")).collect()
@@ -58,7 +58,7 @@ def test_publish_assigns_stable_partitions_and_dense_offsets(spark, tmp_path):
 def test_dead_letters_beside_main_output(spark, tmp_path):
     d, out = str(tmp_path / "in"), str(tmp_path / "out")
     write_log(spark, d, "order_log", keyed("orders", [("1", GENERAL), ("2", "{bad"), ("3", ""), ("4", None)]))
-    order_records.write_orders_with_dead_letters(spark, d, out)
+    assert order_records.dead_letter(spark, d, out).count() == 2
     rows = {(r["topic"], r["log_offset"]): r for r in spark.read.parquet(out).collect()}
     assert set(rows) == {("orders_checked", 0), ("recovererDLQ", 1), ("recovererDLQ", 2), ("orders_checked", 3)}
     assert rows[("recovererDLQ", 2)]["payload"] == "" and rows[("recovererDLQ", 1)]["reason"]
@@ -72,8 +72,26 @@ def test_stage_metrics_do_not_change_output(spark, tmp_path):
     rows, obs = greetings.observed_greetings(spark, d)
     assert [r["message"] for r in rows.collect()] == ["HELLO"]
     assert {k: o.get["n"] for k, o in obs.items()} == {"read": 4, "decoded": 2, "filtered": 1, "mapped": 1}
-    peek = {r["stage"]: r["record_count"] for r in greetings.peek(spark, d).collect()}
+    peek = {r["stage"]: r["record_count"] for r in greetings.peek(spark, d, str(tmp_path / "out")).collect()}
     assert peek == {"read": 4, "decoded": 2, "filtered": 1, "mapped": 1}
+    assert spark.read.parquet(str(tmp_path / "out/greetings")).collect() == rows.collect()
+
+
+def test_jobs_on_empty_logs_write_empty_outputs(spark, tmp_path):
+    d = str(tmp_path)
+    for table in ("greeting_log", "order_log", "order_log_next", "store_log"):
+        write_log(spark, d, table, [])
+    assert {r["stage"]: r["record_count"] for r in greetings.peek(spark, d).collect()} == dict.fromkeys(("read", "decoded", "filtered", "mapped"), 0)
+    jobs = (greetings.sink_error_budget, order_records.dead_letter, order_records.publish_records, order_records.order_ingest, stores.table_latest, late_orders_backfill)
+    assert [job(spark, d).count() for job in jobs] == [0] * len(jobs)
+
+
+def test_rejected_greetings_are_reported_with_their_size(spark, tmp_path):
+    d, out = str(tmp_path / "in"), str(tmp_path / "out")
+    msgs = ['{"message":"%s","timeStamp":"2026-03-02T10:00:00"}' % ("ß" * n) for n in (2, 20)]
+    write_log(spark, d, "greeting_log", keyed("greetings", [(None, m) for m in msgs]))
+    assert [r["message_bytes"] for r in greetings.sink_error_budget(spark, d, limit_bytes=30, out_dir=out).collect()] == [4]
+    assert [(r["log_offset"], r["message_bytes"]) for r in spark.read.parquet(f"{out}/rejected").collect()] == [(1, 40)]
 
 
 def test_kafka_rows_map_to_the_log_envelope(spark):
@@ -97,12 +115,13 @@ def test_kafka_rows_map_to_the_log_envelope(spark):
 
 def test_order_ingest_job_outputs(spark, small_dir, tmp_path):
     out = str(tmp_path / "ingest")
-    result = order_records.run_order_ingest(spark, small_dir, out)
+    rows = order_records.order_ingest(spark, small_dir, out)
+    skipped = spark.read.parquet(os.path.join(out, "skipped")).first()["records"]
     decoded = order_records.json_decode(spark, small_dir)
     # Lenient ingest rules skip fewer records than strict decoding marks invalid.
-    assert 0 < result["skipped"] <= decoded.where("not is_valid").count()
+    assert 0 < skipped <= decoded.where("not is_valid").count()
     orders_out = spark.read.parquet(os.path.join(out, "orders"))
-    assert orders_out.count() == order_records.order_ingest(spark, small_dir).count()
+    assert orders_out.count() == rows.count()
     lines = spark.read.text(os.path.join(out, "printed"))
     assert lines.where(F.col("value").startswith("[orders]: ")).count() == orders_out.count()
     assert lines.where(F.col("value").startswith("[stores]: ")).count() > 0

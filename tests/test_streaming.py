@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import orders, stores, words
 from rivulet.streaming import jobs
+from rivulet.streaming.backfill import late_orders_backfill
 from rivulet.streaming.results import ResultTable
 
 from compare import spark_rows
@@ -164,3 +165,47 @@ def test_window_stream_equals_the_batch_rule(spark, small_dir, tmp_path, batches
         time.sleep(1.1)  # distinct modification times keep the files in this order
     out = jobs.order_window_results_stream(spark, str(tmp_path / "d"), state_dir=str(tmp_path / "s"), max_files_per_trigger=1)
     assert spark_rows(out)[1] == spark_rows(orders.window_grace(spark, small_dir))[1]
+
+
+def test_backfill_completes_stored_windows_once(spark, small_dir, tmp_path):
+    state = str(tmp_path / "s")
+    streamed = jobs.order_window_results_stream(spark, small_dir, state_dir=state)
+    keys = jobs.WINDOW_KEYS
+    before = {tuple(r[k] for k in keys): (r["order_count"], r["revenue"]) for r in streamed.collect()}
+    late = late_orders_backfill(spark, small_dir, state_dir=state).collect()
+    complete = {tuple(r[k] for k in keys): (r["order_count"], r["revenue"]) for r in late}
+    stored = jobs.window_results(spark, state)
+    assert late and {tuple(r[k] for k in keys): (r["order_count"], r["revenue"]) for r in stored.collect()} == before | complete
+    late_orders_backfill(spark, small_dir, state_dir=state)
+    assert os.listdir(f"{state}/repaired/updates") == ["0"]  # the second run wrote nothing
+
+
+def test_windowed_results_are_answered_from_the_stored_table(spark, small_dir, tmp_path):
+    state = str(tmp_path / "s")
+    jobs.order_window_results_stream(spark, small_dir, state_dir=state)
+    for name, query in (("general_orders_count_windows", orders.query_window_count_by_type),
+                        ("general_orders_revenue_windows", orders.query_window_revenue_by_type)):
+        view = jobs.result_view(spark, state, name)
+        assert spark_rows(view) == spark_rows(query(spark, small_dir))
+        assert view.inputFiles() and not any("order_log" in f for f in view.inputFiles())
+    stored = jobs.window_results(spark, state)
+    day = ("2000-01-01 00:00:00", "2100-01-01 00:00:00")
+    assert orders.query_window_count_range(spark, None, *day, stored=stored).count() == stored.count()
+
+
+def test_store_changes_show_in_revenue_without_new_orders(spark, tmp_path):
+    """All orders and stores here are made up."""
+    from logs import keyed, write_log
+
+    d, state = str(tmp_path / "d"), str(tmp_path / "s")
+    order = '{"orderId":1,"locationId":"%s","finalAmount":2.50,"orderType":"GENERAL","orderLineItems":[],"orderedDateTime":null}'
+    store = '{"locationId":"a","address":{"addressLine1":"1 Elm ","city":"%s","state":"S","zip":"01234"},"contactNum":"012"}'
+    write_log(spark, d, "order_log", keyed("orders", [("1", order % "a"), ("2", order % "a"), ("3", order % "b")]))
+    log = keyed("stores", [("a", store % "Old"), ("a", store % "New"), ("a", "{bad"), ("a", None)])
+    seen = []
+    for record in log:
+        write_log(spark, d, "store_log", [record], mode="append")
+        seen.append([(r.location_id, r.order_count, str(r.revenue), r.city, r.zip, r.address_line2)
+                     for r in jobs.revenue_with_store_stream(spark, d, state_dir=state).collect()])
+    row = lambda city: [("a", 2, "5.00", city, "01234", None)]
+    assert seen == [row("Old"), row("New"), row("New"), []]
