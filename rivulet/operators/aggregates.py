@@ -42,7 +42,7 @@ def _ordered_pieces(df: DataFrame, piece: Column, block_ms: int) -> DataFrame:
     return blocks.withColumn("_s", F.transform("_s", lambda x: x["p"]))
 
 
-def values_in_order(df: DataFrame, block_ms: int = 60_000) -> DataFrame:
+def values_in_order(df: DataFrame, block_ms: int = 1000) -> DataFrame:
     """Per key, all its values in arrival order, repeats kept."""
     pieces = _ordered_pieces(keyed(df), F.col("value"), block_ms)
     return (pieces.groupBy("key")
@@ -51,7 +51,7 @@ def values_in_order(df: DataFrame, block_ms: int = 60_000) -> DataFrame:
             .select("key", F.flatten(F.transform("_a", lambda x: x["s"])).alias("values")))
 
 
-def reduce_concat_upper(df: DataFrame, block_ms: int = 60_000) -> DataFrame:
+def reduce_concat_upper(df: DataFrame, block_ms: int = 1000) -> DataFrame:
     """Fold each key's values in arrival order with ``upper(acc) || upper(v)``, the first value as seed.
 
     A key with one value keeps it unchanged; otherwise the fold equals the
@@ -61,6 +61,15 @@ def reduce_concat_upper(df: DataFrame, block_ms: int = 60_000) -> DataFrame:
     pieces = (_ordered_pieces(k, F.struct(F.col("value").alias("raw"), F.upper("value").alias("up")), block_ms)
               .select("key", "_blk", "_n", F.array_join(F.transform("_s", lambda x: x["up"]), "").alias("_up"),
                       F.element_at("_s", 1)["raw"].alias("_first")))
+    return join_pieces(pieces)
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """The fold of :func:`reduce_concat_upper` from each block's part of it.
+
+    ``pieces`` has, per ``key`` and block ``_blk``, the upper-cased text ``_up``,
+    the first value ``_first`` as it was and the number of values ``_n``.
+    """
     per_key = pieces.groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct(F.col("_blk").alias("b"), F.col("_up").alias("u")))).alias("_a"),
         F.min_by("_first", "_blk").alias("_first"),

@@ -18,7 +18,7 @@ JOBS = [orders.window_grace, orders.late_orders_by_store, orders.event_time_extr
 def shuffled_dir(spark, tmp_path_factory):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     dst = str(tmp_path_factory.mktemp("shuffled"))
-    for table in ("order_log", "word_log", "alphabet_log"):
+    for table in ("order_log", "store_log", "word_log", "alphabet_log"):
         df = spark.read.parquet(os.path.join(src, f"{table}.parquet"))
         df.orderBy(F.rand(3)).repartition(5).write.parquet(os.path.join(dst, f"{table}.parquet"))
     return dst
