@@ -1,15 +1,16 @@
 """Scoring texts with a word-pair language model held in a log-frequency Bloom filter.
 
-Counts of words and word pairs are gathered from all training texts, rounded to
-levels that grow by half each, and put into one Bloom filter: an n-gram of level
-``k`` is inserted once for every level up to ``k``. A reader probes levels upward
-until one is missing and so gets the rounded count back. The filter has a fixed
-size and is broadcast; where more n-grams occur than it holds, the rarest stay
-out, and the model backs off for them as it does for unseen ones.
+Counts of words and word pairs are gathered from all training texts. Pair counts
+are rounded to levels that grow by half each and put into Bloom filters: a pair of
+level ``k`` is inserted once for every level up to ``k``. A reader probes levels
+upward until one is missing and so gets the rounded count back. The filter is a
+table of segments that grows with the number of pairs. It is never brought
+together in one place: texts send the pairs they look up to the segments. Only the
+most frequent words and pairs are broadcast, with exact counts.
 
 A pair's probability is its share of its first word's occurrences. The share of
-pairs that are too rare to be stored, measured over the whole corpus for first
-words of like frequency, goes to the add-one model of single words.
+pairs met only once, measured over the whole corpus for first words of like
+frequency, goes to the add-one model of single words.
 """
 
 from __future__ import annotations
@@ -25,31 +26,34 @@ from pyspark.sql import functions as F
 from rivulet.llm import hashing, packed
 from rivulet.session import materialize
 
-FILTER_BYTES = 32 << 20
-SEGMENTS = 1024
-#: Bits per filter entry that keep chance hits near two in a hundred with four probes.
-_BITS_PER_ENTRY = 9
-_PROBES = 4
+#: Bits per filter entry that keep chance hits near one in a thousand with six probes.
+_BITS_PER_ENTRY = 16
+_PROBES = 6
 #: Words whose exact counts are broadcast: at most so many, the most frequent ones.
 HOT_WORDS = 1 << 19
+#: Pairs whose exact counts are broadcast, at most.
+HOT_PAIRS = 1 << 20
 _STEP = 1.5
 _LEVELS = 72
+_LOWEST = 2  # the level of pairs met twice
 _END = np.uint64(0x5EED0FE2D)  # the hash that stands for a text's end
 _LOW = np.uint64((1 << 52) - 1)
 _TALLY = pa.list_(pa.struct([("cell", pa.int32()), ("tokens", pa.float64()), ("pairs", pa.int64())]))
 
 
 class Model(NamedTuple):
-    """What the workers need: exact counts of hot words, and the filter for everything else."""
+    """Exact counts of hot words and pairs for the workers, and the table of filter segments for all other pairs."""
 
     tokens: int
     types: int
     hot: np.ndarray
     hot_counts: np.ndarray
-    bits: np.ndarray
-    word_means: np.ndarray
+    hot_pairs: np.ndarray
+    hot_pair_counts: np.ndarray
     pair_means: np.ndarray
     backoff: np.ndarray
+    segments: DataFrame | None
+    buckets: int
 
 
 def _level(count: np.ndarray) -> np.ndarray:
@@ -79,7 +83,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _find(hot: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Exact counts of the keys that are hot words, else zero."""
+    """Exact counts of the keys that are hot, else zero."""
     if not len(hot):
         return np.zeros(len(keys), np.int64)
     at = np.minimum(np.searchsorted(hot, keys), len(hot) - 1)
@@ -119,42 +123,29 @@ def _send_pairs(hot, buckets: int):
     return send
 
 
-def _sum_pairs(table: pa.Table) -> pa.Table:
-    """Total counts of a bucket's pairs; keeps those met twice, and reports tokens and kept tokens by class."""
-    sent = packed.gather(table["pairs"], np.uint64)
-    sent = sent[np.argsort(sent & _LOW)]
-    keys = sent & _LOW
-    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    total = np.add.reduceat((sent >> np.uint64(58)).astype(np.int64), at)
-    kind = ((sent[at] >> np.uint64(52)) & np.uint64(63)).astype(np.int64)
-    kept = total > 1
-    levels = _level(total)
-    # by class and level, so that a later cut by level still gives exact shares
-    cell, back = np.unique(kind * _LEVELS + levels * kept, return_inverse=True)
-    tally = [{"cell": c, "tokens": t, "pairs": p} for c, t, p in zip(cell.tolist(), np.bincount(back, total).tolist(), np.bincount(back).tolist())]
-    return pa.table({"keys": [packed.pack(keys[at][kept])], "counts": [packed.pack(total[kept])], "tally": pa.array([tally], _TALLY)})
-
-
-def _send_entries(lowest: int, pairs: bool):
-    """Keys and counts from ``lowest`` level on, dealt out by filter segment."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if pairs:
-                table = pa.Table.from_batches([batch])
-                keys, counts = packed.gather(table["keys"], np.uint64), packed.gather(table["counts"], np.int64)
-            else:
-                keys, counts = _word_key(np.asarray(batch.column(0)).view(np.uint64)), np.asarray(batch.column(1))
-            levels = _level(counts)
-            take = levels >= lowest
-            if take.any():
-                yield packed.deal((keys[take] % np.uint64(SEGMENTS)).astype(np.int64), {"keys": keys[take], "levels": levels[take].astype(np.uint8) + np.uint8(128 * pairs)})
-
-    return send
+def _sum_pairs(most: int):
+    """Total counts of a bucket's pairs, as a filter of those met twice.
 
+    Also gives the ``most`` frequent ones as they are, and tokens and pairs by class and level.
+    """
 
-def _word_key(words: np.ndarray) -> np.ndarray:
-    return hashing.mix(words ^ np.uint64(0xA5A5)) & _LOW
+    def total_pairs(table: pa.Table) -> pa.Table:
+        sent = packed.gather(table["pairs"], np.uint64)
+        sent = sent[np.argsort(sent & _LOW)]
+        keys = sent & _LOW
+        at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        total = np.add.reduceat((sent >> np.uint64(58)).astype(np.int64), at)
+        kind = ((sent[at] >> np.uint64(52)) & np.uint64(63)).astype(np.int64)
+        kept = total > 1
+        levels = _level(total)
+        cell, back = np.unique(kind * _LEVELS + levels * kept, return_inverse=True)
+        tally = [{"cell": c, "tokens": t, "pairs": p} for c, t, p in zip(cell.tolist(), np.bincount(back, total).tolist(), np.bincount(back).tolist())]
+        keys, total = keys[at][kept], total[kept]
+        top = np.argsort(-total, kind="stable")[:most]
+        return pa.table({"bucket": table["bucket"][:1], "bits": [_fill(keys, levels[kept])], "tally": pa.array([tally], _TALLY),
+                         "hot": [packed.pack(keys[top])], "hot_counts": [packed.pack(total[top])]})
+
+    return total_pairs
 
 
 def _spread(keys: np.ndarray, level: np.ndarray | int) -> np.ndarray:
@@ -163,37 +154,30 @@ def _spread(keys: np.ndarray, level: np.ndarray | int) -> np.ndarray:
 
 
 def _place(spread: np.ndarray, probe: int, size: int) -> np.ndarray:
-    """One of the bit positions within the key's segment; ``size`` is a power of two."""
-    return ((spread >> np.uint64(15 * probe)) & np.uint64(size - 1)).astype(np.int64)
+    """One of the bit positions within the key's segment."""
+    step = (spread >> np.uint64(32)) | np.uint64(1)
+    return (((spread & np.uint64(0xFFFFFFFF)) + np.uint64(probe) * step) % np.uint64(size)).astype(np.int64)
 
 
-def _fill(size: int, lowest_pair: int):
-    """Build one segment of the filter."""
+def _fill(keys: np.ndarray, levels: np.ndarray) -> bytes:
+    """A filter segment with room for every level of every key."""
+    times = levels - _LOWEST + 1
+    level = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + _LOWEST
+    bits = np.zeros((len(level) * _BITS_PER_ENTRY // 8 + 1) * 8, bool)
+    spread = _spread(np.repeat(keys, times), level)
+    for probe in range(_PROBES):
+        bits[_place(spread, probe, len(bits))] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
-    def fill(table: pa.Table) -> pa.Table:
-        keys, levels = packed.gather(table["keys"], np.uint64), packed.gather(table["levels"], np.uint8).astype(np.int64)
-        low = np.where(levels >= 128, lowest_pair, 1)
-        times = levels % 128 - low + 1
-        keys = np.repeat(keys, times)
-        level = np.arange(len(keys)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        bits = np.zeros(size, bool)
-        spread = _spread(keys, level)
-        for probe in range(_PROBES):
-            bits[_place(spread, probe, size)] = True
-        return pa.table({"segment": table["bucket"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    return fill
-
-
-def _probe(model: Model, keys: np.ndarray, lowest: int) -> np.ndarray:
+def _probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each key by repeated membership probes, zero if the lowest one is missing."""
-    found, active, size = np.zeros(len(keys), np.int64), np.arange(len(keys)), len(model.bits) // SEGMENTS * 8
-    base = (keys % np.uint64(SEGMENTS)).astype(np.int64) * size
-    for level in range(lowest, _LEVELS):
+    found, active = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    for level in range(_LOWEST, _LEVELS):
         spread = _spread(keys[active], level)
         for probe in range(_PROBES):  # most keys are out after one or two
-            at = base[active] + _place(spread, probe, size)
-            inside = (model.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+            at = _place(spread, probe, len(bits) * 8)
+            inside = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
             active, spread = active[inside], spread[inside]
         if not len(active):
             break
@@ -201,12 +185,13 @@ def _probe(model: Model, keys: np.ndarray, lowest: int) -> np.ndarray:
     return found
 
 
-def fit(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> tuple[Model, DataFrame]:
+def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """Count the words and pairs of the column ``text``; returns the model and the exact word counts.
 
     The counts are a table ``word, n`` with the word's hash. Every text adds one
-    end token. Nulls count as empty texts. ``filter_bytes``, a power of two, bounds what is
-    broadcast, together with the counts of at most ``HOT_WORDS`` words.
+    The counts are a table ``word, n`` with the word's hash. Every text adds one
+    end token. Nulls count as empty texts. At most ``HOT_WORDS`` words and
+    ``HOT_PAIRS`` pairs are gathered; everything else stays in tables.
     """
     spark = texts.sparkSession
     texts = texts.select(F.col("text").cast("string").alias("text"))
@@ -222,48 +207,35 @@ def fit(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> tuple[Model, Data
     hot, hot_counts = hot[order], hot_counts[order]
 
     shared = spark.sparkContext.broadcast((hot, hot_counts))
-    pairs = materialize(texts.mapInArrow(_send_pairs(shared, packed.bucket_count(spark)), "bucket int, pairs binary")
-                        .groupBy("bucket").applyInArrow(_sum_pairs, "keys binary, counts binary, tally array<struct<cell:int, tokens:double, pairs:long>>"))
+    buckets = packed.bucket_count(spark)
+    pairs = materialize(texts.mapInArrow(_send_pairs(shared, buckets), "bucket int, pairs binary").groupBy("bucket").applyInArrow(
+        _sum_pairs(HOT_PAIRS // buckets), "bucket int, bits binary, tally array<struct<cell:int, tokens:double, pairs:long>>, hot binary, hot_counts binary"))
     mass, number = np.zeros((64, _LEVELS)), np.zeros(_LEVELS)
     for r in pairs.select(F.inline("tally")).groupBy("cell").agg(F.sum("tokens").alias("tokens"), F.sum("pairs").alias("pairs")).collect():
         kind, at = divmod(r["cell"], _LEVELS)
         mass[kind, at] = r["tokens"]
-        number[at] += r["pairs"] * (at > 0)
-    words = np.zeros((2, _LEVELS))
-    for at, both in by_level.items():
-        if at < hot_level:
-            words[:, at] = both
-
-    # The lowest level that fits: an entry takes one insertion for each level from there on.
-    steps = np.arange(_LEVELS)
-    for lowest in range(1, _LEVELS):
-        low = max(2, lowest)
-        entries = (words[0, lowest:] * steps[lowest:]).sum() + (number[low:] * (steps[low:] - low + 1)).sum()
-        if entries * _BITS_PER_ENTRY <= filter_bytes * 8:
-            break
-    size = filter_bytes // SEGMENTS * 8
-    sent = (pairs.select("keys", "counts").mapInArrow(_send_entries(low, True), "bucket int, keys binary, levels binary")
-            .union(counts.where(level < hot_level).mapInArrow(_send_entries(lowest, False), "bucket int, keys binary, levels binary")))
-    bits = np.zeros(filter_bytes, np.uint8)
-    for segment, filled in zip(*sent.groupBy("bucket").applyInArrow(_fill(size, low), "segment int, bits binary").toArrow().columns):
-        at = segment.as_py() * size // 8
-        bits[at:at + size // 8] = np.frombuffer(filled.as_buffer(), np.uint8)
-
-    kept, total = mass[:, low:].sum(1), mass.sum(1)
+        number[at] += r["pairs"]
+    top = pairs.select("hot", "hot_counts").toArrow()
+    hot_pairs, hot_pair_counts = packed.gather(top["hot"], np.uint64), packed.gather(top["hot_counts"], np.int64)
+    order = np.argsort(hot_pairs)
+
+    kept, total = mass[:, _LOWEST:].sum(1), mass.sum(1)
     tokens, types = (sum(x[k] for x in by_level.values()) for k in (1, 0))
-    return Model(tokens, types, hot, hot_counts, bits,
-                 words[1] / np.maximum(words[0], 1), mass.sum(0) / np.maximum(number, 1),
+    return Model(tokens, types, hot, hot_counts, hot_pairs[order], hot_pair_counts[order], mass.sum(0) / np.maximum(number, 1),
                  # a class without pairs of its own gives half its mass to single words
-                 np.concatenate([[low], np.where(total > 0, np.maximum(1 - kept / np.maximum(total, 1), 1e-4), 0.5)])), counts
+                 np.where(total > 0, np.maximum(1 - kept / np.maximum(total, 1), 1e-4), 0.5), pairs.select("bucket", "bits"), buckets), counts
+
+
+def _gain(pair: np.ndarray, before: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """What a stored pair adds to the log chance ``single`` that its second word has without it."""
+    return np.log10(np.minimum(np.minimum(pair / before, 1) * (1 - single) + single, 1) / single)
 
 
 def _score(shared):
-    """Per text: its model score, the exact base terms of its hot words, and its other words with their numbers."""
+    """Per text: the exact terms of its hot words and pairs, and its other words with their numbers."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: Model = shared.value
-        low, backoff = int(m.backoff[0]), m.backoff[1:]
-        norm = m.tokens + m.types + 1
         for batch in batches:
             for w in hashing.words(batch.column(1), hashing.SPACED_LOWER, 2 << 20):
                 tokens, first = _tokens(w)
@@ -271,36 +243,89 @@ def _score(shared):
                 row = np.repeat(np.arange(rows), np.diff(first))
                 distinct, back = np.unique(tokens, return_inverse=True)
                 exact = _find(m.hot, m.hot_counts, distinct)
-                about = exact.astype(float)
-                rare = np.flatnonzero(exact == 0)
-                about[rare] = m.word_means[_probe(m, _word_key(distinct[rare]), 1)]
-                single = ((about + 1) / norm)[back]
-                before = np.append(0, back[:-1])
-                keys = hashing.mix(_pair_keys(tokens)) & _LOW
-                level = _probe(m, keys, low)
-                context = np.maximum(about[before], 1)
-                chance = np.minimum(np.where(level > 0, m.pair_means[level], 0) / context, 1)
-                share = backoff[_context(exact)][before]
-                chance = np.minimum(chance * np.minimum(1, 1 - share * single) + share * single, 1)
-                chance[first[:-1]] = single[first[:-1]]
-                hot = exact[back] > 0
+                n = exact[back]
+                before = np.append(0, n[:-1])
+                share = m.backoff[_context(before)]
+                gain = np.log10(share)
+                pair = np.where((n > 0) & (before > 0), _find(m.hot_pairs, m.hot_pair_counts, hashing.mix(_pair_keys(tokens)) & _LOW), 0)
+                at = np.flatnonzero(pair)
+                gain[at] += _gain(pair[at], before[at], share[at] * (n[at] + 1) / (m.tokens + m.types + 1))
+                gain[first[:-1]] = 0
+                hot = n > 0
                 # other words, once for each text that has them
                 other = np.flatnonzero(~hot)
-                pair, n = np.unique(row[other] * len(distinct) + back[other], return_counts=True)
+                pair, times = np.unique(row[other] * len(distinct) + back[other], return_counts=True)
                 bounds = np.searchsorted(pair, np.arange(rows + 1) * len(distinct)).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0)[w.rows],
                     "n_tokens": np.diff(first).astype(np.int64),
                     "hot_known": np.bincount(row, hot, rows).astype(np.int64),
-                    "hot_score": np.bincount(row, np.where(hot, np.log10(exact + 1.0)[back], 0), rows),
-                    "score": np.bincount(row, np.log10(chance), rows),
+                    "hot_score": np.bincount(row, np.log10(n + 1.0) * hot, rows),
+                    "hot_gain": np.bincount(row, gain, rows),
                     "words": pa.ListArray.from_arrays(bounds, distinct[pair % len(distinct)].view(np.int64)),
-                    "times": pa.ListArray.from_arrays(bounds, n.astype(np.int64)),
+                    "times": pa.ListArray.from_arrays(bounds, times.astype(np.int64)),
                 })
 
     return score
 
 
+def _send_lookups(shared):
+    """The pairs of each text that are not hot, dealt out by filter segment. A hot word is sent as its place among them."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m: Model = shared.value
+        for batch in batches:
+            ids = np.asarray(batch.column(0))
+            for w in hashing.words(batch.column(1), hashing.SPACED_LOWER):
+                tokens, first = _tokens(w)
+                distinct, back = np.unique(tokens, return_inverse=True)
+                hot = _find(m.hot, np.arange(1, len(m.hot) + 1), distinct)
+                word = np.where(hot > 0, (hot - 1).astype(np.uint64), distinct)[back]
+                hot = hot[back] > 0
+                keys = hashing.mix(_pair_keys(tokens)) & _LOW
+                ask = ~(hot & np.append(False, hot[:-1]) & (_find(m.hot_pairs, m.hot_pair_counts, keys) > 0))
+                ask[first[:-1]] = False
+                ask = np.flatnonzero(ask)
+                if len(ask):
+                    doc = np.repeat(ids[w.rows], np.diff(first))[ask]
+                    yield packed.deal((keys[ask] % np.uint64(m.buckets)).astype(np.int64), {"doc": doc, "first": word[ask - 1], "second": word[ask]})
+
+    return send
+
+
+def _look_up(shared):
+    """Look pairs up in their segment: gains by text, and stored pairs with a word that is not hot, whose count is yet to be found."""
+
+    def look_up(table: pa.Table) -> pa.Table:
+        m: Model = shared.value
+        doc = packed.gather(table["doc"], np.int64)
+        words = np.stack([packed.gather(table[x], np.uint64) for x in ("first", "second")], 1)
+        bits = [x for x in table["bits"].to_pylist() if x]
+        hot = words < len(m.hot)
+        place = np.where(hot, words, 0).astype(np.int64)
+        if len(m.hot):
+            words = np.where(hot, m.hot[place], words)
+        keys = hashing.mix(hashing.windows(words.reshape(-1), 2)[::2]) & _LOW
+        level = _probe(np.frombuffer(bits[0], np.uint8), keys) if bits else np.zeros(len(doc), np.int64)
+        at = np.flatnonzero(level)
+        doc, words, hot, pair = doc[at], words[at], hot[at], m.pair_means[level[at]]
+        n = np.where(hot, m.hot_counts[place[at]], 0) if len(m.hot) else np.zeros((len(at), 2), np.int64)
+        share = m.backoff[_context(n[:, 0])]
+        both = hot.all(1)
+        ids, back = np.unique(doc[both], return_inverse=True)
+        gain = np.bincount(back, _gain(pair[both], n[both, 0], share[both] * (n[both, 1] + 1) / (m.tokens + m.types + 1)), len(ids))
+        # a hot word's count is known; in its stead the other word is looked up, so that no key is frequent
+        ask, n, words = ~both, n[~both], np.where(hot, words[:, ::-1], words)[~both].view(np.int64)
+
+        def column(texts: np.ndarray | None, pairs: np.ndarray | None) -> pa.Array:
+            return pa.concat_arrays([pa.array(x) if x is not None else pa.nulls(n, pa.array(y[:0]).type) for x, y, n in ((texts, pairs, len(ids)), (pairs, texts, int(ask.sum())))])
+
+        return pa.table({"doc_id": column(ids, doc[ask]), "gain": column(gain.astype(float), None), "pair": column(None, pair[ask]), "share": column(None, share[ask]),
+                         "first": column(None, words[:, 0]), "second": column(None, words[:, 1]), "n_first": column(None, n[:, 0]), "n_second": column(None, n[:, 1])})
+
+    return look_up
+
+
 def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """Score whole texts with the model and, exactly, with the add-one model of single words.
 
@@ -308,17 +333,34 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     n_tokens`` (words and the end), ``n_known`` (tokens seen in training),
     ``base_score`` and ``score``, both log10 probabilities. A null or empty text
     is its end token alone. Exact counts of words outside the broadcast ones
-    come from a join with ``counts``, one row for each such word of a text.
+    come from joins with ``counts``, one row for each such word of a text and
+    one for each stored pair that has such a word.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    parts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _score(shared), "doc_id long, n_tokens long, hot_known long, hot_score double, score double, words array<long>, times array<long>"))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(model._replace(segments=None))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    parts = materialize(docs.mapInArrow(
+        _score(shared), "doc_id long, n_tokens long, hot_known long, hot_score double, hot_gain double, words array<long>, times array<long>"))
     rare = (parts.select("doc_id", F.explode(F.arrays_zip("words", "times")).alias("w")).select("doc_id", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
             .join(counts, "word").groupBy("doc_id").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("terms")))
-    norm = float(np.log10(model.tokens + model.types + 1))
-    return parts.join(rare, "doc_id", "left").select(
+
+    asked = docs.mapInArrow(_send_lookups(shared), "bucket int, doc binary, first binary, second binary")
+    found = materialize(asked.unionByName(model.segments, allowMissingColumns=True).groupBy("bucket").applyInArrow(
+        _look_up(shared), "doc_id long, gain double, pair double, share double, first long, second long, n_first long, n_second long"))
+    size = float(model.tokens + model.types + 1)
+    a, b = (counts.select(F.col("word").alias(x), F.col("n").alias(f"{x}_count")) for x in ("first", "second"))
+    before, n = (F.when(F.col(f"n_{x}") > 0, F.col(f"n_{x}")).otherwise(F.col(f"{x}_count")) for x in ("first", "second"))
+    single = F.col("share") * (n + 1) / size
+    chance = F.least(F.least(F.col("pair") / before, F.lit(1.0)) * (1 - single) + single, F.lit(1.0))
+    # a word met once has no pair met twice: such a hit is by chance
+    gains = (found.where("pair is not null").join(a, "first").join(b, "second").where((before > 1) & (n > 1)).select("doc_id", F.log10(chance / single).alias("gain"))
+             .union(found.where("pair is null").select("doc_id", "gain")).groupBy("doc_id").agg(F.sum("gain").alias("gain")))
+
+    norm = float(np.log10(size))
+    base = F.col("hot_score") + F.coalesce("terms", F.lit(0.0)) - F.col("n_tokens") * norm
+    return parts.join(rare, "doc_id", "left").join(gains, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("hot_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("hot_score") + F.coalesce("terms", F.lit(0.0)) - F.col("n_tokens") * norm).alias("base_score"), "score")
+        base.alias("base_score"), (base + F.col("hot_gain") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def score_held_out(docs: DataFrame, folds: int = 7, held: int = 2) -> DataFrame:

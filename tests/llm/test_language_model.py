@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.llm import language_model
@@ -66,5 +67,40 @@ def test_probabilities_of_next_words_add_up(spark):
     assert abs(total - 1) < 0.25 and first < 0
 
 
+@pytest.mark.parametrize("hot_words", [0, 1 << 19])
+def test_all_repeated_pairs_count_without_being_broadcast(spark, monkeypatch, hot_words):
+    """Scores follow exact pair counts though no pair, and maybe no word, is among the broadcast ones."""
+    monkeypatch.setattr(language_model, "HOT_PAIRS", 0)
+    monkeypatch.setattr(language_model, "HOT_WORDS", hot_words)
+    rng = random.Random(7)
+    follows = {w: rng.sample(range(500), 3) for w in range(500)}
+
+    def text():
+        ws = [rng.randrange(500)]
+        while len(ws) < 60:
+            ws.append(rng.choice(follows[ws[-1]]) if rng.random() < 0.8 else rng.randrange(500))
+        return " ".join(f"w{w}" for w in ws)
+
+    rows = [(i, text()) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score(df, *language_model.fit(df)).collect()}
+
+    words = Counter(w for _, t in rows for w in tokens(t))
+    pairs = Counter(p for _, t in rows for p in zip(tokens(t), tokens(t)[1:]))
+    size = sum(words.values()) + len(words) + 1
+    kind = {w: n.bit_length() if hot_words else 0 for w, n in words.items()}
+    total, once = Counter(), Counter()
+    for (a, _), n in pairs.items():
+        total[kind[a]] += n
+        once[kind[a]] += n == 1
+    for i, t in rows:
+        want = 0
+        for a, b in zip(tokens(t), tokens(t)[1:]):
+            single = max(once[kind[a]] / total[kind[a]], 1e-4) * (words[b] + 1) / size
+            want += math.log10((pairs[a, b] / words[a] * (1 - single) if pairs[a, b] > 1 else 0) + single)
+        want += math.log10((words[tokens(t)[0]] + 1) / size)
+        assert abs(got[i].score - want) < 0.06 * len(tokens(t)) < want - got[i].base_score
+
+
 def test_empty_table(spark):
     assert language_model.score_held_out(spark.createDataFrame([], "doc_id long, text string")).count() == 0
