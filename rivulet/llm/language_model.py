@@ -188,7 +188,6 @@ def _probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """Count the words and pairs of the column ``text``; returns the model and the exact word counts.
 
-    The counts are a table ``word, n`` with the word's hash. Every text adds one
     The counts are a table ``word, n`` with the word's hash. Every text adds one
     end token. Nulls count as empty texts. At most ``HOT_WORDS`` words and
     ``HOT_PAIRS`` pairs are gathered; everything else stays in tables.
@@ -294,7 +293,7 @@ def _send_lookups(shared):
 
 
 def _look_up(shared):
-    """Look pairs up in their segment: gains by text, and stored pairs with a word that is not hot, whose count is yet to be found."""
+    """Look pairs up in their segment: gains dealt out by text, and stored pairs with a word that is not hot, whose count is yet to be found."""
 
     def look_up(table: pa.Table) -> pa.Table:
         m: Model = shared.value
@@ -317,15 +316,19 @@ def _look_up(shared):
         # a hot word's count is known; in its stead the other word is looked up, so that no key is frequent
         ask, n, words = ~both, n[~both], np.where(hot, words[:, ::-1], words)[~both].view(np.int64)
 
-        def column(texts: np.ndarray | None, pairs: np.ndarray | None) -> pa.Array:
-            return pa.concat_arrays([pa.array(x) if x is not None else pa.nulls(n, pa.array(y[:0]).type) for x, y, n in ((texts, pairs, len(ids)), (pairs, texts, int(ask.sum())))])
-
-        return pa.table({"doc_id": column(ids, doc[ask]), "gain": column(gain.astype(float), None), "pair": column(None, pair[ask]), "share": column(None, share[ask]),
-                         "first": column(None, words[:, 0]), "second": column(None, words[:, 1]), "n_first": column(None, n[:, 0]), "n_second": column(None, n[:, 1])})
+        gains = packed.deal(ids % m.buckets, {"doc": ids, "gain": gain.astype(float)})
+        pairs = {"doc_id": doc[ask], "pair": pair[ask], "share": share[ask], "first": words[:, 0], "second": words[:, 1], "n_first": n[:, 0], "n_second": n[:, 1]}
+        return pa.concat_tables([pa.Table.from_batches([gains]), pa.table(pairs)], promote_options="default")
 
     return look_up
 
 
+def _sum_gains(table: pa.Table) -> pa.Table:
+    """Each text's gains from all segments."""
+    ids, back = np.unique(packed.gather(table["doc"], np.int64), return_inverse=True)
+    return pa.table({"doc_id": ids, "gain": np.bincount(back, packed.gather(table["gain"], np.float64), len(ids)).astype(float)})
+
+
 def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """Score whole texts with the model and, exactly, with the add-one model of single words.
 
@@ -346,7 +349,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
 
     asked = docs.mapInArrow(_send_lookups(shared), "bucket int, doc binary, first binary, second binary")
     found = materialize(asked.unionByName(model.segments, allowMissingColumns=True).groupBy("bucket").applyInArrow(
-        _look_up(shared), "doc_id long, gain double, pair double, share double, first long, second long, n_first long, n_second long"))
+        _look_up(shared), "bucket int, doc binary, gain binary, doc_id long, pair double, share double, first long, second long, n_first long, n_second long"))
     size = float(model.tokens + model.types + 1)
     a, b = (counts.select(F.col("word").alias(x), F.col("n").alias(f"{x}_count")) for x in ("first", "second"))
     before, n = (F.when(F.col(f"n_{x}") > 0, F.col(f"n_{x}")).otherwise(F.col(f"{x}_count")) for x in ("first", "second"))
@@ -354,7 +357,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     chance = F.least(F.least(F.col("pair") / before, F.lit(1.0)) * (1 - single) + single, F.lit(1.0))
     # a word met once has no pair met twice: such a hit is by chance
     gains = (found.where("pair is not null").join(a, "first").join(b, "second").where((before > 1) & (n > 1)).select("doc_id", F.log10(chance / single).alias("gain"))
-             .union(found.where("pair is null").select("doc_id", "gain")).groupBy("doc_id").agg(F.sum("gain").alias("gain")))
+             .union(found.where("doc is not null").select("bucket", "doc", "gain").groupBy("bucket").applyInArrow(_sum_gains, "doc_id long, gain double")).groupBy("doc_id").agg(F.sum("gain").alias("gain")))
 
     norm = float(np.log10(size))
     base = F.col("hot_score") + F.coalesce("terms", F.lit(0.0)) - F.col("n_tokens") * norm
