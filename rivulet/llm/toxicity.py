@@ -34,16 +34,16 @@ LEAST_DOCUMENTS, LEXICON = 3, 1 << 16
 TOXIC = 0.7
 
 #: Letters that a character can stand for in a disguised word.
-LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
+LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"}
 _MARKS = set("*.-_~^#%&=/\\'\"`:;,")
 _KEEP_MARK_COST, _KEEP_COST, _SWAP_COST, _DOUBLE_COST = 1.0, 6.0, 1.0, 0.5
 
 _SPACED = re.compile(r"(?<![^\W_])(?:[^\W\d_]|[013457@$!|])(?:([ .\-_*])(?:[^\W\d_]|[013457@$!|])){3,}(?![^\W_])")
 _RUN = re.compile(r"([^\W\d_])\1\1")
 _EDGE = re.compile(r"^[^\w@$!|+€]+|[!?.,;:)\]\"'*&%#]+$|([^\w])\1\1+$")
-_SIGNS = r"0-9@$!|+€*.\-_~^#%&=/\\'\"`:;,"
-_MIXED = re.compile(rf"(?<!\S)[^\w\s@$!|+€*]*+[^\W\d_]*+(?:[{_SIGNS}]++[^\W_]\S*+|[0-9@$]++(?!\S))")
-_REPEATED = re.compile(r"[^\W_]*([^\W\d_])\1\1[^\W_]*")
+#: Words with anything but letters in them, apart from punctuation at their ends.
+_MIXED = re.compile(r"(?<!\S)[^\w\s@$!|+€*]*+[^\W\d_]*+(?![!?.,;:)\]\"'*&%#]*+(?!\S))\S++")
+_REPEATED = re.compile(r"(?<![^\W_])[^\W_]*([^\W\d_])\1\1[^\W_]*")
 
 
 class Model(NamedTuple):

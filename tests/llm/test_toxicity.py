@@ -23,6 +23,12 @@ def rows():
     return out
 
 
+@pytest.fixture(scope="module")
+def word(spark):
+    text = "you idiot shit stupid fuck moron blöd and idiot or stupid shit again, the tool kit fit " * 50
+    return toxicity._restorer(toxicity.letter_costs(spark.createDataFrame([(text,)], "text string")))
+
+
 def test_restores_disguised_words(spark, rows):
     costs = toxicity.letter_costs(spark.createDataFrame([(t,) for _, t, _ in rows] + [(None,)], "text string"))
     word = toxicity._restorer(costs)
@@ -33,6 +39,11 @@ def test_restores_disguised_words(spark, rows):
     assert toxicity.restore(None, word) == ""
 
 
+@pytest.mark.parametrize("disguise, plain", [("idio+", "idiot"), ("sh!+", "shit"), ("shi7.", "shit."), ("shi7,", "shit,"), ("fu(k", "fuck")])
+def test_look_alikes_count_at_any_place_in_a_word(word, disguise, plain):
+    assert toxicity.restore(disguise, word) == plain
+
+
 def test_held_out_accuracy(spark, rows):
     df = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(5000, None, None), (5001, "", "")], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 5] + [(5000, None), (7777, 1)], "doc_id long, toxic int")
