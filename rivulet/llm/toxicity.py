@@ -131,27 +131,6 @@ def restore(text: str | None, word: callable) -> str:
     return _REPEATED.sub(plain, _MIXED.sub(plain, text))
 
 
-_LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
-_DIGITS = np.isin(np.arange(256), [*b"0123456789@$"])
-_OTHER = np.isin(np.arange(256), [*b"!|+*.-_~^#%&=/\\'`:;,"])
-_GAPS = np.isin(np.arange(256), [*b" .-_*"])
-
-
-def _suspects(column: pa.Array) -> np.ndarray:
-    """Rows that may hold a disguised word: a sign beside a letter, a letter three times over, or single letters in a row."""
-    offsets, data = hashing.text_buffer(column)
-    out = np.zeros(len(column), bool)
-    for lo in range(int(offsets[0]), int(offsets[-1]), hashing.PIECE_BYTES):
-        text = np.append(data[lo:min(lo + hashing.PIECE_BYTES + 6, int(offsets[-1]))], np.zeros(6, np.uint8))
-        letter, digit, gap, n = _LETTERS[text], _DIGITS[text], _GAPS[text], len(text) - 6
-        sign, single = digit | _OTHER[text], letter | digit
-        found = sign[:n] & letter[1:n + 1] | letter[:n] & digit[1:n + 1]
-        found |= letter[:n] & (text[:n] == text[1:n + 1]) & (text[:n] == text[2:n + 2])
-        found |= single[:n] & gap[1:n + 1] & single[2:n + 2] & gap[3:n + 3] & single[4:n + 4] & gap[5:n + 5] & single[6:n + 6]
-        out[np.searchsorted(offsets, np.flatnonzero(found) + lo, "right") - 1] = True
-    return out
-
-
 def _restorer(costs: np.ndarray):
     return lru_cache(1 << 16)(lambda word: restore_word(word, costs))
 
@@ -172,8 +151,8 @@ def _entries(w: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _restored(column: pa.Array, word: callable) -> pa.Array:
-    """The texts with disguises undone; most have none and stay as they are."""
-    return pa.array((restore(t.as_py(), word) if suspect else t.as_py() for t, suspect in zip(column, _suspects(column))), pa.large_string(), size=len(column))
+    """The texts with disguises undone."""
+    return pa.array((restore(t.as_py(), word) for t in column), pa.large_string(), size=len(column))
 
 
 def _worst(w: hashing.Words, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from rivulet.llm import toxicity
@@ -44,6 +45,11 @@ def test_look_alikes_count_at_any_place_in_a_word(word, disguise, plain):
     assert toxicity.restore(disguise, word) == plain
 
 
+@pytest.mark.parametrize("disguise, plain", [("id€ot", "ideot"), ("s h ! t", "shit"), ("blöööd", "blöd")])
+def test_a_text_with_a_single_disguise_is_restored(word, disguise, plain):
+    assert toxicity._restored(pa.array([disguise]), word).to_pylist() == [plain]
+
+
 def test_held_out_accuracy(spark, rows):
     df = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(5000, None, None), (5001, "", "")], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 5] + [(5000, None), (7777, 1)], "doc_id long, toxic int")
