@@ -91,7 +91,7 @@ def _code(letter: str) -> int:
 
 def restore_word(word: str, costs: np.ndarray) -> str:
     """The likeliest plain word behind a possibly disguised one."""
-    paths = {(0, 0): (0.0, "")}
+    paths = {(0, 0): (0.0, None)}  # each with the letters so far, linked backwards
     for m in re.finditer(r"(.)\1*", word, re.DOTALL):
         char, run = m[1], len(m[0])
         if char.isalpha():
@@ -99,7 +99,7 @@ def restore_word(word: str, costs: np.ndarray) -> str:
         else:
             options = [(x * min(run, k), _SWAP_COST) for x in LOOK_ALIKES.get(char, "") for k in (1, 2) if k <= run]
             options += [*([("", 0.0), (char * run, _KEEP_MARK_COST)] if char in _MARKS else [(char * run, _KEEP_COST)])]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (cost, text) in paths.items():
             for letters, extra in options:
                 x, y, total = a, b, cost + extra
@@ -108,9 +108,13 @@ def restore_word(word: str, costs: np.ndarray) -> str:
                     total += costs[x, y, z]
                     x, y = y, z
                 if total < after.get((x, y), (math.inf,))[0]:
-                    after[x, y] = total, text + letters
+                    after[x, y] = total, (text, letters)
         paths = after
-    return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
+    text, parts = min(((cost + costs[a, b, 0], text) for (a, b), (cost, text) in paths.items()), key=lambda x: x[0])[1], []
+    while text:
+        text, letters = text
+        parts.append(letters)
+    return "".join(reversed(parts))
 
 
 def restore(text: str | None, word: callable) -> str:
@@ -123,8 +127,7 @@ def restore(text: str | None, word: callable) -> str:
         core = m[0]
         while (cut := _EDGE.sub("", core)) != core:
             core = cut
-        letters = sum(c.isalpha() for c in core)
-        if core.isalpha() and not _RUN.search(core) or not 3 <= len(core) <= 24 or letters < 2 or sum(c.isalpha() or c in LOOK_ALIKES or c in _MARKS for c in core) < len(core):
+        if core.isalpha() and not _RUN.search(core) or len(core) < 3 or not any(c.isalpha() for c in core) or sum(c.isalpha() or c in LOOK_ALIKES or c in _MARKS for c in core) < len(core):
             return m[0]
         return m[0].replace(core, word(core), 1)
 
@@ -132,7 +135,8 @@ def restore(text: str | None, word: callable) -> str:
 
 
 def _restorer(costs: np.ndarray):
-    return lru_cache(1 << 16)(lambda word: restore_word(word, costs))
+    short = lru_cache(1 << 16)(lambda word: restore_word(word, costs))
+    return lambda word: short(word) if len(word) <= 64 else restore_word(word, costs)
 
 
 def _entries(w: hashing.Words) -> tuple[np.ndarray, np.ndarray]:

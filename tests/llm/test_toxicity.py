@@ -50,6 +50,11 @@ def test_a_text_with_a_single_disguise_is_restored(word, disguise, plain):
     assert toxicity._restored(pa.array([disguise]), word).to_pylist() == [plain]
 
 
+@pytest.mark.parametrize("disguise, plain", [("st" + 22 * "u" + "pid", "stupid"), ("1d107", "idiot"), ("s" + 30 * "-" + "tupid", "stupid")])
+def test_long_words_and_words_mostly_in_digits_are_restored(word, disguise, plain):
+    assert toxicity.restore(disguise, word) == plain
+
+
 def test_held_out_accuracy(spark, rows):
     df = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(5000, None, None), (5001, "", "")], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 5] + [(5000, None), (7777, 1)], "doc_id long, toxic int")
