@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Strings of fewer characters a token than this are random.
 LEAST_CHARS_PER_TOKEN = 2.4
+#: The same for strings of letters alone, where long words of some languages come near 2.1.
+LEAST_LETTERS_PER_TOKEN = 2.05
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -45,6 +47,9 @@ def _encoding(folder: str) -> tiktoken.Encoding:
 
 
 def _random(text: str, folder: str) -> bool:
+    if text.isalpha():
+        plain = text.lower() if text.isupper() else text  # words in capitals take more tokens
+        return len(text) < LEAST_LETTERS_PER_TOKEN * len(_encoding(folder).encode_ordinary(plain))
     if not re.search("[0-9]", text) or not re.search("[A-Za-z]", text) or _PUBLIC.fullmatch(text):
         return False
     return len(text) < LEAST_CHARS_PER_TOKEN * len(_encoding(folder).encode_ordinary(text))
