@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontamination, language_model, mixing, neighbours, quality, repeats, secrets, simhash, toxicity, warc
+from rivulet.llm import (decontamination, filter_audit, host_rules, language_model, lexical_search, mixing, neighbours, quality, repeats, secrets,
+                         simhash, toxicity, warc)
 from rivulet.session import checkpoint_root, share_package
 
 
@@ -87,3 +88,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     line = lambda spans: F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start.cast("string"), x.end.cast("string"))))
     count = lambda kind: F.size(F.filter("spans", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(line(known), 256).alias("base_sha256"), line(F.col("spans")).alias("spans"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The shape of every document, and whether it and its host pass the quality rules."""
+    return host_rules.judge(_read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language, in every order in which they could run."""
+    return filter_audit.audit(_read(spark, folder, "documents"), _read(spark, folder, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
