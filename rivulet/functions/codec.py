@@ -18,20 +18,18 @@ from rivulet.functions.time import is_local_date_time_or_null, parse_local_date_
 from rivulet.schemas import (GREETING_FIELDS, GREETING_RAW, MONEY, ORDER_FIELDS, ORDER_RAW, ORDER_TYPES,
                              STORE_RAW)
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-_NOT_ONLY_TEXT = r"(?s)^(-?[0-9][0-9.eE+-]*|true|false|\{.*|\[.*)$"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INT_TEXT = r"^-?[0-9]+$"
 
 
-def _is_text(payload: Column, name: str, text: Column) -> Column:
-    """Whether a top-level field that was read as ``text`` is a JSON string.
+def _text(field: Column) -> Column:
+    """The text of a field parsed as a variant: a string's value, else the value as JSON; null if absent or null."""
+    return F.try_variant_get(field, "$", "string")
 
-    Only text that could also be a number, a flag, an object or an array needs a
-    look at the field itself; other text was a string.
-    """
-    field = F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant")
-    return F.when(text.isNull(), False).when(~text.rlike(_NOT_ONLY_TEXT), True).otherwise(
-        F.coalesce(F.schema_of_variant(field) == "STRING", F.lit(False)))
+
+def _kind(field: Column, *kinds: str) -> Column:
+    """Whether a field parsed as a variant is of one of the given JSON kinds. ``VOID`` is null or absent."""
+    return F.coalesce(F.schema_of_variant(field), F.lit("VOID")).isin(*kinds)
 
 
 def _unknown_fields(payload: Column, known: list[str]) -> Column:
@@ -42,7 +40,7 @@ def _unknown_fields(payload: Column, known: list[str]) -> Column:
 def _outcome(payload: Column, parsed: Column, ok: Column) -> Column:
     """Outcome of decoding one payload: null, empty, malformed, invalid or ok."""
     return (F.when(payload.isNull(), "null")
-            .when(F.trim(payload) == "", "empty")
+            .when(payload.rlike(r"^\s*$"), "empty")
             .when(parsed.isNull(), "malformed")
             .when(ok, "ok")
             .otherwise("invalid"))
@@ -54,7 +52,7 @@ class OrderRules:
 
     strict:       reject unknown top-level fields (the plain mapper); otherwise ignore them.
     order_type:   'exact' (GENERAL or RESTAURANT), 'exact_or_null', 'string' (any non-null
-                  string) or 'any' (no check).
+                  string) or 'string_or_null'.
     location:     require a locationId that is a string.
     typed:        reject a locationId that is neither string nor null, and line items of another form.
     """
@@ -68,6 +66,8 @@ class OrderRules:
 # Rules used by the order analytics: lenient fields, exact type, store required.
 ANALYTICS = OrderRules(strict=False, order_type="exact", location=True)
 STRICT = OrderRules(strict=True, order_type="exact", location=False, typed=True)
+# What a revenue record needs: the store and the items may have any form.
+REVENUE = OrderRules(strict=True, order_type="exact", location=False)
 
 
 def parse_json(df: DataFrame, schema, name: str, payload: str = "payload") -> DataFrame:
@@ -99,17 +99,18 @@ def order_checks(payload: Column, o: Column) -> dict[str, Column]:
     order_id, order_type, location = o["orderId"], o["orderType"], o["locationId"]
     id_ok = order_id.rlike(_INT_TEXT) & order_id.try_cast("int").isNotNull()
     amount_ok = F.schema_of_variant(o["finalAmount"]).rlike("^(BIGINT|DECIMAL|DOUBLE)") & _amount(o).isNotNull()
-    exact = F.coalesce(order_type.isin(ORDER_TYPES), F.lit(False))
+    exact = _kind(order_type, "STRING") & F.coalesce(_text(order_type).isin(ORDER_TYPES), F.lit(False))
     return {
         "object": o.isNotNull(),
         "order_id": F.coalesce(id_ok, F.lit(False)),
         "final_amount": F.coalesce(amount_ok, F.lit(False)),
         "type_exact": exact,
-        "type_exact_or_null": order_type.isNull() | exact,
-        "type_string": _is_text(payload, "orderType", order_type),
+        "type_exact_or_null": _kind(order_type, "VOID") | exact,
+        "type_string": _kind(order_type, "STRING"),
+        "type_string_or_null": _kind(order_type, "STRING", "VOID"),
         "time": F.coalesce(is_local_date_time_or_null(o["orderedDateTime"]), F.lit(False)),
-        "location": _is_text(payload, "locationId", location),
-        "location_type": location.isNull() | _is_text(payload, "locationId", location),
+        "location": _kind(location, "STRING"),
+        "location_type": _kind(location, "STRING", "VOID"),
         "items_type": o["orderLineItems"].isNotNull() | F.get_json_object(payload, "$.orderLineItems").isNull(),
         "known_fields": F.coalesce(F.size(_unknown_fields(payload, ORDER_FIELDS)) == 0, F.lit(False)),
     }
@@ -119,16 +120,15 @@ def _amount(o: Column) -> Column:
     return F.try_variant_get(o["finalAmount"], "$", MONEY.simpleString())
 
 
+_TYPE_ERRORS = {"exact": "orderType is not GENERAL or RESTAURANT", "exact_or_null": "orderType is not GENERAL or RESTAURANT",
+                "string": "orderType is missing", "string_or_null": "orderType is not a string"}
+
+
 def order_validity(checks: dict[str, Column], rules: OrderRules) -> tuple[Column, Column]:
     """(is_valid, error) for the given rules; error is null for valid orders."""
     parts = [("object", "not one JSON object"), ("order_id", "orderId is not an integer within INT"),
              ("final_amount", "finalAmount is not a number"), ("time", "orderedDateTime is not a local date-time")]
-    if rules.order_type == "exact":
-        parts.append(("type_exact", "orderType is not GENERAL or RESTAURANT"))
-    elif rules.order_type == "exact_or_null":
-        parts.append(("type_exact_or_null", "orderType is not GENERAL or RESTAURANT"))
-    elif rules.order_type == "string":
-        parts.append(("type_string", "orderType is missing"))
+    parts.append((f"type_{rules.order_type}", _TYPE_ERRORS[rules.order_type]))
     if rules.location:
         parts.append(("location", "locationId is missing"))
     if rules.typed:
@@ -158,9 +158,9 @@ def decode_orders(df: DataFrame, rules: OrderRules = ANALYTICS, keep_invalid: bo
     o = F.col("_o")
     fields = {
         "order_id": o["orderId"].try_cast("int"),
-        "location_id": o["locationId"],
+        "location_id": _text(o["locationId"]),
         "final_amount": _amount(o),
-        "order_type": o["orderType"],
+        "order_type": _text(o["orderType"]),
         "line_items": o["orderLineItems"],
         "ordered_at": parse_local_date_time(o["orderedDateTime"]),
     }
@@ -175,7 +175,7 @@ def order_outcome(df: DataFrame) -> DataFrame:
     """Add ``outcome``: 'null', 'empty', 'malformed', 'invalid' or 'ok' under strict order rules."""
     p = parse_orders(df)
     checks = order_checks(F.col("payload"), F.col("_o"))
-    valid, _ = order_validity(checks, OrderRules(strict=True, order_type="exact", location=False))
+    valid, _ = order_validity(checks, REVENUE)
     return p.withColumn("outcome", _outcome(F.col("payload"), F.col("_o"), valid)).drop("_o")
 
 
@@ -199,19 +199,19 @@ def encode_order(order_id: Column, location_id: Column, final_amount: Column, or
 def decode_stores(df: DataFrame) -> DataFrame:
     """Decode a store changelog ``payload``.
 
-    Adds ``is_object`` (payload is one JSON object), the store fields flattened
+    Adds ``is_object`` (payload is one JSON object), ``is_store`` (with a string as locationId), the store fields flattened
     (location_id, address_line1, address_line2, city, state, zip, contact_num)
     and ``store``, the nested value as decoded.
     """
     p = parse_json(df, STORE_RAW, "_s")
-    a = F.col("_s.address")
-    return (p.withColumn("is_object", F.col("_s").isNotNull())
+    a, location = F.col("_s.address"), _text(F.col("_s.locationId"))
+    return (p.withColumns({"is_object": F.col("_s").isNotNull(), "is_store": _kind(F.col("_s.locationId"), "STRING")})
             .withColumns({
-                "location_id": F.col("_s.locationId"),
+                "location_id": location,
                 "address_line1": a["addressLine1"], "address_line2": a["addressLine2"],
                 "city": a["city"], "state": a["state"], "zip": a["zip"],
                 "contact_num": F.col("_s.contactNum"),
-                "store": F.struct(F.col("_s.locationId").alias("locationId"), a.alias("address"),
+                "store": F.struct(location.alias("locationId"), a.alias("address"),
                                   F.col("_s.contactNum").alias("contactNum")),
             }).drop("_s"))
 
@@ -231,14 +231,14 @@ def decode_greetings(df: DataFrame, strict: bool = False) -> DataFrame:
     p = parse_json(df, GREETING_RAW, "_g")
     payload = F.col("payload")
     obj = F.col("_g").isNotNull()
-    msg_ok = _is_text(payload, "message", F.col("_g.message"))
+    msg_ok = _kind(F.col("_g.message"), "STRING")
     time_ok = F.coalesce(is_local_date_time_or_null(F.col("_g.timeStamp")), F.lit(False))
     known = F.coalesce(F.size(_unknown_fields(payload, GREETING_FIELDS)) == 0, F.lit(False))
     decoded = obj & msg_ok & time_ok & (known if strict else F.lit(True))
     return (p.withColumns({
         "is_object": obj, "message_ok": obj & msg_ok, "time_ok": time_ok, "known_fields": known,
         "decoded": decoded,
-        "message": F.when(obj, F.col("_g.message")),
+        "message": F.when(obj, _text(F.col("_g.message"))),
         "time_stamp": F.when(obj, parse_local_date_time(F.col("_g.timeStamp"))),
     }).drop("_g"))
 

@@ -44,3 +44,8 @@ def instant_to_local(ts: Column, zone: str) -> Column:
     """A TIMESTAMP shown as TIMESTAMP_NTZ wall-clock time in ``zone`` (e.g. America/Chicago), whatever the session's zone."""
     seconds = (F.unix_micros(F.from_utc_timestamp(ts, zone)) / F.lit(1_000_000).cast("decimal(8,0)")).cast("decimal(18,6)")
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def utc_date(ts: Column) -> Column:
+    """The date of a TIMESTAMP in UTC, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(ts) / F.lit(86_400_000)).cast("int"))

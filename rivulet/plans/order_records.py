@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.codec import (ANALYTICS, STRICT, OrderRules, decode_orders, encode_order,
+from rivulet.functions.codec import (ANALYTICS, REVENUE, STRICT, OrderRules, decode_orders, encode_order,
                                      order_outcome)
 from rivulet.operators.quality import skip_counted
 from rivulet.operators.windows import with_event_time
@@ -100,7 +100,7 @@ def split_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strictly valid order as a revenue record (location, final amount), keeping its key."""
-    d = decoded_orders(order_log(spark, data_dir), STRICT)
+    d = decoded_orders(order_log(spark, data_dir), REVENUE)
     return d.select("part_no", "log_offset", "key", "location_id", "final_amount")
 
 
@@ -111,7 +111,7 @@ def _route(order_type):
 
 def order_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly valid orders routed by type to general_orders or restaurant_orders as revenue records."""
-    d = decoded_orders(order_log(spark, data_dir), STRICT)
+    d = decoded_orders(order_log(spark, data_dir), REVENUE)
     return (d.select("part_no", "log_offset", _route(F.col("order_type")).alias("out_topic"), "key", "location_id",
                      "final_amount")
             .where(F.col("out_topic").isNotNull()))
@@ -123,7 +123,7 @@ def write_order_routing(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     Both topics come from one pass over the input and one partitioned write.
     Undecodable records are skipped; the returned dict holds how many.
     """
-    decoded = decode_orders(order_log(spark, data_dir), STRICT, keep_invalid=True)
+    decoded = decode_orders(order_log(spark, data_dir), REVENUE, keep_invalid=True)
     recs = one_per_record(decoded.select("topic", "part_no", "log_offset", "log_ts", "key", "location_id",
                                          "order_type", "final_amount", "is_valid"))
     kept, obs = skip_counted(recs, F.col("is_valid"), "order_routing_decode")
@@ -191,7 +191,7 @@ def order_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     records could not be decoded, whatever their number).
     """
     out_dir = job_dir(spark, "order_ingest", out_dir)
-    rules = OrderRules(strict=False, order_type="any", location=False)
+    rules = OrderRules(strict=False, order_type="string_or_null", location=False)
     decoded = materialize(one_per_record(decode_orders(order_log(spark, data_dir), rules, keep_invalid=True).select(
         "topic", "part_no", "log_offset", "log_ts", "order_id", "location_id", "order_type", "final_amount", "ordered_at", "is_valid")))
     decoded.agg(F.count_if(~F.col("is_valid")).alias("records")).write.mode("overwrite").parquet(f"{out_dir}/skipped")

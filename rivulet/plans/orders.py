@@ -9,6 +9,8 @@ row per task, not a hot reducer.
 
 from __future__ import annotations
 
+from operator import ge, le
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -235,14 +237,16 @@ def query_window_count_range(spark: SparkSession, data_dir: str | None, from_tim
                              to_time: str | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Windowed counts whose window start lies in [from_time, to_time] (UTC, both ends inclusive).
 
-    A missing bound leaves that side open; a reversed range gives no rows.
+    A missing bound leaves that side open; a reversed range gives no rows. Of a
+    stored table kept by ``window_date``, only the range's dates are read.
     """
+    bounds = [(ge, from_time), (le, to_time)]
+    if stored is not None and "window_date" in stored.columns:
+        for holds, time in bounds:
+            stored = stored if time is None else stored.where(holds(F.col("window_date"), F.lit(time).cast("timestamp_ntz").cast("date")))
     w = query_window_count_all(spark, data_dir, stored)
-    start = F.col("start_window")
-    if from_time is not None:
-        w = w.where(start >= _utc(from_time))
-    if to_time is not None:
-        w = w.where(start <= _utc(to_time))
+    for holds, time in bounds:
+        w = w if time is None else w.where(holds(F.col("start_window"), _utc(time)))
     return w
 
 

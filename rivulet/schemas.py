@@ -42,14 +42,13 @@ LINE_ITEM = T.StructType([
     T.StructField("amount", MONEY),
 ])
 
-# Order payload as parsed. Text columns also take digit strings, unknown types and
-# malformed times, which are checked one by one; the amount is a variant because a
-# number and its text must be told apart.
+# Payloads as parsed. Text columns also take digit strings and malformed times, which
+# are checked one by one; fields where a text must be told from other values are variants.
 ORDER_RAW = T.StructType([
     T.StructField("orderId", T.StringType()),
-    T.StructField("locationId", T.StringType()),
+    T.StructField("locationId", T.VariantType()),
     T.StructField("finalAmount", T.VariantType()),
-    T.StructField("orderType", T.StringType()),
+    T.StructField("orderType", T.VariantType()),
     T.StructField("orderLineItems", T.ArrayType(LINE_ITEM)),
     T.StructField("orderedDateTime", T.StringType()),
 ])
@@ -64,14 +63,14 @@ ADDRESS = T.StructType([
     T.StructField("zip", T.StringType()),
 ])
 STORE_RAW = T.StructType([
-    T.StructField("locationId", T.StringType()),
+    T.StructField("locationId", T.VariantType()),
     T.StructField("address", ADDRESS),
     T.StructField("contactNum", T.StringType()),
 ])
 STORE_FIELDS = ["locationId", "address", "contactNum"]
 
 GREETING_RAW = T.StructType([
-    T.StructField("message", T.StringType()),
+    T.StructField("message", T.VariantType()),
     T.StructField("timeStamp", T.StringType()),
 ])
 GREETING_FIELDS = ["message", "timeStamp"]

@@ -10,7 +10,7 @@ from rivulet.plans.orders import GRACE_SECONDS, TIMED_COLS, WINDOW, decoded_orde
 from rivulet.schemas import MONEY_SUM, RECORD_ID
 from rivulet.session import materialize
 from rivulet.sources.topics import read_log
-from rivulet.streaming.jobs import repaired_windows, window_results
+from rivulet.streaming.jobs import repaired_windows, window_results, with_window_date
 from rivulet.streaming.runner import job_dir
 
 LOG_TABLES = ("order_log", "order_log_next")
@@ -62,10 +62,10 @@ def late_orders_backfill(spark: SparkSession, data_dir: str, state_dir: str | No
 
     repairs = repaired_windows(base)
     if window_results(spark, base).isEmpty():
-        repairs.append(windows.where(F.col("kept_count") > 0).select(
+        repairs.append(with_window_date(windows.where(F.col("kept_count") > 0).select(
             "location_id", "order_type", "window_start", "window_end",
-            F.col("kept_count").alias("order_count"), F.col("kept_revenue").alias("revenue")))
-    complete = late.select(*repairs.schema.names)
+            F.col("kept_count").alias("order_count"), F.col("kept_revenue").alias("revenue"))))
+    complete = with_window_date(late).select(*repairs.schema.names)
     stored = window_results(spark, base).select(*repairs.schema.names)
     changed = materialize(complete.join(stored, repairs.schema.names, "left_anti"))
     if not changed.isEmpty():

@@ -1,48 +1,40 @@
 """Streaming jobs over topic logs.
 
 Each job reads a log table as a file stream with the explicit envelope schema,
-drops redelivered copies by record id, and maintains its result under a job folder (checkpoint plus output). A
-job run processes everything available and stops; running it again with the
+takes each record once however often it is delivered, and maintains its result under a job folder (checkpoint plus
+output). A job run processes everything available and stops; running it again with the
 same ``state_dir`` resumes from the checkpoint without losing or repeating
 records. The functions return the job's final result as a batch DataFrame.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.codec import ANALYTICS, decode_orders, decode_stores, encode_store
-from rivulet.operators.aggregates import keyed
+from rivulet.functions.time import local_to_instant_ms, utc_date
+from rivulet.operators.aggregates import count_per_key
 from rivulet.operators.windows import with_event_time
 from rivulet.plans.orders import (GRACE_SECONDS, RESULT_TYPES, query_count_by_type, query_revenue_by_type,
-                                  query_window_count_by_type, query_window_revenue_by_type, windowed, with_grace)
+                                  query_window_count_by_type, query_window_revenue_by_type, revenue_per_store, windowed, with_grace)
 from rivulet.plans.stores import STORE_COLUMNS
-from rivulet.schemas import MONEY_SUM, RECORD_ID
-from rivulet.session import materialize
+from rivulet.schemas import JSON_LOG, MONEY_SUM
 from rivulet.sources.sinks import envelope
 from rivulet.sources.topics import FILES_PER_BATCH, stream_log
 from rivulet.streaming.results import ResultTable
-from rivulet.streaming.runner import job_dir, run_available
-
-
-def distinct_stream(df: DataFrame) -> DataFrame:
-    """One row per record id in a stream, however late a record or its copy arrives.
-
-    The state holds one id per record; keep it in RocksDB for large logs.
-    """
-    return df.dropDuplicates(RECORD_ID)
+from rivulet.streaming.runner import job_dir, read_parts, run_available, run_batches, write_part
 
 
 # ---------------------------------------------------------------- raw sources
 
 def _copy_records(spark: SparkSession, stream: DataFrame, job: str, state_dir: str | None) -> DataFrame:
     base = job_dir(spark, job, state_dir)
-    out = f"{base}/records"
-    writer = distinct_stream(stream).writeStream.format("parquet").outputMode("append").option("path", out)
-    run_available(writer, f"{base}/checkpoint")
-    return spark.read.schema(stream.schema).parquet(out)
+    run_batches(stream, base, lambda batch, batch_id: write_part(batch, f"{base}/records", batch_id))
+    return read_parts(spark, f"{base}/records", stream.schema)
 
 
 def source_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -64,20 +56,19 @@ def source_multi_topic(spark: SparkSession, data_dir: str, state_dir: str | None
 def sink_topic(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Decodable store records written to a topic folder as compact JSON and read back.
 
-    The file sink's commit log under the checkpoint keeps a retried batch from
-    appearing twice.
+    Each batch has a folder of its own, so a retried batch is not written twice.
     """
     base = job_dir(spark, "sink_topic", state_dir)
     s = decode_stores(stream_log(spark, data_dir, "store_log", ["stores"]))
-    s = s.where(F.col("is_object") & F.col("location_id").isNotNull())
-    s = distinct_stream(s.select("topic", "part_no", "log_offset", "log_ts", "key", "store"))
-    recs = envelope(s, F.col("topic"), F.col("key"), encode_store(F.col("store")), F.col("part_no"),
-                    F.col("log_offset"), F.col("log_ts"))
-    writer = recs.writeStream.format("parquet").outputMode("append").partitionBy("topic") \
-        .option("path", f"{base}/topics")
-    run_available(writer, f"{base}/checkpoint")
-    back = spark.read.parquet(f"{base}/topics")
-    return back.select("part_no", "log_offset", "key", F.col("payload").alias("value"))
+    s = s.select("topic", "part_no", "log_offset", "log_ts", "key", F.when(F.col("is_store"), F.col("store")).alias("store"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = envelope(batch.where("store is not null"), F.col("topic"), F.col("key"), encode_store(F.col("store")), F.col("part_no"),
+                           F.col("log_offset"), F.col("log_ts"))
+        write_part(records, f"{base}/topics", batch_id, "topic")
+
+    run_batches(s, base, write)
+    return read_parts(spark, f"{base}/topics", JSON_LOG).select("part_no", "log_offset", "key", F.col("payload").alias("value"))
 
 
 # ---------------------------------------------------------------- materialized keyed results
@@ -85,27 +76,21 @@ def sink_topic(spark: SparkSession, data_dir: str, state_dir: str | None = None)
 _COUNT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("record_count", T.LongType())])
 
 
-def run_into_table(updates: DataFrame, table: ResultTable, checkpoint: str, compact_every: int = 50) -> None:
-    """Run a streaming aggregate in update mode, storing each batch's changed keys in ``table``.
+def run_into_table(updates: DataFrame, table: ResultTable, checkpoint: str) -> None:
+    """Run a streaming aggregate in update mode, storing each batch's changed keys in ``table``."""
+    run_available(updates.writeStream.outputMode("update").foreachBatch(table.write_batch), checkpoint)
 
-    Only batches before the running one are compacted: the checkpoint has
-    committed them, so none of them can be written again.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(batch.sparkSession, batch_id - 1)
-        table.write_batch(batch, batch_id)
 
-    run_available(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+def word_count_table(base: str) -> ResultTable:
+    """The stored record counts per key; each batch adds its own."""
+    return ResultTable(f"{base}/word_counts", ["key"], _COUNT_SCHEMA, sums=True)
 
 
 def sink_materialize(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-key record counts of the aggregate topic kept as a named, queryable result table."""
     base = job_dir(spark, "sink_materialize", state_dir)
-    words = distinct_stream(stream_log(spark, data_dir, "word_log", ["aggregate"]))
-    counts = keyed(words).groupBy("key").agg(F.count(F.lit(1)).alias("record_count"))
-    table = ResultTable(f"{base}/word_counts", ["key"], _COUNT_SCHEMA)
-    run_into_table(counts, table, f"{base}/checkpoint")
+    table = word_count_table(base)
+    run_batches(stream_log(spark, data_dir, "word_log", ["aggregate"]), base, lambda batch, batch_id: table.write_batch(count_per_key(batch), batch_id))
     return table.read(spark)
 
 
@@ -116,7 +101,7 @@ _REVENUE_SCHEMA = T.StructType([
 
 def order_totals_table(base: str) -> ResultTable:
     """The stored running totals of an order-results job: count and revenue per (store, type)."""
-    return ResultTable(f"{base}/results/order_totals", ["location_id", "order_type"], _REVENUE_SCHEMA)
+    return ResultTable(f"{base}/results/order_totals", ["location_id", "order_type"], _REVENUE_SCHEMA, sums=True)
 
 
 def result_view(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
@@ -139,46 +124,58 @@ def result_view(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     return query(spark, None, result_type, stored=stored)
 
 
-def order_results_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def order_stream(spark: SparkSession, data_dir: str, log_tables: tuple[str, ...] = ("order_log",), columns: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded orders of one log kept in several tables, with ``is_valid``, as a stream of narrow rows."""
+    log = reduce(DataFrame.unionByName, [stream_log(spark, data_dir, table, ["orders"]) for table in log_tables])
+    return decode_orders(log, ANALYTICS, keep_invalid=True).select(
+        "topic", "part_no", "log_offset", "log_ts", "location_id", "order_type", "final_amount", *columns, "is_valid")
+
+
+def order_results_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, log_tables: tuple[str, ...] = ("order_log",)) -> DataFrame:
     """Running order count and revenue per store and type, maintained as a stream.
 
-    Each batch's changed (store, type) rows are stored under the batch id;
-    :func:`result_view` gives the per-type count and revenue tables, readable
-    while the stream runs.
+    Each batch stores what its own orders add; :func:`result_view` gives the
+    per-type count and revenue tables, readable while the stream runs.
     """
     base = job_dir(spark, "order_results", state_dir)
-    decoded = decode_orders(stream_log(spark, data_dir, "order_log", ["orders"]), ANALYTICS, keep_invalid=True)
-    # Decode first so the de-duplicating shuffle and its state carry narrow columns, not JSON text.
-    narrow = decoded.select("topic", "part_no", "log_offset", "log_ts", "location_id", "order_type",
-                            "final_amount", "is_valid")
-    orders = distinct_stream(narrow).where(F.col("is_valid"))
-    totals = orders.groupBy("location_id", "order_type").agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum("final_amount").cast(MONEY_SUM).alias("revenue"))
     table = order_totals_table(base)
-    run_into_table(totals, table, f"{base}/checkpoint")
+    run_batches(order_stream(spark, data_dir, log_tables), base,
+                lambda batch, batch_id: table.write_batch(revenue_per_store(batch.where("is_valid")), batch_id))
     return table.read(spark)
 
 
 _WINDOW_SCHEMA = T.StructType([
     T.StructField("location_id", T.StringType()), T.StructField("order_type", T.StringType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("order_count", T.LongType()), T.StructField("revenue", MONEY_SUM)])
+    T.StructField("order_count", T.LongType()), T.StructField("revenue", MONEY_SUM), T.StructField("window_date", T.DateType())])
 
 
 WINDOW_KEYS = ["location_id", "order_type", "window_start"]
 
 
+def _window_table(path: str, sums: bool) -> ResultTable:
+    return ResultTable(path, [*WINDOW_KEYS, "window_end", "window_date"], _WINDOW_SCHEMA, sums=sums, partition="window_date")
+
+
+def with_window_date(windows: DataFrame) -> DataFrame:
+    """Add the UTC date that windows are stored under."""
+    return windows.withColumn("window_date", utc_date(F.col("window_start")))
+
+
 def repaired_windows(base: str) -> ResultTable:
     """Windows of a windowed order job that a later repair completed."""
-    return ResultTable(f"{base}/repaired", WINDOW_KEYS, _WINDOW_SCHEMA)
+    return _window_table(f"{base}/repaired", sums=False)
 
 
 def window_results(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The stored windowed results: per store, type and window, the streamed or repaired row that counts more orders."""
+    """The stored windowed results: per store, type and window, the streamed or repaired row that counts more orders.
+
+    Files are kept apart by ``window_date``; a filter on it reads only those dates.
+    """
     base = state_dir.rstrip("/")
-    both = ResultTable(f"{base}/windowed", WINDOW_KEYS, _WINDOW_SCHEMA).read(spark).unionByName(repaired_windows(base).read(spark))
-    best = both.groupBy(*WINDOW_KEYS, "window_end").agg(F.max(F.struct("order_count", "revenue")).alias("v"))
-    return best.select(*WINDOW_KEYS, "window_end", "v.*")
+    both = _window_table(f"{base}/windowed", sums=True).read(spark).unionByName(repaired_windows(base).read(spark))
+    best = both.groupBy(*WINDOW_KEYS, "window_end", "window_date").agg(F.max(F.struct("order_count", "revenue")).alias("v"))
+    return best.select(*WINDOW_KEYS, "window_end", "v.*", "window_date")
 
 
 _PARTITION_TIME_SCHEMA = T.StructType([T.StructField("part_no", T.IntegerType()), T.StructField("seen_time", T.TimestampType())])
@@ -192,33 +189,24 @@ def order_window_results_stream(spark: SparkSession, data_dir: str, state_dir: s
     order counts until its log partition has seen an event time of its window's
     end plus ``grace_seconds``, and an order without a time takes the greatest
     one its partition has seen. Each batch stores those partition times beside
-    the new totals of the windows it changed, and the next batch goes on from both.
+    what its own orders add to their windows, so it never reads earlier windows.
     """
     base = job_dir(spark, "order_window_results", state_dir)
     source = stream_log(spark, data_dir, "order_log", ["orders"], max_files_per_trigger=max_files_per_trigger)
-    orders = distinct_stream(decode_orders(source, ANALYTICS).select(
-        "topic", "part_no", "log_offset", "log_ts", "location_id", "order_type", "final_amount", "ordered_at"))
-    keys = WINDOW_KEYS
-    table = ResultTable(f"{base}/windowed", keys, _WINDOW_SCHEMA)
+    orders = decode_orders(source, ANALYTICS, keep_invalid=True).select(
+        "topic", "part_no", "log_offset", "log_ts", "location_id", "order_type", "final_amount", "ordered_at", "is_valid")
+    table = _window_table(f"{base}/windowed", sums=True)
     times = ResultTable(f"{base}/partition_times", ["part_no"], _PARTITION_TIME_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if batch_id > 0 and batch_id % 50 == 0:
-            table.compact(session, batch_id - 1)
-            times.compact(session, batch_id - 1)
-        seen = times.read(session, batch_id - 1)
-        timed = materialize(with_event_time(materialize(batch), seen=seen))
-        new = windowed(with_grace(timed, grace_seconds), revenue=True)
-        old = table.read(session, batch_id - 1).join(new.select(keys), keys, "left_semi")
-        totals = new.unionByName(old).groupBy(*keys, "window_end").agg(
-            F.sum("order_count").alias("order_count"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
-        table.write_batch(totals, batch_id)
-        newest = timed.groupBy("part_no").agg(F.max("event_time").alias("seen_time")).unionByName(seen)
-        times.write_batch(newest.groupBy("part_no").agg(F.max("seen_time").alias("seen_time")), batch_id)
-
-    run_available(orders.writeStream.outputMode("append").foreachBatch(write), f"{base}/checkpoint")
-    return table.read(spark)
+        valid, seen = batch.where("is_valid"), times.read(batch.sparkSession, batch_id - 1)
+        timed = with_event_time(valid, seen=seen)
+        table.write_batch(with_window_date(windowed(with_grace(timed, grace_seconds), revenue=True)), batch_id)
+        own = valid.select("part_no", local_to_instant_ms(F.col("ordered_at")).alias("seen_time")).where("seen_time is not null")
+        times.replace(own.unionByName(seen).groupBy("part_no").agg(F.max("seen_time").alias("seen_time")), batch_id)
+
+    run_batches(orders, base, write)
+    return table.read(spark).drop("window_date")
 
 
 # ---------------------------------------------------------------- store directory

@@ -1,81 +1,111 @@
-"""Batch-id result tables: queryable keyed results maintained by a streaming query.
+"""Result tables that a streaming query maintains and that readers can query meanwhile.
 
-Each micro-batch writes the keys it changed, with their full new values, to a
-folder of its own. Spark marks the folder as complete when the write has been
-committed; readers take marked folders only, and of these the newest row of each
-key. A retried batch replaces its folder. :meth:`ResultTable.compact` sums up
-older batches in a snapshot, so that reads stay short.
+Each micro-batch writes what it changed to a folder of its own, named by the batch
+and by how many batches it covers. Spark marks the folder as complete when the write
+has been committed, and readers take marked folders only. A retried batch replaces
+its folder. Older batches are put together, fifty at a time and then fifty of those,
+so that reads stay short and a row is rewritten only a few times, however long the
+stream runs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: How many folders are put together at a time.
+FAN = 50
+
 
 class ResultTable:
-    """A keyed result table stored under ``path``."""
+    """A keyed result table stored under ``path``.
+
+    Of rows with equal keys the newest counts, or their sum if the batches hold
+    parts that add up (``sums``). With ``partition``, one of the keys, files are
+    kept apart by that column, and filters on it skip what they can.
+    """
 
-    def __init__(self, path: str, keys: list[str], schema: T.StructType | str):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType | str, sums: bool = False, partition: str | None = None, fan: int = FAN):
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._written: dict[str, int] = {}
+        self.sums, self.partition, self.fan = sums, partition, fan
+        self._written: dict[str, tuple[int, int]] = {}
+        self._replaced: list[str] = []
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        folder = f"{self.path}/{kind}/{batch_id}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
-        self._written[folder] = batch_id
+    def _write(self, rows: DataFrame, last: int, span: int) -> None:
+        """Store rows that stand for ``span`` batches up to ``last``."""
+        folder = f"{self.path}/batch={last}/span={span}"
+        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        (writer.partitionBy(self.partition) if self.partition else writer).parquet(folder)
+        if span > 1:
+            self._drop_replaced(rows.sparkSession, last - span + 1, last)
+        self._written[folder] = last, span
+
+    def _drop_replaced(self, spark: SparkSession, first: int, last: int) -> None:
+        """Delete what the last merge but this one replaced; readers that began before this one still find their files.
+
+        Only folders that this object wrote are deleted.
+        """
+        for folder in self._replaced:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._replaced = [f for f, (end, span) in self._written.items() if first <= end - span + 1 and end <= last]
+        for folder in self._replaced:
+            del self._written[folder]
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Store one batch's changed rows under its batch id; a retry replaces them."""
-        self._write(updates, "updates", batch_id)
+        """Store one batch's rows under its id; a retry replaces them. All batches before it must be final."""
+        self.compact(updates.sparkSession, batch_id - 1)
+        self._write(updates, batch_id, 1)
 
     def append(self, updates: DataFrame) -> None:
-        """Store changed rows as the next batch, for tables that no streaming query numbers."""
-        self.write_batch(updates, max(self._complete(updates.sparkSession, "updates", None), default=-1) + 1)
-
-    def _complete(self, spark: SparkSession, kind: str, upto: int | None) -> dict[int, str]:
-        """Folders of committed batches by batch id."""
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        root = path(f"{self.path}/{kind}")
-        store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not store.exists(root):
-            return {}
-        found = {int(f.getPath().getName()): f.getPath() for f in store.listStatus(root) if f.getPath().getName().isdigit()}
-        return {n: p.toString() for n, p in found.items() if (upto is None or n <= upto) and store.exists(path(p, "_SUCCESS"))}
+        """Store rows as the next batch, for tables that no streaming query numbers."""
+        self.write_batch(updates, max((last for last, _, _ in self._complete(updates.sparkSession, None)), default=-1) + 1)
 
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """Newest committed row per key, up to and with batch ``upto`` if given."""
-        snapshots, updates = (self._complete(spark, kind, upto) for kind in ("snapshot", "updates"))
-        base = max(snapshots, default=-1)
-        parts = [(n, p) for n, p in sorted(updates.items()) if n > base] + ([(base, snapshots[base])] if snapshots else [])
-        if not parts:
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the whole table as it is after a batch."""
+        self._write(rows, batch_id, batch_id + 1)
+
+    def _complete(self, spark: SparkSession, upto: int | None) -> list[tuple[int, int, str]]:
+        """Last batch, span and path of the fewest committed folders that hold everything up to ``upto``."""
+        marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/span=*/_SUCCESS")
+        found = []
+        for status in marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []:
+            folder = status.getPath().getParent()
+            last, span = (int(p.getName().partition("=")[2]) for p in (folder.getParent(), folder))
+            if upto is None or last <= upto:
+                found.append((last, span, folder.toString()))
+        chosen, held = [], -1
+        for last, span, folder in sorted(found, key=lambda x: (x[0] - x[1], -x[1])):
+            if last - span >= held:
+                chosen.append((last, span, folder))
+                held = last
+        return chosen
+
+    def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
             return spark.createDataFrame([], self.schema)
-        rows = reduce(DataFrame.unionByName, (spark.read.schema(self.schema).parquet(p).withColumn("_batch", F.lit(n)) for n, p in parts))
-        values = [c for c in self.schema.names if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-        return newest.select(*self.keys, *[F.col("_v")[v].alias(v) for v in values]).select(*self.schema.names)
+        schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType()), T.StructField("span", T.LongType())])
+        rows = spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        values = [f for f in self.schema.fields if f.name not in self.keys]
+        if self.sums:
+            return rows.groupBy(*self.keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values]).select(*self.schema.names)
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*[f.name for f in values]), "batch").alias("_v"))
+        return newest.select(*self.keys, *[F.col("_v")[f.name].alias(f.name) for f in values]).select(*self.schema.names)
 
-    def changes(self, spark: SparkSession) -> DataFrame:
-        """Rows as written by each committed batch that is still kept, with its ``batch_id``."""
-        parts = [spark.read.schema(self.schema).parquet(p).withColumn("batch_id", F.lit(n).cast("long")) for n, p in sorted(self._complete(spark, "updates", None).items())]
-        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(0).cast("long"))
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The table's rows, up to and with batch ``upto`` if given."""
+        return self._rows(spark, [folder for _, _, folder in self._complete(spark, upto)])
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Sum up all batches to ``upto`` in a snapshot; none of them may be written again.
-
-        What this object wrote and the snapshot before already covered is
-        deleted. Readers that began before this snapshot still find their files.
-        """
-        covered = max(self._complete(spark, "snapshot", upto - 1), default=-1)
-        self._write(self.read(spark, upto), "snapshot", upto)
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        for folder, batch_id in list(self._written.items()):
-            if batch_id < covered or batch_id == covered and "/updates/" in folder:
-                where = path(folder)
-                where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
-                del self._written[folder]
+        """Put the last batches up to ``upto`` together if they are a full set; none may be written again."""
+        if upto < 0 or (upto + 1) % self.fan:
+            return
+        span = self.fan
+        while (upto + 1) % (span * self.fan) == 0:
+            span *= self.fan
+        parts = [(folder, width) for last, width, folder in self._complete(spark, upto) if last - width >= upto - span]
+        if len(parts) > 1:
+            self._write(self._rows(spark, [folder for folder, _ in parts]), upto, span)

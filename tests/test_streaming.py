@@ -51,7 +51,7 @@ def test_materialized_counts_and_idempotent_retry(spark, small_dir, tmp_path):
     state = str(tmp_path / "state")
     result = jobs.sink_materialize(spark, small_dir, state_dir=state)
     assert spark_rows(result)[1] == spark_rows(words.agg_count(spark, small_dir))[1]
-    table = ResultTable(os.path.join(state, "word_counts"), ["key"], jobs._COUNT_SCHEMA)
+    table = jobs.word_count_table(state)
     batch = spark.createDataFrame([("zz", 7)], jobs._COUNT_SCHEMA)
     table.write_batch(batch, 99)
     table.write_batch(batch, 99)  # a retried batch rewrites, never adds
@@ -61,22 +61,33 @@ def test_materialized_counts_and_idempotent_retry(spark, small_dir, tmp_path):
 
 
 def test_result_table_shows_committed_batches_only(spark, tmp_path):
-    table = ResultTable(str(tmp_path / "t"), ["key"], jobs._COUNT_SCHEMA)
+    table = ResultTable(str(tmp_path / "t"), ["key"], jobs._COUNT_SCHEMA, fan=2)
     rows = lambda n: spark.createDataFrame([("a", n), (f"k{n}", n)], jobs._COUNT_SCHEMA)
-    value = lambda: table.read(spark).where("key = 'a'").first()["record_count"]
+    value = lambda upto=None: table.read(spark, upto).where("key = 'a'").first()["record_count"]
     for n in range(3):
         table.write_batch(rows(n), n)
-    os.remove(tmp_path / "t/updates/2/_SUCCESS")
+    os.remove(tmp_path / "t/batch=2/span=1/_SUCCESS")
     assert value() == 1  # batch 2 has not been committed
-    table.write_batch(rows(5), 2)
-    table.compact(spark, 1)
-    table.write_batch(rows(7), 2)  # a retry after compaction of the batches before it
+    table.write_batch(rows(7), 2)  # a retry after the batches before it were put together
     assert value() == 7
     table.write_batch(rows(8), 3)
-    table.compact(spark, 2)
-    os.remove(tmp_path / "t/snapshot/2/_SUCCESS")
-    assert value() == 8 and table.read(spark, 2).where("key = 'a'").first()["record_count"] == 7
-    assert sorted(os.listdir(tmp_path / "t/updates")) == ["2", "3"]  # what the first snapshot covers is gone
+    table.write_batch(rows(9), 4)
+    os.remove(tmp_path / "t/batch=3/span=4/_SUCCESS")
+    assert value() == 9 and value(3) == 8 and value(1) == 1
+    assert table.read(spark).count() == 6
+
+
+@pytest.mark.parametrize("sums", [False, True])
+def test_result_table_stays_right_and_short_over_many_batches(spark, tmp_path, sums):
+    table = ResultTable(str(tmp_path / "t"), ["key", "day"], "key string, day date, n long", sums=sums, partition="day", fan=3)
+    want = {}
+    for batch in range(20):
+        rows = [(f"k{batch % 4}", f"2026-01-0{1 + batch % 2}", batch), ("all", "2026-01-01", 1)]
+        table.write_batch(spark.createDataFrame(rows, "key string, day string, n long").selectExpr("key", "date(day) day", "n"), batch)
+        for key, day, n in rows:
+            want[key, day] = n + (want.get((key, day), 0) if sums else 0)
+    assert {(r["key"], str(r["day"])): r["n"] for r in table.read(spark).collect()} == want
+    assert len(table._complete(spark, None)) <= 6
 
 
 @pytest.mark.parametrize("days", [1, 8, 400])
@@ -177,7 +188,7 @@ def test_backfill_completes_stored_windows_once(spark, small_dir, tmp_path):
     stored = jobs.window_results(spark, state)
     assert late and {tuple(r[k] for k in keys): (r["order_count"], r["revenue"]) for r in stored.collect()} == before | complete
     late_orders_backfill(spark, small_dir, state_dir=state)
-    assert os.listdir(f"{state}/repaired/updates") == ["0"]  # the second run wrote nothing
+    assert os.listdir(f"{state}/repaired") == ["batch=0"]  # the second run wrote nothing
 
 
 def test_windowed_results_are_answered_from_the_stored_table(spark, small_dir, tmp_path):
