@@ -71,9 +71,10 @@ def decode_skip_observed(spark: SparkSession, data_dir: str):
 
 
 DEAD_LETTER_TOPIC = "recovererDLQ"
+CHECKED_TOPIC = "orders_checked"
 
 
-def dead_letter(spark: SparkSession, data_dir: str, out_dir: str | None = None, main_topic: str = "orders_checked") -> DataFrame:
+def dead_letter(spark: SparkSession, data_dir: str, out_dir: str | None = None, main_topic: str = CHECKED_TOPIC) -> DataFrame:
     """Write decodable order records to ``main_topic`` and the rest to the dead-letter topic; return the latter.
 
     One pass and one partitioned write: each record goes to exactly one topic

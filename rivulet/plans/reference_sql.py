@@ -436,3 +436,78 @@ SELECT part_no, log_offset, is_valid,
             '[{"item": "VARCHAR", "count": "INTEGER", "amount": "DECIMAL(18,2)"}]') END AS line_items,
        CASE WHEN is_valid THEN ordered_at END AS ordered_at
 FROM v"""
+
+# ---------------------------------------------------------------- logs, streaks, peaks, baskets
+
+LOG_COMPLETENESS_SQL = r"""
+WITH recs AS (
+""" + "\n  UNION ALL ".join(f"SELECT topic, part_no, log_offset, log_ts FROM {t}" for t in (
+    "order_log", "order_log_next", "store_log", "greeting_log", "word_log", "alphabet_log")) + r"""),
+offsets AS (SELECT topic, part_no, log_offset, count(*) AS n, min(log_ts) AS a, max(log_ts) AS b FROM recs GROUP BY ALL),
+runs AS (SELECT *, log_offset - row_number() OVER (PARTITION BY topic, part_no ORDER BY log_offset) AS run FROM offsets)
+SELECT topic, part_no, min(log_offset) AS first_offset, max(log_offset) AS last_offset, CAST(sum(n) AS BIGINT) AS row_count,
+       CAST(sum(n - 1) AS BIGINT) AS repeat_count, min(a) AS first_ts, max(b) AS last_ts
+FROM runs GROUP BY topic, part_no, run"""
+
+WORD_STREAKS_SQL = _AGG_WORDS.rstrip() + r""",
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY log_ts, part_no, log_offset)
+          - row_number() OVER (PARTITION BY key, value ORDER BY log_ts, part_no, log_offset) AS run FROM kv),
+streaks AS (SELECT key, value, count(*) AS n, min((log_ts, part_no, log_offset)) AS began, min(log_ts) AS ts FROM numbered GROUP BY key, value, run)
+SELECT key, value AS word, n AS streak_length, ts AS started_at FROM streaks
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY n DESC, began) = 1"""
+
+STORE_PEAK_LOAD_SQL = "WITH " + TIMED_ORDERS_SQL + r""",
+windows AS (
+  SELECT location_id, event_time AS t, count(*) OVER w AS n, sum(final_amount) OVER w AS amount FROM timed
+  WINDOW w AS (PARTITION BY location_id ORDER BY event_time RANGE BETWEEN CURRENT ROW AND INTERVAL 29999 MILLISECOND FOLLOWING))
+SELECT location_id, t AS peak_start, n AS peak_orders, CAST(amount AS DECIMAL(28, 2)) AS peak_revenue FROM windows
+QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY n DESC, t) = 1"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = "WITH " + VALID_ORDERS_SQL + r""",
+lines AS (SELECT part_no, log_offset, order_type, unnest(json_extract(j, '$.orderLineItems[*].item')) AS item FROM valid),
+items AS (SELECT DISTINCT part_no, log_offset, order_type, item->>'$' AS item FROM lines WHERE json_type(item) = 'VARCHAR'),
+totals AS (SELECT order_type, count(*) AS n FROM valid GROUP BY ALL),
+single AS (SELECT order_type, item, count(*) AS n FROM items GROUP BY ALL),
+pairs AS (
+  SELECT a.order_type, a.item AS item_a, b.item AS item_b, count(*) AS n
+  FROM items a JOIN items b ON a.part_no = b.part_no AND a.log_offset = b.log_offset AND a.item < b.item GROUP BY ALL)
+SELECT p.order_type, item_a, item_b, p.n AS orders_both, a.n AS orders_a, b.n AS orders_b,
+       CAST(p.n * t.n AS DOUBLE) / (a.n * b.n) AS lift
+FROM pairs p JOIN single a ON a.order_type = p.order_type AND a.item = item_a
+JOIN single b ON b.order_type = p.order_type AND b.item = item_b JOIN totals t ON t.order_type = p.order_type"""
+
+# ---------------------------------------------------------------- orders won back, matches, orders with stores
+
+DEAD_LETTER_REPLAY_SQL = "WITH " + ORDER_FIELDS_SQL + r""",
+typed AS (
+  SELECT *, translate(regexp_replace(order_type, '^\s+|\s+$', '', 'g'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS meant
+  FROM checked WHERE is_object AND id_ok AND fa_ok AND time_ok AND ot_t = 'VARCHAR' AND json_type(j, '$.locationId') = 'VARCHAR'),
+good AS (SELECT *, order_type <> meant AS won FROM typed WHERE meant IN ('GENERAL', 'RESTAURANT'))
+SELECT location_id, meant AS order_type, count(*) FILTER (won) AS recovered_count,
+       CAST(sum(final_amount) FILTER (won) AS DECIMAL(28, 2)) AS recovered_revenue,
+       count(*) AS order_count, CAST(sum(final_amount) AS DECIMAL(28, 2)) AS revenue
+FROM good GROUP BY ALL HAVING count(*) FILTER (won) > 0"""
+
+ABBREVIATION_MATCHES_SQL = JOIN_STREAM_STREAM_SQL.replace("FROM l JOIN r", "FROM l LEFT JOIN r")
+
+# The orders of both order tables as one log, and the stores' records.
+_ALL_ORDERS_SQL = VALID_ORDERS_SQL.replace("FROM order_log WHERE", "FROM (FROM order_log UNION ALL FROM order_log_next) WHERE")
+_STORE_VERSIONS_SQL = r""",
+versions AS (
+  SELECT DISTINCT ON (part_no, log_offset) key AS store, log_ts AS ts, part_no AS p, log_offset AS o, payload IS NULL AS deleted, payload::JSON AS s
+  FROM store_log WHERE topic = 'stores' AND key IS NOT NULL AND (payload IS NULL OR (json_valid(payload) AND json_type(payload) = 'OBJECT')))
+"""
+ORDER_STORE_HISTORY_SQL = "WITH " + _ALL_ORDERS_SQL + _STORE_VERSIONS_SQL + r"""
+SELECT v.part_no, v.log_offset, order_id, location_id, order_type, final_amount,
+       s->>'$.address.addressLine1' AS address_line1, s->>'$.address.addressLine2' AS address_line2, s->>'$.address.city' AS city,
+       s->>'$.address.state' AS state, s->>'$.address.zip' AS zip, s->>'$.contactNum' AS contact_num
+FROM valid v LEFT JOIN versions ON store = location_id AND ts <= log_ts
+QUALIFY row_number() OVER (PARTITION BY v.part_no, v.log_offset ORDER BY ts DESC NULLS LAST, p DESC, o DESC) = 1"""
+
+STATE_SALES_SQL = "WITH " + _ALL_ORDERS_SQL + _STORE_VERSIONS_SQL + r""",
+current_ AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY store ORDER BY ts DESC, p DESC, o DESC) = 1),
+sales AS (SELECT location_id, count(*) AS n, sum(final_amount) AS amount FROM valid GROUP BY ALL)
+SELECT s->>'$.address.state' AS state, count(*) AS store_count, CAST(coalesce(sum(n), 0) AS BIGINT) AS order_count,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS revenue
+FROM current_ LEFT JOIN sales ON location_id = store WHERE NOT deleted GROUP BY ALL"""

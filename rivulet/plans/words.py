@@ -88,6 +88,18 @@ def agg_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.distinct_values_and_count(word_records(spark, data_dir, "aggregate"))
 
 
+def fold_words(spark: SparkSession, data_dir: str, fold: agg.Fold) -> DataFrame:
+    """Per key of the aggregate topic, the ``state`` that the caller's fold reaches over its words in arrival order."""
+    return agg.ordered_fold(word_records(spark, data_dir, "aggregate"), fold)
+
+
+def word_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's longest streak of the same word in a row, and when it began."""
+    best = F.col("state.best")
+    return fold_words(spark, data_dir, agg.longest_streak()).select(
+        "key", best["word"].alias("word"), best["length"].alias("streak_length"), best["since"].alias("started_at"))
+
+
 def word_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, ordered fold and distinct-word aggregate of the aggregate topic, one row per key.
 

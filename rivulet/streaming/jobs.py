@@ -104,6 +104,18 @@ def order_totals_table(base: str) -> ResultTable:
     return ResultTable(f"{base}/results/order_totals", ["location_id", "order_type"], _REVENUE_SCHEMA, sums=True)
 
 
+def recovered_totals(base: str) -> ResultTable:
+    """What orders won back from the dead letters add to an order-results job."""
+    return ResultTable(f"{base}/results/recovered_totals", ["location_id", "order_type"], _REVENUE_SCHEMA, sums=True)
+
+
+def order_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The stored count and revenue per store and type, orders won back later included."""
+    base = state_dir.rstrip("/")
+    both = order_totals_table(base).read(spark).unionByName(recovered_totals(base).read(spark))
+    return both.groupBy("location_id", "order_type").agg(F.sum("order_count").alias("order_count"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+
+
 def result_view(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     """A named result of an order-results job, e.g. ``general_orders_count`` or ``restaurant_orders_revenue``.
 
@@ -119,7 +131,7 @@ def result_view(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
         stored = window_results(spark, state_dir)
         query = query_window_count_by_type if measure == "count" else query_window_revenue_by_type
     else:
-        stored = order_totals_table(state_dir.rstrip("/")).read(spark)
+        stored = order_totals(spark, state_dir)
         query = query_count_by_type if measure == "count" else query_revenue_by_type
     return query(spark, None, result_type, stored=stored)
 
@@ -233,9 +245,13 @@ def store_directory_upsert(spark: SparkSession, data_dir: str, state_dir: str |
                       F.col("payload").isNull().alias("deleted"))
     latest = s.groupBy(F.col("key").alias("location_id")).agg(F.max_by(fields, arrival).alias("s"))
     latest = latest.select("location_id", *[F.col("s")[c].alias(c) for c in STORE_COLUMNS + ["updated_at", "deleted"]])
-    table = ResultTable(f"{base}/directory", ["location_id"], _STORE_SCHEMA)
-    run_into_table(latest, table, f"{base}/checkpoint")
-    return table.read(spark).where(~F.col("deleted")).drop("deleted")
+    run_into_table(latest, ResultTable(f"{base}/directory", ["location_id"], _STORE_SCHEMA), f"{base}/checkpoint")
+    return open_stores(spark, base)
+
+
+def open_stores(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The stored directory of a :func:`store_directory_upsert` job, deleted stores left out."""
+    return ResultTable(f"{state_dir.rstrip('/')}/directory", ["location_id"], _STORE_SCHEMA).read(spark).where(~F.col("deleted")).drop("deleted")
 
 
 # ---------------------------------------------------------------- revenue with store details
@@ -243,9 +259,7 @@ def store_directory_upsert(spark: SparkSession, data_dir: str, state_dir: str |
 def revenue_with_store(spark: SparkSession, state_dir: str) -> DataFrame:
     """Stored order totals with each store's current address and phone, as both stand now."""
     base = state_dir.rstrip("/")
-    totals = order_totals_table(f"{base}/orders").read(spark)
-    stores = ResultTable(f"{base}/stores/directory", ["location_id"], _STORE_SCHEMA).read(spark).where(~F.col("deleted"))
-    return totals.join(stores, "location_id").select("location_id", "order_type", "order_count", "revenue", *STORE_COLUMNS)
+    return order_totals(spark, f"{base}/orders").join(open_stores(spark, f"{base}/stores"), "location_id").select("location_id", "order_type", "order_count", "revenue", *STORE_COLUMNS)
 
 
 def revenue_with_store_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

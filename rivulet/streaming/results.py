@@ -60,9 +60,13 @@ class ResultTable:
         self.compact(updates.sparkSession, batch_id - 1)
         self._write(updates, batch_id, 1)
 
+    def batches(self, spark: SparkSession) -> int:
+        """The number of the next batch, for tables that no streaming query numbers."""
+        return max((last for last, _, _ in self._complete(spark, None)), default=-1) + 1
+
     def append(self, updates: DataFrame) -> None:
-        """Store rows as the next batch, for tables that no streaming query numbers."""
-        self.write_batch(updates, max((last for last, _, _ in self._complete(updates.sparkSession, None)), default=-1) + 1)
+        """Store rows as the next batch."""
+        self.write_batch(updates, self.batches(updates.sparkSession))
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Store the whole table as it is after a batch."""

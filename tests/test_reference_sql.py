@@ -5,9 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans import alphabets, greetings, order_records, orders, stores, words
+from rivulet.plans import alphabets, greetings, log_quality, order_records, orders, store_reports, stores, words
 from rivulet.plans import reference_sql as R
-from rivulet.streaming import backfill, jobs, pipelines
+from rivulet.streaming import backfill, jobs, matching, pipelines, replay, store_streams
 
 from compare import assert_same
 
@@ -62,6 +62,14 @@ CASES = {
     "window_sliding_count": (words.window_sliding_count, R.WINDOW_SLIDING_COUNT_SQL),
     "join_stream_table": (alphabets.join_stream_table, R.JOIN_STREAM_TABLE_SQL),
     "join_stream_stream": (alphabets.join_stream_stream, R.JOIN_STREAM_STREAM_SQL),
+    "log_completeness": (log_quality.log_completeness, R.LOG_COMPLETENESS_SQL),
+    "word_streaks": (words.word_streaks, R.WORD_STREAKS_SQL),
+    "store_peak_load": (store_reports.store_peak_load, R.STORE_PEAK_LOAD_SQL),
+    "items_bought_together": (store_reports.items_bought_together, R.ITEMS_BOUGHT_TOGETHER_SQL),
+    "dead_letter_replay": (replay.dead_letter_replay, R.DEAD_LETTER_REPLAY_SQL),
+    "abbreviation_match_stream": (matching.abbreviation_match_stream, R.ABBREVIATION_MATCHES_SQL),
+    "order_store_history_stream": (store_streams.order_store_history_stream, R.ORDER_STORE_HISTORY_SQL),
+    "state_sales_stream": (store_streams.state_sales_stream, R.STATE_SALES_SQL),
     "merge": (greetings.merge, R.MERGE_SQL),
     "filter": (greetings.filter_greetings, R.FILTER_SQL),
     "filter_not": (greetings.filter_not, R.FILTER_NOT_SQL),
