@@ -30,14 +30,13 @@ def test_routing_writes_one_folder_per_topic(spark, tmp_path):
     assert raw == '{"locationId":"store_1","finalAmount":27.00}'
 
 
-def test_greetings_topic_round_trips(spark, tmp_path):
+def test_greetings_topic_escapes_text_and_keeps_a_missing_time(spark, tmp_path):
     d, out = str(tmp_path / "in"), str(tmp_path / "out")
-    msg = '{"message":"¿Dónde está el puerto?","timeStamp":"2026-03-02T10:00:00.123456"}'
-    write_log(spark, d, "greeting_log", keyed("greetings_spanish", [(None, msg)]))
+    write_log(spark, d, "greeting_log", keyed("greetings", [("k", '{"timeStamp":null,"message":"a \\"b\\"\\n\\u00df\\\\"}')]))
     greetings.write_greetings_uppercase(spark, d, out)
     [row] = spark.read.parquet(out).collect()
-    assert row["topic"] == "greetings_uppercase"
-    assert json.loads(row["payload"]) == {"message": "¿DÓNDE ESTÁ EL PUERTO?", "timeStamp": "2026-03-02T10:00:00.123456"}
+    assert (row["topic"], row["key"]) == ("greetings_uppercase", "k")
+    assert json.loads(row["payload"]) == {"message": 'A "B"\nSS\\', "timeStamp": None}
 
 
 def test_publish_assigns_stable_partitions_and_dense_offsets(spark, tmp_path):
@@ -55,6 +54,15 @@ def test_publish_assigns_stable_partitions_and_dense_offsets(spark, tmp_path):
     assert all(r["lo"] == 0 and r["hi"] == r["n"] - 1 for r in offsets)
 
 
+def test_store_topic_takes_stores_with_a_text_id_only(spark, tmp_path):
+    from rivulet.streaming import jobs
+
+    d = str(tmp_path / "in")
+    store = '{"locationId":%s,"address":null,"contactNum":"007"}'
+    write_log(spark, d, "store_log", keyed("stores", [(None, store % x) for x in ("17", '"17"', "null", '{"a":1}', "true")]))
+    assert [tuple(r) for r in jobs.sink_topic(spark, d).collect()] == [(0, 1, None, store % '"17"')]
+
+
 def test_dead_letters_beside_main_output(spark, tmp_path):
     d, out = str(tmp_path / "in"), str(tmp_path / "out")
     write_log(spark, d, "order_log", keyed("orders", [("1", GENERAL), ("2", "{bad"), ("3", ""), ("4", None)]))
