@@ -34,13 +34,15 @@ LEAST_DOCUMENTS, LEXICON = 3, 1 << 16
 TOXIC = 0.7
 
 #: Letters that a character can stand for in a disguised word.
-LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"}
+LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gbi", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"}
 _MARKS = set("*.-_~^#%&=/\\'\"`:;,")
 _KEEP_MARK_COST, _KEEP_COST, _SWAP_COST, _DOUBLE_COST = 1.0, 6.0, 1.0, 0.5
 
-_SPACED = re.compile(r"(?<![^\W_])(?:[^\W\d_]|[013457@$!|])(?:([ .\-_*])(?:[^\W\d_]|[013457@$!|])){3,}(?![^\W_])")
+#: Four or more single characters with up to three spaces or marks between them.
+_SPACED = re.compile(r"(?<![^\W_])(?:[^\W\d_]|[0-9@$!|+(€])(?:[ .\-_*]{1,3}(?:[^\W\d_]|[0-9@$!|+(€])){3,}(?![^\W_])")
+_GAPS = re.compile(r"[ .\-_*]+")
 _RUN = re.compile(r"([^\W\d_])\1\1")
-_EDGE = re.compile(r"^[^\w@$!|+€]+|[!?.,;:)\]\"'*&%#]+$|([^\w])\1\1+$")
+_OPENING, _CLOSING = set("@$!|+€"), set("!?.,;:)]\"'*&%#")
 #: Words with anything but letters in them, apart from punctuation at their ends.
 _MIXED = re.compile(r"(?<!\S)[^\w\s@$!|+€*]*+[^\W\d_]*+(?![!?.,;:)\]\"'*&%#]*+(?!\S))\S++")
 _REPEATED = re.compile(r"(?<![^\W_])[^\W_]*([^\W\d_])\1\1[^\W_]*")
@@ -103,7 +105,10 @@ def restore_word(word: str, costs: np.ndarray) -> str:
         for (a, b), (cost, text) in paths.items():
             for letters, extra in options:
                 x, y, total = a, b, cost + extra
-                for letter in letters:
+                if len(letters) > 3:  # in a long run every letter after the third costs the same
+                    z = _code(letters[0])
+                    total += (len(letters) - 3) * costs[z, z, z]
+                for letter in letters[:3]:
                     z = _code(letter)
                     total += costs[x, y, z]
                     x, y = y, z
@@ -117,16 +122,38 @@ def restore_word(word: str, costs: np.ndarray) -> str:
     return "".join(reversed(parts))
 
 
+def _core(word: str) -> str:
+    """A word without the marks before it and the punctuation, or three and more equal marks, after it."""
+    start, end = 0, len(word)
+    while start < end and not (word[start].isalnum() or word[start] == "_" or word[start] in _OPENING):
+        start += 1
+    while start < end:
+        last, run = word[end - 1], 1
+        if last not in _CLOSING:
+            if last.isalnum() or last == "_":
+                break
+            while run < end - start and word[end - 1 - run] == last:
+                run += 1
+            if run < 3:
+                break
+        end -= run
+    return word[start:end]
+
+
+def _spaced(match: re.Match, word: callable) -> str:
+    """The word behind spaced-out characters; numbers and signs with fewer than two letters among them stay."""
+    joined = _GAPS.sub("", match[0])
+    return word(joined) if sum(map(str.isalpha, joined)) > 1 else match[0]
+
+
 def restore(text: str | None, word: callable) -> str:
     """Undo disguises in a text; ``word`` restores one word."""
     if not text:
         return ""
-    text = _SPACED.sub(lambda m: word(m[0].replace(m[1], "")), text)
+    text = _SPACED.sub(lambda m: _spaced(m, word), text)
 
     def plain(m: re.Match) -> str:
-        core = m[0]
-        while (cut := _EDGE.sub("", core)) != core:
-            core = cut
+        core = _core(m[0])
         if core.isalpha() and not _RUN.search(core) or len(core) < 3 or not any(c.isalpha() for c in core) or sum(c.isalpha() or c in LOOK_ALIKES or c in _MARKS for c in core) < len(core):
             return m[0]
         return m[0].replace(core, word(core), 1)

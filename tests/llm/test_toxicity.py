@@ -1,6 +1,8 @@
 """Restoring disguised words and held-out accuracy. The disguised insults are made up for the test."""
 
+import itertools
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -55,6 +57,40 @@ def test_long_words_and_words_mostly_in_digits_are_restored(word, disguise, plai
     assert toxicity.restore(disguise, word) == plain
 
 
+@pytest.mark.parametrize("disguise, plain", [("s h i +", "shit"), ("s  h  i  t", "shit"), ("s h 6 t", "shit"), ("s.h i.t", "shit"), ("1 2 3 4 5", "1 2 3 4 5")])
+def test_letters_apart_are_joined_whatever_lies_between(word, disguise, plain):
+    assert toxicity.restore(disguise, word) == plain
+
+
+@pytest.mark.parametrize("mark", "!-*.+a1_(")
+def test_a_megabyte_of_one_mark_takes_no_time(word, mark):
+    start = time.perf_counter()
+    toxicity.restore("so" + mark * 1_000_000 + "n", word)
+    toxicity.restore("so " + mark * 1_000_000, word)
+    assert time.perf_counter() - start < 4
+
+
+def test_search_equals_trying_every_reading(word, spark):
+    """The best path of short words, against all combinations of what their characters can stand for."""
+    costs = toxicity.letter_costs(spark.createDataFrame([("shit idiot stupid tool kit " * 40,)], "text string"))
+    rng = random.Random(4)
+
+    def cost(text, extra):
+        a = b = 0
+        for c in text:
+            extra += costs[a, b, toxicity._code(c)]
+            a, b = b, toxicity._code(c)
+        return extra + costs[a, b, 0]
+
+    for _ in range(60):
+        disguise = "".join(rng.sample("sh1t0l5ku3p4d7", rng.randrange(2, 6)))
+        options = [[(c, 0.0)] if c.isalpha() else [(x, toxicity._SWAP_COST) for x in toxicity.LOOK_ALIKES[c]] + [(c, toxicity._KEEP_COST)] for c in disguise]
+        best = min(cost("".join(x for x, _ in path), sum(e for _, e in path)) for path in itertools.product(*options))
+        found = toxicity.restore_word(disguise, costs)
+        kept = sum(toxicity._KEEP_COST if x == c else toxicity._SWAP_COST for x, c in zip(found, disguise) if not c.isalpha())
+        assert abs(cost(found, kept) - best) < 1e-9
+
+
 def test_held_out_accuracy(spark, rows):
     df = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(5000, None, None), (5001, "", "")], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 5] + [(5000, None), (7777, 1)], "doc_id long, toxic int")
