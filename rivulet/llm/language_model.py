@@ -1,16 +1,18 @@
 """Scoring texts with a word-pair language model held in a log-frequency Bloom filter.
 
-Counts of words and word pairs are gathered from all training texts. Pair counts
-are rounded to levels that grow by half each and put into Bloom filters: a pair of
-level ``k`` is inserted once for every level up to ``k``. A reader probes levels
-upward until one is missing and so gets the rounded count back. The filter is a
-table of segments that grows with the number of pairs. It is never brought
-together in one place: texts send the pairs they look up to the segments. Only the
-most frequent words and pairs are broadcast, with exact counts.
-
-A pair's probability is its share of its first word's occurrences. The share of
-pairs met only once, measured over the whole corpus for first words of like
-frequency, goes to the add-one model of single words.
+Counts of words and word pairs are gathered from all training texts. Pair counts are
+rounded to levels, exact up to ten and then within a twentieth, and put into Bloom
+filters: a pair of level ``k`` is inserted once for every level up to ``k``. A reader
+probes levels upward until one is missing and so gets the rounded count back. The
+filter is a table of segments that grows with the number of tokens. It is never
+brought together in one place: texts send the pairs they look up to the segments.
+Frequent words and pairs are broadcast besides, which saves most lookups and changes
+no score.
+
+After a word seen ``n`` times, the chance of the next is its share of what followed,
+mixed with the add-one model of single words, which counts like ``prior`` further
+occurrences. So the chances of all next words add up to one, but for the rounding of
+counts. How much the prior counts comes from how many pairs were met only once.
 """
 
 from __future__ import annotations
@@ -26,38 +28,38 @@ from pyspark.sql import functions as F
 from rivulet.llm import hashing, packed
 from rivulet.session import materialize
 
-#: Bits per filter entry that keep chance hits near one in a thousand with six probes.
-_BITS_PER_ENTRY = 16
-_PROBES = 6
-#: Words whose exact counts are broadcast: at most so many, the most frequent ones.
+#: Bits per filter entry that keep chance hits near one in ten thousand with twelve probes.
+_BITS_PER_ENTRY = 20
+_PROBES = 12
+#: Words and pairs whose counts are broadcast, at most: the most frequent ones.
 HOT_WORDS = 1 << 19
-#: Pairs whose exact counts are broadcast, at most.
 HOT_PAIRS = 1 << 20
-_STEP = 1.5
-_LEVELS = 72
-_LOWEST = 2  # the level of pairs met twice
+#: Tokens for each filter segment, about; small corpora get a few smaller ones.
+_SEGMENT_TOKENS, _LEAST_SEGMENTS = 1 << 21, 16
+#: The least count of every level, and the count that stands for it.
+_FLOORS = np.unique(np.concatenate([np.arange(1, 11), np.ceil(10 * 1.1 ** np.arange(1, 280)).astype(np.int64)]))
+_COUNTS = np.concatenate([[0], np.where(_FLOORS < 10, _FLOORS, np.sqrt(_FLOORS * np.append(_FLOORS[1:] - 1.0, _FLOORS[-1])))])
 _END = np.uint64(0x5EED0FE2D)  # the hash that stands for a text's end
-_LOW = np.uint64((1 << 52) - 1)
-_TALLY = pa.list_(pa.struct([("cell", pa.int32()), ("tokens", pa.float64()), ("pairs", pa.int64())]))
+_KEY = np.uint64((1 << 58) - 1)
 
 
 class Model(NamedTuple):
-    """Exact counts of hot words and pairs for the workers, and the table of filter segments for all other pairs."""
+    """Counts of hot words and pairs for the workers, and the table of filter segments for all pairs."""
 
     tokens: int
     types: int
+    prior: float
     hot: np.ndarray
     hot_counts: np.ndarray
     hot_pairs: np.ndarray
-    hot_pair_counts: np.ndarray
-    pair_means: np.ndarray
-    backoff: np.ndarray
+    hot_pair_levels: np.ndarray
     segments: DataFrame | None
     buckets: int
 
 
 def _level(count: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(np.maximum(count, 1)) / np.log(_STEP) + 1e-9).astype(np.int64) + 1
+    """The level of each count: one for a single occurrence, zero for none."""
+    return np.searchsorted(_FLOORS, count, "right")
 
 
 def _tokens(w: hashing.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -90,60 +92,42 @@ def _find(hot: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(hot[at] == keys, counts[at], 0)
 
 
-def _context(count: np.ndarray) -> np.ndarray:
-    """Frequency class of a pair's first word; all words that are not hot share class zero."""
-    return np.where(count > 0, np.log2(np.maximum(count, 1)).astype(np.int64) + 1, 0)
-
-
-def _send_pairs(hot, buckets: int):
-    """Counted pairs of each slice. The top bits of a key carry the class and the count."""
+def _send_pairs(buckets: int):
+    """Counted pairs of each slice. The top bits of a key carry the count."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = hot.value
         for batch in batches:
             for w in hashing.words(batch.column(0), hashing.SPACED_LOWER):
                 tokens, first = _tokens(w)
-                distinct, back = np.unique(tokens, return_inverse=True)
-                before = _context(_find(keys, counts, distinct))[back]
                 pair = np.ones(len(tokens), bool)
                 pair[first[:-1]] = False
-                pair = np.flatnonzero(pair)
-                if not len(pair):
+                if not pair.any():
                     continue
-                bucket = hashing.mix(_pair_keys(tokens)[pair])
-                tagged = (bucket & _LOW) | (before[pair - 1].astype(np.uint64) << np.uint64(52))
-                tagged, n = np.unique(tagged, return_counts=True)
-                repeats = (n + 61) // 62  # six bits hold a count
+                keys, n = np.unique(hashing.mix(_pair_keys(tokens)[pair]) & _KEY, return_counts=True)
+                repeats = (n + 62) // 63  # six bits hold a count
                 last = np.cumsum(repeats) - 1
-                sent = np.full(last[-1] + 1, 62, np.uint64)
-                sent[last] = n - 62 * (repeats - 1)
-                tagged = np.repeat(tagged, repeats)
-                yield packed.deal(((tagged & _LOW) % np.uint64(buckets)).astype(np.int64), {"pairs": tagged | (sent << np.uint64(58))})
+                sent = np.full(last[-1] + 1, 63, np.uint64)
+                sent[last] = n - 63 * (repeats - 1)
+                keys = np.repeat(keys, repeats)
+                yield packed.deal((keys % np.uint64(buckets)).astype(np.int64), {"pairs": keys | (sent << np.uint64(58))})
 
     return send
 
 
 def _sum_pairs(most: int):
-    """Total counts of a bucket's pairs, as a filter of those met twice.
-
-    Also gives the ``most`` frequent ones as they are, and tokens and pairs by class and level.
-    """
+    """A bucket's pairs as a filter segment, the number of those met once, and the ``most`` frequent ones as they are."""
 
     def total_pairs(table: pa.Table) -> pa.Table:
         sent = packed.gather(table["pairs"], np.uint64)
-        sent = sent[np.argsort(sent & _LOW)]
-        keys = sent & _LOW
+        sent = sent[np.argsort(sent & _KEY)]
+        keys = sent & _KEY
         at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         total = np.add.reduceat((sent >> np.uint64(58)).astype(np.int64), at)
-        kind = ((sent[at] >> np.uint64(52)) & np.uint64(63)).astype(np.int64)
-        kept = total > 1
-        levels = _level(total)
-        cell, back = np.unique(kind * _LEVELS + levels * kept, return_inverse=True)
-        tally = [{"cell": c, "tokens": t, "pairs": p} for c, t, p in zip(cell.tolist(), np.bincount(back, total).tolist(), np.bincount(back).tolist())]
-        keys, total = keys[at][kept], total[kept]
-        top = np.argsort(-total, kind="stable")[:most]
-        return pa.table({"bucket": table["bucket"][:1], "bits": [_fill(keys, levels[kept])], "tally": pa.array([tally], _TALLY),
-                         "hot": [packed.pack(keys[top])], "hot_counts": [packed.pack(total[top])]})
+        bits = _fill(keys[at], _level(total))
+        top = keys[at][np.argsort(-total, kind="stable")[:most]]
+        levels = _probe(np.frombuffer(bits, np.uint8), top)  # what a lookup would find, chance hits included
+        return pa.table({"bucket": table["bucket"][:1], "bits": [bits], "once": pa.array([int((total == 1).sum())], pa.int64()),
+                         "hot": [packed.pack(top)], "hot_levels": [packed.pack(levels)]})
 
     return total_pairs
 
@@ -161,19 +145,18 @@ def _place(spread: np.ndarray, probe: int, size: int) -> np.ndarray:
 
 def _fill(keys: np.ndarray, levels: np.ndarray) -> bytes:
     """A filter segment with room for every level of every key."""
-    times = levels - _LOWEST + 1
-    level = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + _LOWEST
-    bits = np.zeros((len(level) * _BITS_PER_ENTRY // 8 + 1) * 8, bool)
-    spread = _spread(np.repeat(keys, times), level)
-    for probe in range(_PROBES):
-        bits[_place(spread, probe, len(bits))] = True
+    bits = np.zeros((int(levels.sum()) * _BITS_PER_ENTRY // 8 + 1) * 8, bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        spread = _spread(keys[levels >= level], level)
+        for probe in range(_PROBES):
+            bits[_place(spread, probe, len(bits))] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
 def _probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each key by repeated membership probes, zero if the lowest one is missing."""
     found, active = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for level in range(_LOWEST, _LEVELS):
+    for level in range(1, len(_FLOORS) + 1):
         spread = _spread(keys[active], level)
         for probe in range(_PROBES):  # most keys are out after one or two
             at = _place(spread, probe, len(bits) * 8)
@@ -185,6 +168,19 @@ def _probe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def _prior(words: list[tuple[int, int]], once: int) -> float:
+    """The weight of single words with which as many pairs are expected to be new as were met once.
+
+    ``words`` has the number of words of like frequency, and their occurrences.
+    """
+    low, high = 1e-3, 1e6
+    for _ in range(60):
+        middle = (low * high) ** 0.5
+        new = sum(n * middle / (n / number + middle) for number, n in words)
+        low, high = (middle, high) if new < once else (low, middle)
+    return low
+
+
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """Count the words and pairs of the column ``text``; returns the model and the exact word counts.
 
@@ -195,43 +191,34 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     spark = texts.sparkSession
     texts = texts.select(F.col("text").cast("string").alias("text"))
     counts = materialize(texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    level = (F.floor(F.log("n") / np.log(_STEP) + 1e-9) + 1).cast("int")
-    by_level = {r.level: (r.words, r.n) for r in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()}
-    hot_level, room = _LEVELS, HOT_WORDS
-    while hot_level > 1 and (room := room - by_level.get(hot_level - 1, (0, 0))[0]) >= 0:
-        hot_level -= 1
-    top = counts.where(level >= hot_level).toArrow()
+    size = F.floor(F.log2("n") * 2).cast("int")
+    by_size = {r["size"]: (r["words"], r["n"]) for r in counts.groupBy(size.alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()}
+    tokens, types = (sum(x[k] for x in by_size.values()) for k in (1, 0))
+    least, room = 128, HOT_WORDS
+    while least > 0 and (room := room - by_size.get(least - 1, (0, 0))[0]) >= 0:
+        least -= 1
+    top = counts.where(size >= least).toArrow()
     hot, hot_counts = np.asarray(top["word"]).view(np.uint64), np.asarray(top["n"])
     order = np.argsort(hot)
-    hot, hot_counts = hot[order], hot_counts[order]
-
-    shared = spark.sparkContext.broadcast((hot, hot_counts))
-    buckets = packed.bucket_count(spark)
-    pairs = materialize(texts.mapInArrow(_send_pairs(shared, buckets), "bucket int, pairs binary").groupBy("bucket").applyInArrow(
-        _sum_pairs(HOT_PAIRS // buckets), "bucket int, bits binary, tally array<struct<cell:int, tokens:double, pairs:long>>, hot binary, hot_counts binary"))
-    mass, number = np.zeros((64, _LEVELS)), np.zeros(_LEVELS)
-    for r in pairs.select(F.inline("tally")).groupBy("cell").agg(F.sum("tokens").alias("tokens"), F.sum("pairs").alias("pairs")).collect():
-        kind, at = divmod(r["cell"], _LEVELS)
-        mass[kind, at] = r["tokens"]
-        number[at] += r["pairs"]
-    top = pairs.select("hot", "hot_counts").toArrow()
-    hot_pairs, hot_pair_counts = packed.gather(top["hot"], np.uint64), packed.gather(top["hot_counts"], np.int64)
-    order = np.argsort(hot_pairs)
 
-    kept, total = mass[:, _LOWEST:].sum(1), mass.sum(1)
-    tokens, types = (sum(x[k] for x in by_level.values()) for k in (1, 0))
-    return Model(tokens, types, hot, hot_counts, hot_pairs[order], hot_pair_counts[order], mass.sum(0) / np.maximum(number, 1),
-                 # a class without pairs of its own gives half its mass to single words
-                 np.where(total > 0, np.maximum(1 - kept / np.maximum(total, 1), 1e-4), 0.5), pairs.select("bucket", "bits"), buckets), counts
+    buckets = max(tokens // _SEGMENT_TOKENS, _LEAST_SEGMENTS)
+    pairs = materialize(texts.mapInArrow(_send_pairs(buckets), "bucket int, pairs binary").groupBy("bucket").applyInArrow(
+        _sum_pairs(HOT_PAIRS // buckets), "bucket int, bits binary, once long, hot binary, hot_levels binary"))
+    once = pairs.agg(F.sum("once")).first()[0] or 0
+    top = pairs.select("hot", "hot_levels").toArrow()
+    hot_pairs, hot_levels = packed.gather(top["hot"], np.uint64), packed.gather(top["hot_levels"], np.int64)
+    by_key = np.argsort(hot_pairs)
+    return Model(tokens, types, _prior(list(by_size.values()), once), hot[order], hot_counts[order], hot_pairs[by_key], hot_levels[by_key],
+                 pairs.select("bucket", "bits"), buckets), counts
 
 
-def _gain(pair: np.ndarray, before: np.ndarray, single: np.ndarray) -> np.ndarray:
-    """What a stored pair adds to the log chance ``single`` that its second word has without it."""
-    return np.log10(np.minimum(np.minimum(pair / before, 1) * (1 - single) + single, 1) / single)
+def _gain(level: np.ndarray, n: np.ndarray, m: Model) -> np.ndarray:
+    """What a stored pair adds to the log chance that its second word, seen ``n`` times, has without it."""
+    return np.log10(1 + _COUNTS[level] * (m.tokens + m.types + 1) / (m.prior * (n + 1)))
 
 
 def _score(shared):
-    """Per text: the exact terms of its hot words and pairs, and its other words with their numbers."""
+    """Per text: the terms of its hot words and pairs, and its other words with their numbers."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: Model = shared.value
@@ -241,16 +228,14 @@ def _score(shared):
                 rows = len(first) - 1
                 row = np.repeat(np.arange(rows), np.diff(first))
                 distinct, back = np.unique(tokens, return_inverse=True)
-                exact = _find(m.hot, m.hot_counts, distinct)
-                n = exact[back]
-                before = np.append(0, n[:-1])
-                share = m.backoff[_context(before)]
-                gain = np.log10(share)
-                pair = np.where((n > 0) & (before > 0), _find(m.hot_pairs, m.hot_pair_counts, hashing.mix(_pair_keys(tokens)) & _LOW), 0)
-                at = np.flatnonzero(pair)
-                gain[at] += _gain(pair[at], before[at], share[at] * (n[at] + 1) / (m.tokens + m.types + 1))
-                gain[first[:-1]] = 0
+                n = _find(m.hot, m.hot_counts, distinct)[back]
+                gain = np.log10(m.prior / (n + m.prior))
+                gain[first[1:] - 1] = 0  # nothing follows the end
                 hot = n > 0
+                level = _find(m.hot_pairs, m.hot_pair_levels, hashing.mix(_pair_keys(tokens)) & _KEY) * hot
+                level[first[:-1]] = 0
+                at = np.flatnonzero(level)
+                gain[at] += _gain(level[at], n[at], m)
                 # other words, once for each text that has them
                 other = np.flatnonzero(~hot)
                 pair, times = np.unique(row[other] * len(distinct) + back[other], return_counts=True)
@@ -281,8 +266,8 @@ def _send_lookups(shared):
                 hot = _find(m.hot, np.arange(1, len(m.hot) + 1), distinct)
                 word = np.where(hot > 0, (hot - 1).astype(np.uint64), distinct)[back]
                 hot = hot[back] > 0
-                keys = hashing.mix(_pair_keys(tokens)) & _LOW
-                ask = ~(hot & np.append(False, hot[:-1]) & (_find(m.hot_pairs, m.hot_pair_counts, keys) > 0))
+                keys = hashing.mix(_pair_keys(tokens)) & _KEY
+                ask = ~(hot & (_find(m.hot_pairs, m.hot_pair_levels, keys) > 0))
                 ask[first[:-1]] = False
                 ask = np.flatnonzero(ask)
                 if len(ask):
@@ -293,7 +278,7 @@ def _send_lookups(shared):
 
 
 def _look_up(shared):
-    """Look pairs up in their segment: gains dealt out by text, and stored pairs with a word that is not hot, whose count is yet to be found."""
+    """Look pairs up in their segment: gains dealt out by text, and stored pairs whose second word is not hot, so that its count is yet to be found."""
 
     def look_up(table: pa.Table) -> pa.Table:
         m: Model = shared.value
@@ -304,20 +289,13 @@ def _look_up(shared):
         place = np.where(hot, words, 0).astype(np.int64)
         if len(m.hot):
             words = np.where(hot, m.hot[place], words)
-        keys = hashing.mix(hashing.windows(words.reshape(-1), 2)[::2]) & _LOW
+        keys = hashing.mix(hashing.windows(words.reshape(-1), 2)[::2]) & _KEY
         level = _probe(np.frombuffer(bits[0], np.uint8), keys) if bits else np.zeros(len(doc), np.int64)
-        at = np.flatnonzero(level)
-        doc, words, hot, pair = doc[at], words[at], hot[at], m.pair_means[level[at]]
-        n = np.where(hot, m.hot_counts[place[at]], 0) if len(m.hot) else np.zeros((len(at), 2), np.int64)
-        share = m.backoff[_context(n[:, 0])]
-        both = hot.all(1)
-        ids, back = np.unique(doc[both], return_inverse=True)
-        gain = np.bincount(back, _gain(pair[both], n[both, 0], share[both] * (n[both, 1] + 1) / (m.tokens + m.types + 1)), len(ids))
-        # a hot word's count is known; in its stead the other word is looked up, so that no key is frequent
-        ask, n, words = ~both, n[~both], np.where(hot, words[:, ::-1], words)[~both].view(np.int64)
-
-        gains = packed.deal(ids % m.buckets, {"doc": ids, "gain": gain.astype(float)})
-        pairs = {"doc_id": doc[ask], "pair": pair[ask], "share": share[ask], "first": words[:, 0], "second": words[:, 1], "n_first": n[:, 0], "n_second": n[:, 1]}
+        known, rare = np.flatnonzero((level > 0) & hot[:, 1]), np.flatnonzero((level > 0) & ~hot[:, 1])
+        ids, back = np.unique(doc[known], return_inverse=True)
+        n = m.hot_counts[place[known, 1]] if len(m.hot) else np.zeros(0, np.int64)
+        gains = packed.deal(ids % m.buckets, {"doc": ids, "gain": np.bincount(back, _gain(level[known], n, m), len(ids)).astype(float)})
+        pairs = {"doc_id": doc[rare], "pair": _COUNTS[level[rare]], "word": words[rare, 1].view(np.int64)}
         return pa.concat_tables([pa.Table.from_batches([gains]), pa.table(pairs)], promote_options="default")
 
     return look_up
@@ -335,35 +313,32 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     Takes ``doc_id`` and ``text``. Returns one row per document: ``doc_id,
     n_tokens`` (words and the end), ``n_known`` (tokens seen in training),
     ``base_score`` and ``score``, both log10 probabilities. A null or empty text
-    is its end token alone. Exact counts of words outside the broadcast ones
-    come from joins with ``counts``, one row for each such word of a text and
-    one for each stored pair that has such a word.
+    is its end token alone. ``doc_id`` must be unique: rows with the same id get the
+    sum of their parts. Counts of words outside the broadcast ones come from joins
+    with ``counts``, one row for each such word of a text and one for each stored
+    pair that ends in such a word.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model._replace(segments=None))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = materialize(docs.mapInArrow(
         _score(shared), "doc_id long, n_tokens long, hot_known long, hot_score double, hot_gain double, words array<long>, times array<long>"))
+    n, size, prior = F.col("n"), float(model.tokens + model.types + 1), F.lit(model.prior)
+    # The end of a text has no next word to share its chance with; it is the only token that comes once in each text.
+    follows = F.when(F.col("word") == F.lit(int(_END)), 0.0).otherwise(F.log10(prior / (n + prior)))
     rare = (parts.select("doc_id", F.explode(F.arrays_zip("words", "times")).alias("w")).select("doc_id", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-            .join(counts, "word").groupBy("doc_id").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("terms")))
+            .join(counts, "word").groupBy("doc_id").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(n + 1.0)).alias("terms"), F.sum(F.col("times") * follows).alias("shares")))
 
     asked = docs.mapInArrow(_send_lookups(shared), "bucket int, doc binary, first binary, second binary")
     found = materialize(asked.unionByName(model.segments, allowMissingColumns=True).groupBy("bucket").applyInArrow(
-        _look_up(shared), "bucket int, doc binary, gain binary, doc_id long, pair double, share double, first long, second long, n_first long, n_second long"))
-    size = float(model.tokens + model.types + 1)
-    a, b = (counts.select(F.col("word").alias(x), F.col("n").alias(f"{x}_count")) for x in ("first", "second"))
-    before, n = (F.when(F.col(f"n_{x}") > 0, F.col(f"n_{x}")).otherwise(F.col(f"{x}_count")) for x in ("first", "second"))
-    single = F.col("share") * (n + 1) / size
-    chance = F.least(F.least(F.col("pair") / before, F.lit(1.0)) * (1 - single) + single, F.lit(1.0))
-    # a word met once has no pair met twice: such a hit is by chance
-    gains = (found.where("pair is not null").join(a, "first").join(b, "second").where((before > 1) & (n > 1)).select("doc_id", F.log10(chance / single).alias("gain"))
+        _look_up(shared), "bucket int, doc binary, gain binary, doc_id long, pair double, word long"))
+    gains = (found.where("pair is not null").join(counts, "word").select("doc_id", F.log10(1 + F.col("pair") * size / (prior * (n + 1))).alias("gain"))
              .union(found.where("doc is not null").select("bucket", "doc", "gain").groupBy("bucket").applyInArrow(_sum_gains, "doc_id long, gain double")).groupBy("doc_id").agg(F.sum("gain").alias("gain")))
 
-    norm = float(np.log10(size))
-    base = F.col("hot_score") + F.coalesce("terms", F.lit(0.0)) - F.col("n_tokens") * norm
+    base = F.col("hot_score") + F.coalesce("terms", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(size))
     return parts.join(rare, "doc_id", "left").join(gains, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("hot_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        base.alias("base_score"), (base + F.col("hot_gain") + F.coalesce("gain", F.lit(0.0))).alias("score"))
+        base.alias("base_score"), (base + F.col("hot_gain") + F.coalesce("shares", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def score_held_out(docs: DataFrame, folds: int = 7, held: int = 2) -> DataFrame:

@@ -52,26 +52,36 @@ def test_pairs_help_on_held_out_text(spark):
     assert score > 0.5 * base
 
 
-def test_probabilities_of_next_words_add_up(spark):
-    """After a known word, the chances of all words and the end make about one."""
+def _fitted(spark, texts):
+    return language_model.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+
+
+def _scores(spark, fitted, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.score for r in language_model.score(df, *fitted).collect()}
+
+
+def test_chances_of_next_words_add_up(spark):
+    """After a word that one word always follows, after words with many followers, and after a rare word."""
     rng = random.Random(6)
-    words = [f"w{i}" for i in range(30)]
-    df = spark.createDataFrame([(i, " ".join(rng.choices(words, k=50))) for i in range(200)], "doc_id long, text string")
-    model, counts = language_model.fit(df)
-    texts = spark.createDataFrame([(i, "w3 " + w) for i, w in enumerate(words)] + [(99, "w3")], "doc_id long, text string")
-    scored = {r.doc_id: r.score for r in language_model.score(texts, model, counts).collect()}
-    ends = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame([(i, w) for i, w in enumerate(words)], "doc_id long, text string"), model, counts).collect()}
-    single = {i: (200 * 50 / 30 + 1) / (model.tokens + model.types + 1) for i in range(30)}
-    first = scored[99] - math.log10(10 ** ends[3] / single[3])
-    total = sum(10 ** (scored[i] - math.log10(single[3]) - (ends[i] - math.log10(single[i]))) for i in range(30)) + 10 ** (ends[3] - math.log10(single[3]))
-    assert abs(total - 1) < 0.25 and first < 0
-
-
-@pytest.mark.parametrize("hot_words", [0, 1 << 19])
-def test_all_repeated_pairs_count_without_being_broadcast(spark, monkeypatch, hot_words):
-    """Scores follow exact pair counts though no pair, and maybe no word, is among the broadcast ones."""
-    monkeypatch.setattr(language_model, "HOT_PAIRS", 0)
-    monkeypatch.setattr(language_model, "HOT_WORDS", hot_words)
+    words = ["san", "fran", "the", *[f"w{i}" for i in range(150)]]
+    texts = [" ".join(x for _ in range(12) for x in ("san", "fran", "the", rng.choice(words[3:]), rng.choice(words[3:]))) for _ in range(60)] + ["once"]
+    fitted = _fitted(spark, texts)
+    vocabulary = [*words, "once", "never-seen"]
+    for before in ("san", "the", "w3", "once"):
+        # the chance of a text is that of its words and its end; the end after a word is found from the word alone
+        alone = _scores(spark, fitted, [before, *vocabulary])
+        pairs = _scores(spark, fitted, [f"{before} {w}" for w in vocabulary])
+        size = fitted[0].tokens + fitted[0].types + 1
+        counts = Counter(w for t in texts for w in tokens(t))
+        single = [math.log10((counts[w] + 1) / size) for w in vocabulary]
+        first = math.log10((counts[before] + 1) / size)
+        total = 10 ** (alone[0] - first) + sum(10 ** (pairs[i] - first - (alone[i + 1] - single[i])) for i in range(len(vocabulary)))
+        assert 0.95 < total < 1.05, (before, total)
+
+
+def test_scores_follow_the_pair_counts_whatever_is_broadcast(spark, monkeypatch):
+    """Against the same model by plain counting, pairs met once included; settings change no score."""
     rng = random.Random(7)
     follows = {w: rng.sample(range(500), 3) for w in range(500)}
 
@@ -81,25 +91,27 @@ def test_all_repeated_pairs_count_without_being_broadcast(spark, monkeypatch, ho
             ws.append(rng.choice(follows[ws[-1]]) if rng.random() < 0.8 else rng.randrange(500))
         return " ".join(f"w{w}" for w in ws)
 
-    rows = [(i, text()) for i in range(300)]
-    df = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: r for r in language_model.score(df, *language_model.fit(df)).collect()}
-
-    words = Counter(w for _, t in rows for w in tokens(t))
-    pairs = Counter(p for _, t in rows for p in zip(tokens(t), tokens(t)[1:]))
-    size = sum(words.values()) + len(words) + 1
-    kind = {w: n.bit_length() if hot_words else 0 for w, n in words.items()}
-    total, once = Counter(), Counter()
-    for (a, _), n in pairs.items():
-        total[kind[a]] += n
-        once[kind[a]] += n == 1
-    for i, t in rows:
-        want = 0
-        for a, b in zip(tokens(t), tokens(t)[1:]):
-            single = max(once[kind[a]] / total[kind[a]], 1e-4) * (words[b] + 1) / size
-            want += math.log10((pairs[a, b] / words[a] * (1 - single) if pairs[a, b] > 1 else 0) + single)
-        want += math.log10((words[tokens(t)[0]] + 1) / size)
-        assert abs(got[i].score - want) < 0.06 * len(tokens(t)) < want - got[i].base_score
+    texts = [text() for _ in range(200)]
+    fitted = _fitted(spark, texts[:150])
+    got = _scores(spark, fitted, texts)
+    words = Counter(w for t in texts[:150] for w in tokens(t))
+    pairs = Counter(p for t in texts[:150] for p in zip(tokens(t), tokens(t)[1:]))
+    size, prior = sum(words.values()) + len(words) + 1, fitted[0].prior
+    for i, t in enumerate(texts):
+        ws = tokens(t)
+        want = math.log10((words[ws[0]] + 1) / size) + sum(math.log10((pairs[a, b] + prior * (words[b] + 1) / size) / (words[a] + prior)) for a, b in zip(ws, ws[1:]))
+        assert abs(got[i] - want) < 0.01 * len(ws)
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    for hot_words, hot_pairs in ((0, 0), (200, 1000)):
+        monkeypatch.setattr(language_model, "HOT_WORDS", hot_words)
+        monkeypatch.setattr(language_model, "HOT_PAIRS", hot_pairs)
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        try:
+            again = _scores(spark, _fitted(spark, texts[:150]), texts)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        assert all(math.isclose(got[i], again[i], rel_tol=1e-9) for i in got)
 
 
 def test_empty_table(spark):
