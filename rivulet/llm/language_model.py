@@ -35,7 +35,7 @@ _PROBES = 12
 HOT_WORDS = 1 << 19
 HOT_PAIRS = 1 << 20
 #: Tokens for each filter segment, about; small corpora get a few smaller ones.
-_SEGMENT_TOKENS, _LEAST_SEGMENTS = 1 << 21, 16
+_SEGMENT_TOKENS, _LEAST_SEGMENTS = 1 << 20, 16
 #: The least count of every level, and the count that stands for it.
 _FLOORS = np.unique(np.concatenate([np.arange(1, 11), np.ceil(10 * 1.1 ** np.arange(1, 280)).astype(np.int64)]))
 _COUNTS = np.concatenate([[0], np.where(_FLOORS < 10, _FLOORS, np.sqrt(_FLOORS * np.append(_FLOORS[1:] - 1.0, _FLOORS[-1])))])
