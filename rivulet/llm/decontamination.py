@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm import hashing
+from rivulet.session import materialize
 
 WINDOW = 13
 #: Characters of benchmark text that one broadcast part holds.
@@ -106,13 +107,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     benchmark = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
     size = benchmark.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     parts, scans = -(-size // PART_CHARS) or 1, []
+    rows = docs
+    if parts > 1:  # several scans are put together by row, since ids may repeat
+        numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+        rows = numbered.select(F.col("row").alias("doc_id"), "text")
     for part in range(parts):
         items = [tuple(r) for r in benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()]
         shared = spark.sparkContext.broadcast(_index(items, window))
-        scans.append(docs.mapInArrow(_scan(shared), "doc_id long, n_words long, spans array<struct<word:int, end_word:int, byte:int, end_byte:int>>, items array<long>"))
+        scans.append(rows.mapInArrow(_scan(shared), "doc_id long, n_words long, spans array<struct<word:int, end_word:int, byte:int, end_byte:int>>, items array<long>"))
     found = reduce(DataFrame.union, scans)
     if parts > 1:
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        found = found.groupBy(F.col("doc_id").alias("row")).agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        found = numbered.select("row", "doc_id").join(found, "row")
     found = found.withColumn("n_hit", _covered("spans"))
     return found.select("doc_id", "n_words", "n_hit", "items", "spans", ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
 
@@ -125,9 +131,9 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut the benchmark passages out of all texts and keep every document and column."""
-    found = find_contamination(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("_id"), F.array_sort("spans").alias("_spans"))
+    found = find_contamination(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id"), F.array_sort("spans").alias("_hit_spans"))
     whole = F.col("text").cast("binary")
-    state = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit(b"").alias("kept")), lambda a, x: F.struct(
+    state = F.aggregate("_hit_spans", F.struct(F.lit(0).alias("at"), F.lit(b"").alias("kept")), lambda a, x: F.struct(
         F.greatest(a.at, x.end_byte).alias("at"), F.concat(a.kept, F.substring(whole, a.at + 1, F.greatest(F.lit(0), x.byte - a.at))).alias("kept")))
     kept = F.concat(state.kept, F.substring(whole, state.at + 1, F.octet_length("text"))).cast("string")
-    return docs.join(found, docs["doc_id"] == found["_id"], "left").withColumn("text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(kept)).drop("_id", "_spans")
+    return docs.join(found, docs["doc_id"] == found["_hit_id"], "left").withColumn("text", F.when(F.col("_hit_id").isNull(), F.col("text")).otherwise(kept)).drop("_hit_id", "_hit_spans")

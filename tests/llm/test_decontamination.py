@@ -75,3 +75,17 @@ def test_empty_tables(spark, tables):
     none = spark.createDataFrame([], "item_id long, text string")
     assert d.find_contamination(nothing, tables[3]).count() == 0
     assert d.find_contamination(tables[2], none).where("n_hit > 0 or contaminated").count() == 0
+
+
+@pytest.mark.parametrize("part", [16_000_000, 900])
+def test_rows_with_one_id_stay_apart(tables, monkeypatch, part):
+    monkeypatch.setattr(d, "PART_CHARS", part)
+    _, _, left, right = tables
+    twice = left.unionByName(left.limit(7)).withColumn("doc_id", left["doc_id"] % 3)
+    assert d.find_contamination(twice, right).count() == left.count() + 7
+
+
+def test_passages_go_whatever_other_columns_are_called(tables):
+    _, _, left, right = tables
+    named = left.selectExpr("doc_id", "text", "1 as _id", "2 as _spans", "3 as items")
+    assert d.remove_passages(named, right).columns == named.columns
