@@ -164,7 +164,8 @@ def decode_orders(df: DataFrame, rules: OrderRules = ANALYTICS, keep_invalid: bo
         "line_items": o["orderLineItems"],
         "ordered_at": parse_local_date_time(o["orderedDateTime"]),
     }
-    out = p.withColumn("is_valid", valid).withColumn("error", error)
+    # A generator again, so that filters on the result do not repeat all checks in one method too long to be compiled.
+    out = p.select("*", F.explode(F.array(valid)).alias("is_valid")).withColumn("error", error)
     out = out.withColumns({k: F.when(F.col("is_valid"), v) for k, v in fields.items()}).drop("_o")
     if not keep_invalid:
         out = out.where(F.col("is_valid"))
