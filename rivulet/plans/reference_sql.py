@@ -280,6 +280,8 @@ last AS (SELECT * FROM recs WHERE key IS NOT NULL
 
 TABLE_GLOBAL_SQL = _LATEST_WORDS + "SELECT key, value FROM last WHERE value IS NOT NULL"
 
+WORDS_PER_VALUE_SQL = _LATEST_WORDS + "SELECT value, count(*) AS key_count FROM last WHERE value IS NOT NULL GROUP BY value"
+
 TABLE_FILTER_SQL = _LATEST_WORDS + "SELECT key, value FROM last WHERE value IS NOT NULL AND length(value) >= 2"
 
 # DuckDB upper-cases 'ß' to 'ẞ'; full Unicode rules give 'SS', so spell that out.
@@ -350,6 +352,14 @@ looked AS (
 SELECT part_no, log_offset, key, value AS abbreviation, t.v AS description
 FROM looked WHERE side = 1 AND t.v IS NOT NULL"""
 
+ABBREVIATION_LOOKUP_SQL = r"""
+WITH recs AS (SELECT DISTINCT ON (topic, part_no, log_offset) * FROM alphabet_log WHERE key IS NOT NULL),
+now AS (
+  SELECT DISTINCT ON (key) key, value FROM recs WHERE topic = 'alphabets' ORDER BY key, log_ts DESC, part_no DESC, log_offset DESC)
+SELECT r.part_no, r.log_offset, r.key, r.value AS abbreviation, now.value AS description
+FROM recs r JOIN now USING (key)
+WHERE r.topic = 'alphabets_abbreviations' AND r.value IS NOT NULL AND now.value IS NOT NULL"""
+
 JOIN_STREAM_STREAM_SQL = r"""
 WITH recs AS (SELECT DISTINCT ON (topic, part_no, log_offset) * FROM alphabet_log
               WHERE key IS NOT NULL AND value IS NOT NULL),

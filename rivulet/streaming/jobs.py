@@ -101,12 +101,12 @@ _REVENUE_SCHEMA = T.StructType([
 
 def order_totals_table(base: str) -> ResultTable:
     """The stored running totals of an order-results job: count and revenue per (store, type)."""
-    return ResultTable(f"{base}/results/order_totals", ["location_id", "order_type"], _REVENUE_SCHEMA, sums=True)
+    return ResultTable(f"{base}/results/order_totals", ["location_id", "order_type"], _REVENUE_SCHEMA, sums=True, lookup="location_id")
 
 
 def recovered_totals(base: str) -> ResultTable:
     """What orders won back from the dead letters add to an order-results job."""
-    return ResultTable(f"{base}/results/recovered_totals", ["location_id", "order_type"], _REVENUE_SCHEMA, sums=True)
+    return ResultTable(f"{base}/results/recovered_totals", ["location_id", "order_type"], _REVENUE_SCHEMA, sums=True, lookup="location_id")
 
 
 def order_totals(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ WINDOW_KEYS = ["location_id", "order_type", "window_start"]
 
 
 def _window_table(path: str, sums: bool) -> ResultTable:
-    return ResultTable(path, [*WINDOW_KEYS, "window_end", "window_date"], _WINDOW_SCHEMA, sums=sums, partition="window_date")
+    return ResultTable(path, [*WINDOW_KEYS, "window_end", "window_date"], _WINDOW_SCHEMA, sums=sums, partition="window_date", lookup="location_id")
 
 
 def with_window_date(windows: DataFrame) -> DataFrame:

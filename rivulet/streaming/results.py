@@ -23,21 +23,29 @@ class ResultTable:
 
     Of rows with equal keys the newest counts, or their sum if the batches hold
     parts that add up (``sums``). With ``partition``, one of the keys, files are
-    kept apart by that column, and filters on it skip what they can.
+    kept apart by that column, and filters on it skip what they can. With
+    ``lookup``, one of the keys, files are sorted by it and carry Bloom filters of
+    it, so a reader of one value skips nearly all others.
     """
 
-    def __init__(self, path: str, keys: list[str], schema: T.StructType | str, sums: bool = False, partition: str | None = None, fan: int = FAN):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType | str, sums: bool = False, partition: str | None = None, fan: int = FAN,
+                 lookup: str | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.sums, self.partition, self.fan = sums, partition, fan
+        self.sums, self.partition, self.fan, self.lookup = sums, partition, fan, lookup
         self._written: dict[str, tuple[int, int]] = {}
         self._replaced: list[str] = []
 
     def _write(self, rows: DataFrame, last: int, span: int) -> None:
         """Store rows that stand for ``span`` batches up to ``last``."""
         folder = f"{self.path}/batch={last}/span={span}"
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        rows = rows.select(*self.schema.names)
+        if self.lookup:
+            rows = rows.sortWithinPartitions(*([self.partition] if self.partition else []), self.lookup)
+        writer = rows.write.mode("overwrite")
+        if self.lookup:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{self.lookup}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
         (writer.partitionBy(self.partition) if self.partition else writer).parquet(folder)
         if span > 1:
             self._drop_replaced(rows.sparkSession, last - span + 1, last)

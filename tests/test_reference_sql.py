@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import alphabets, greetings, log_quality, order_records, orders, store_reports, stores, words
 from rivulet.plans import reference_sql as R
-from rivulet.streaming import backfill, jobs, matching, pipelines, replay, store_streams
+from rivulet.streaming import backfill, jobs, lookups, matching, pipelines, replay, store_streams
 
 from compare import assert_same
 
@@ -70,6 +70,8 @@ CASES = {
     "abbreviation_match_stream": (matching.abbreviation_match_stream, R.ABBREVIATION_MATCHES_SQL),
     "order_store_history_stream": (store_streams.order_store_history_stream, R.ORDER_STORE_HISTORY_SQL),
     "state_sales_stream": (store_streams.state_sales_stream, R.STATE_SALES_SQL),
+    "words_per_value_stream": (pipelines.words_per_value_stream, R.WORDS_PER_VALUE_SQL),
+    "abbreviation_lookup_stream": (lookups.abbreviation_lookup_stream, R.ABBREVIATION_LOOKUP_SQL),
     "merge": (greetings.merge, R.MERGE_SQL),
     "filter": (greetings.filter_greetings, R.FILTER_SQL),
     "filter_not": (greetings.filter_not, R.FILTER_NOT_SQL),
