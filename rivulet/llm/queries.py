@@ -59,7 +59,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     root = checkpoint_root(spark)
     archive = f"{root if '://' in root or root.startswith('file:') else f'file://{root}'}/warc/{uuid.uuid4().hex}"
     records = warc.payloads(warc.read_archives(spark, warc.write_archives(_read(spark, folder, "pages"), archive), archive))
-    return records.select("page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+    return records.select(warc.page_id(F.col("record_id")).alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+                          "record_type", warc.page_id(F.col("refers_to")).alias("refers_to"))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

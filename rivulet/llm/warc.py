@@ -7,7 +7,8 @@ SHA-256 digest of the payload up to that chunk's end. The last chunk's digest is
 the payload's.
 
 A payload that was archived before is not stored again: a revisit record points
-to the response that holds it.
+to the response that holds it. Archives of crawlers can be read too: record ids are
+text, and records that hold no page are skipped.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.session import materialize
@@ -31,23 +32,32 @@ CHUNK = 1 << 20
 #: Payloads below so many bytes are stored each time; a revisit record would save nothing.
 LEAST_REVISIT = 100
 
-_SCHEMA = "record_id string, record_type string, page_id long, refers_to long, url string, chunk int, data binary, bytes long, digest string"
+_SCHEMA = "record_id string, record_type string, refers_to string, url string, declared_digest string, chunk int, data binary, bytes long, digest string"
+#: Record types with a payload, or that stand for one.
+TYPES = ("response", "resource", "revisit")
 
 
 def _name(page_id: int) -> str:
     return f"<urn:page:{page_id}>"
 
 
-def _header(page: dict, length: int) -> bytes:
+def page_id(record_id: Column) -> Column:
+    """The page that :func:`write_archives` gave a record id to; null for ids of other archives."""
+    return F.regexp_extract(record_id, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+
+
+def _header(page: dict) -> bytes:
+    """A record up to its payload: WARC fields and, for a response, the HTTP header."""
     revisit = page["refers_to"] is not None
+    http = b"" if revisit else f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['bytes']}\r\n\r\n".encode()
     lines = [
         "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {_name(page['page_id'])}", "WARC-Date: 1970-01-01T00:00:00Z",
         *([f"WARC-Target-URI: {urllib.parse.quote(page['url'], safe=_URL)}"] if page["url"] is not None else []),
         f"WARC-Payload-Digest: sha256:{page['digest']}",
-        *([f"WARC-Refers-To: {_name(page['refers_to'])}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"X-Payload-Length: {page['bytes']}"] if revisit else []),
-        "Content-Type: text/html; charset=utf-8", f"Content-Length: {length}", "", "",
+        *([f"WARC-Refers-To: {_name(page['refers_to'])}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"] if revisit else []),
+        "Content-Type: application/http; msgtype=response", f"Content-Length: {0 if revisit else len(http) + page['bytes']}", "", "",
     ]
-    return "\r\n".join(lines).encode()
+    return "\r\n".join(lines).encode() + http
 
 
 _URL = "".join(map(chr, range(0x21, 0x7F))).replace("%", "") + "%"
@@ -65,7 +75,7 @@ def _write(folder: str):
                 out = out or store.open_output_stream(path, compression=None)
                 payload = memoryview(payloads[i].as_buffer()) if page["refers_to"] is None else memoryview(b"")
                 with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=4, mtime=0) as member:
-                    member.write(_header(page, len(payload)))
+                    member.write(_header(page))
                     for at in range(0, len(payload), CHUNK):
                         member.write(payload[at:at + CHUNK])
                     member.write(b"\r\n\r\n")
@@ -96,22 +106,49 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return materialize(pages.join(sums, "page_id").select("page_id", "url", "digest", "bytes", "refers_to", "payload").mapInArrow(_write(folder), "path string, records long"))
 
 
+def _fields(archive: io.BufferedReader) -> dict[str, str]:
+    """The named fields of a record, names in lower case; a line that begins with a space goes on with the one before."""
+    fields, name = {}, ""
+    while line := archive.readline().rstrip(b"\r\n").decode(errors="replace"):
+        if line[0] in " \t":
+            fields[name] = f"{fields.get(name, '')} {line.strip()}".strip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def _skip_http(archive: io.BufferedReader, left: int, size: int) -> int:
+    """Read over an HTTP header, up to and with its empty line, and return how many of ``left`` bytes follow."""
+    begins = True
+    while left:
+        line = archive.readline(min(left, size))
+        left -= len(line)
+        if not line or begins and not line.strip(b"\r\n"):
+            break
+        begins = line.endswith(b"\n")
+    return left
+
+
 def _records(path: str, store: fs.FileSystem, size: int) -> Iterator[dict]:
     """Stream the chunk rows of one archive."""
-    with store.open_input_stream(path, compression=None) as raw, io.BufferedReader(gzip.GzipFile(fileobj=raw), CHUNK) as archive:
+    with store.open_input_stream(path, compression=None) as raw, io.BufferedReader(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, CHUNK) as archive:
         while line := archive.readline():
             if not line.strip():
                 continue
-            head = {}
-            while line := archive.readline().strip():
-                name, _, value = line.decode().partition(":")
-                head[name.lower()] = value.strip()
-            number = lambda key: int(head[key].rpartition(":")[2].strip(">")) if key in head else None
-            row = {"record_id": head["warc-record-id"], "record_type": head["warc-type"], "page_id": number("warc-record-id"), "refers_to": number("warc-refers-to"), "url": head.get("warc-target-uri")}
-            left, chunk, done, digest = int(head["content-length"]), 0, 0, hashlib.sha256()
-            if row["record_type"] == "revisit":
-                yield row | {"chunk": 0, "data": None, "bytes": int(head["x-payload-length"]), "digest": head["warc-payload-digest"].partition(":")[2]}
+            head = _fields(archive)
+            left, kind = int(head["content-length"]), head["warc-type"].lower()
+            row = {"record_id": head["warc-record-id"], "record_type": kind, "refers_to": head.get("warc-refers-to"), "url": head.get("warc-target-uri"), "declared_digest": head.get("warc-payload-digest")}
+            if kind == "revisit":
+                yield row | {"chunk": 0, "data": None, "bytes": None, "digest": None}
+            if kind == "revisit" or kind not in TYPES:
+                while left and (data := archive.read(min(left, size))):
+                    left -= len(data)
                 continue
+            if head.get("content-type", "").lower().startswith("application/http"):
+                left = _skip_http(archive, left, size)
+            chunk, done, digest = 0, 0, hashlib.sha256()
             while left or not chunk:
                 data = archive.read(min(left, size))
                 if len(data) < min(left, size):
@@ -123,12 +160,14 @@ def _records(path: str, store: fs.FileSystem, size: int) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, archives: DataFrame, folder: str, chunk_bytes: int = CHUNK) -> DataFrame:
-    """Read archives (``path``) as rows of at most ``chunk_bytes`` payload bytes.
-
-    Returns ``record_id, record_type, page_id, refers_to, url, chunk, data,
-    bytes, digest``; ``bytes`` and ``digest`` cover the payload up to and with
-    this chunk. A revisit record has one row without data that carries the
-    length and digest of the payload it points to; an empty payload has one row.
+    """Read archives (``path``, gzip if it ends in ``.gz``) as rows of at most ``chunk_bytes`` payload bytes.
+
+    Returns ``record_id, record_type, refers_to, url, declared_digest, chunk, data,
+    bytes, digest`` for records of ``TYPES``; others are skipped. ``bytes`` and
+    ``digest`` cover the payload up to and with this chunk, HTTP header left out,
+    and ``declared_digest`` is the payload digest that the archive states. A revisit
+    record has one row without data, bytes and digest; an empty payload has one
+    row. ``folder`` is a URI on the file system that holds the paths.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,11 +188,20 @@ def read_archives(spark: SparkSession, archives: DataFrame, folder: str, chunk_b
     return archives.select("path").repartition(files, "path").mapInArrow(run, _SCHEMA)
 
 
-_ARROW = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("page_id", pa.int64()), ("refers_to", pa.int64()), ("url", pa.string()),
+_ARROW = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()), ("url", pa.string()), ("declared_digest", pa.string()),
                     ("chunk", pa.int32()), ("data", pa.binary()), ("bytes", pa.int64()), ("digest", pa.string())])
 
 
 def payloads(chunks: DataFrame) -> DataFrame:
-    """One row for each record with the length and digest of its whole payload."""
-    last = F.max_by(F.struct("bytes", "digest", "record_type", "refers_to"), "chunk")
-    return chunks.groupBy("page_id").agg(last.alias("r")).select("page_id", "r.bytes", "r.digest", "r.record_type", "r.refers_to")
+    """One row for each record: ``record_id, record_type, refers_to, url, bytes, digest`` of its whole payload.
+
+    Record ids are unique. A revisit takes length and digest from a record with a
+    payload of the same declared digest, and has none if ``chunks`` holds no such record.
+    """
+    last = F.max_by(F.struct("record_type", "refers_to", "url", "declared_digest", "bytes", "digest"), "chunk")
+    records = materialize(chunks.groupBy("record_id").agg(last.alias("r")).select("record_id", "r.*"))
+    again = F.col("record_type") == "revisit"
+    held = records.where(~again).groupBy("declared_digest").agg(F.max(F.struct("bytes", "digest")).alias("held"))
+    revisits = records.where(again).drop("bytes", "digest").join(held, "declared_digest", "left").select("*", "held.*")
+    columns = ["record_id", "record_type", "refers_to", "url", "bytes", "digest"]
+    return records.where(~again).select(columns).union(revisits.select(columns))
