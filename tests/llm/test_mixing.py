@@ -33,3 +33,15 @@ def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "doc_id long, source string")
     assert sorted(r.position for r in mix(df).collect()) == [0, 1, 2]
     assert mix(df.limit(0)).count() == 0
+
+
+def test_tiny_and_zero_weights(spark):
+    """A weight of 1 in 3001 gets its slot once a cycle; sources of no weight come last."""
+    sources = [*["a"] * 7000, *["b"] * 9, *["z"] * 30, None, None, *["c"] * 5]
+    df = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")
+    weights = {"a": 3000.0, "b": 1.0, "c": -1.0, "z": 0.0}
+    assert {r.source: r.share for r in targets(df, weights).collect()} == {"a": 3000, "b": 1, "c": 0, "z": 0, None: 0}
+    rows = sorted(mix(df, weights, block=4).collect(), key=lambda r: r.position)
+    assert [r.position for r in rows] == list(range(len(sources))) and sorted(r.doc_id for r in rows) == list(range(len(sources)))
+    assert all(r.source in ("a", "b") for r in rows[:7009])
+    assert [r.source for r in rows[7009:]] == [None] * 2 + ["c"] * 5 + ["z"] * 30
