@@ -136,4 +136,6 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     state = F.aggregate("_hit_spans", F.struct(F.lit(0).alias("at"), F.lit(b"").alias("kept")), lambda a, x: F.struct(
         F.greatest(a.at, x.end_byte).alias("at"), F.concat(a.kept, F.substring(whole, a.at + 1, F.greatest(F.lit(0), x.byte - a.at))).alias("kept")))
     kept = F.concat(state.kept, F.substring(whole, state.at + 1, F.octet_length("text"))).cast("string")
-    return docs.join(found, docs["doc_id"] == found["_hit_id"], "left").withColumn("text", F.when(F.col("_hit_id").isNull(), F.col("text")).otherwise(kept)).drop("_hit_id", "_hit_spans")
+    text = F.when(F.col("_hit_id").isNull(), F.col("text")).otherwise(kept)
+    rows = docs.select("text", F.struct("*").alias("_doc")).join(found, F.col("_doc.doc_id") == F.col("_hit_id"), "left")
+    return rows.select(*[(text if c.lower() == "text" else F.col("_doc")[c]).alias(c) for c in docs.columns])

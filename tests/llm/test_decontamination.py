@@ -87,5 +87,5 @@ def test_rows_with_one_id_stay_apart(tables, monkeypatch, part):
 
 def test_passages_go_whatever_other_columns_are_called(tables):
     _, _, left, right = tables
-    named = left.selectExpr("doc_id", "text", "1 as _id", "2 as _spans", "3 as items")
+    named = left.selectExpr("doc_id", "text", "1 as _id", "2 as _hit_spans", "3 as _hit_id", "4 as _doc")
     assert d.remove_passages(named, right).columns == named.columns
