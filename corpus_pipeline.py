@@ -33,9 +33,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts and bring ``n_chars`` up to date where a text changed."""
-    clean = secrets.redact(docs.withColumn("_before", F.length("text")))
-    changed = F.col("_before") != F.length("text")
-    return clean.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows = secrets.redact(docs.select("text", F.struct("*").alias("doc")))
+    n_chars = F.when(F.length("doc.text") != F.length("text"), F.length("text")).otherwise(F.col("doc.n_chars"))
+    new = {"text": F.col("text"), "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}
+    return rows.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
