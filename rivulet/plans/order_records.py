@@ -15,7 +15,7 @@ from rivulet.plans.stores import sink_print as stores_printed
 from rivulet.schemas import MONEY_SUM
 from rivulet.session import materialize
 from rivulet.sources.sinks import envelope, print_lines, publish, read_topic, write_topic
-from rivulet.sources.topics import one_per_record, read_log
+from rivulet.sources.topics import one_per_record, read_orders
 from rivulet.streaming.runner import job_dir
 
 ROUTES = [("general_orders", "GENERAL"), ("restaurant_orders", "RESTAURANT")]
@@ -23,7 +23,7 @@ ROUTES = [("general_orders", "GENERAL"), ("restaurant_orders", "RESTAURANT")]
 
 def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``orders`` topic as read (copies included)."""
-    return read_log(spark, data_dir, "order_log", ["orders"])
+    return read_orders(spark, data_dir)
 
 
 def whole_records(spark: SparkSession, data_dir: str) -> DataFrame:

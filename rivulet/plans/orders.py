@@ -19,7 +19,7 @@ from rivulet.functions.time import instant_to_local
 from rivulet.operators.windows import tumbling, with_event_time, within_grace
 from rivulet.schemas import MONEY_SUM
 from rivulet.session import materialize
-from rivulet.sources.topics import one_per_record, read_log
+from rivulet.sources.topics import one_per_record, read_orders
 
 # Result-type names used by the order queries and the order types they select.
 RESULT_TYPES = {"general_orders": "GENERAL", "restaurant_orders": "RESTAURANT"}
@@ -63,7 +63,7 @@ def decoded_orders(raw: DataFrame, rules: OrderRules = ANALYTICS, extra: list[st
 def valid_orders(spark: SparkSession, data_dir: str, rules: OrderRules = ANALYTICS,
                  extra: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Valid orders read from the ``order_log`` table of a data folder."""
-    raw = read_log(spark, data_dir, "order_log", ["orders"])
+    raw = read_orders(spark, data_dir)
     return decoded_orders(raw, rules, extra, columns)
 
 

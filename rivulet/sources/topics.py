@@ -37,6 +37,18 @@ def read_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[st
     return df.repartition(partitions) if partitions else df
 
 
+def read_orders(spark: SparkSession, data_dir: str, table: str = "order_log") -> DataFrame:
+    """Batch read of the ``orders`` topic, with all cores sharing the work of parsing it.
+
+    Spark cuts files into fewer pieces than it has cores only where a log is small
+    (4 MB for each core), and one piece may hold all rows. Only then are the rows dealt
+    out, by record id, which also brings the copies of a record together.
+    """
+    df, cores = read_log(spark, data_dir, table, ["orders"]), spark.sparkContext.defaultParallelism
+    pieces = df._jdf.queryExecution().toRdd().getNumPartitions()
+    return df.repartition(cores, "part_no", "log_offset") if pieces < cores else df
+
+
 def stream_log(spark: SparkSession, data_dir: str, table: str, topics: Iterable[str] | None = None,
                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of a log table from its earliest file, with the explicit envelope schema, in bounded batches."""

@@ -9,7 +9,7 @@ from rivulet.operators.windows import tumbling, with_event_time, within_grace
 from rivulet.plans.orders import GRACE_SECONDS, TIMED_COLS, WINDOW, decoded_orders
 from rivulet.schemas import MONEY_SUM, RECORD_ID
 from rivulet.session import materialize
-from rivulet.sources.topics import read_log
+from rivulet.sources.topics import read_orders
 from rivulet.streaming.jobs import repaired_windows, window_results, with_window_date
 from rivulet.streaming.runner import job_dir
 
@@ -24,7 +24,7 @@ def continued_orders(spark: SparkSession, data_dir: str, log_tables: tuple[str,
     """
     parts, delivered, seen = [], None, None
     for table in log_tables:
-        raw = read_log(spark, data_dir, table, ["orders"])
+        raw = read_orders(spark, data_dir, table)
         fresh = raw if delivered is None else raw.join(delivered, RECORD_ID, "left_anti")
         part = materialize(with_event_time(materialize(decoded_orders(fresh, columns=TIMED_COLS)), seen=seen))
         ids = raw.select(*RECORD_ID)
