@@ -28,7 +28,9 @@ from rivulet.session import materialize
 SEGMENTS = 4
 _BITS = 64 // SEGMENTS
 #: Home fingerprints that a shard should have, and members of a shard above which it is cut into blocks.
-_SHARD, _BLOCK = 512, 8192
+_SHARD, _BLOCK = 512, 32768
+#: Places in shards that a task deals out at once, and pairs that it compares at once.
+_PLACES, _PAIRS = 1 << 20, 1 << 21
 
 _BYTE_BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
 _BYTE_AT = np.arange(8) * 256
@@ -102,14 +104,29 @@ def vantage_tree(depth: int, radius: int, bits: int = _BITS) -> Tree:
     return Tree(depth, home, np.searchsorted(value[order], np.arange(len(values) + 1)), node[order])
 
 
+def _segment(fps: np.ndarray, segment: int) -> np.ndarray:
+    return ((fps >> np.uint64(segment * _BITS)) & np.uint64((1 << _BITS) - 1)).astype(np.int64)
+
+
+def _runs(places: np.ndarray) -> Iterator[slice]:
+    """Cut positions into runs that take about ``_PLACES`` places together, as many as each position needs."""
+    starts = np.flatnonzero(np.diff((np.cumsum(places) - places) // _PLACES, prepend=-1))
+    return (slice(a, b) for a, b in zip(starts, np.append(starts[1:], len(places))))
+
+
 def _members(tree: Tree, fps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Shard numbers and the positions of their fingerprints, as home or as visitor, for each segment."""
+    """Shard numbers and the positions of their fingerprints, as home or as visitor, for each segment.
+
+    A deeper tree has more visits for each fingerprint, so they come in runs of bounded size.
+    """
     for segment in range(SEGMENTS):
-        part = ((fps >> np.uint64(segment * _BITS)) & np.uint64((1 << _BITS) - 1)).astype(np.int64)
+        part = _segment(fps, segment)
         yield tree.home[part] + (segment << tree.depth), np.arange(len(fps)), True
-        n = tree.first[part + 1] - tree.first[part]
-        at = np.repeat(tree.first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        yield tree.visits[at] + (segment << tree.depth), np.repeat(np.arange(len(fps)), n), False
+        visits = tree.first[part + 1] - tree.first[part]
+        for run in _runs(visits):
+            n = visits[run]
+            at = np.repeat(tree.first[part[run]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield tree.visits[at] + (segment << tree.depth), np.repeat(np.arange(run.start, run.stop), n), False
 
 
 def _columns(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[np.ndarray]:
@@ -126,10 +143,18 @@ def _columns(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator
 
 
 def _count(shared):
+    """Members of each shard, from how often each segment value occurs."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, times = shared.value, np.zeros((SEGMENTS, 1 << _BITS), np.int64)
         for fps in _columns(batches):
-            shards, n = np.unique(np.concatenate([s for s, _, _ in _members(shared.value, fps)]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"shard": shards, "n": n})
+            for segment in range(SEGMENTS):
+                times[segment] += np.bincount(_segment(fps, segment), minlength=1 << _BITS)
+        for segment in np.flatnonzero(times.any(1)):
+            n = np.bincount(tree.home, times[segment], 1 << tree.depth)
+            n += np.bincount(tree.visits, np.repeat(times[segment], np.diff(tree.first)), 1 << tree.depth)
+            shards = np.flatnonzero(n)
+            yield pa.RecordBatch.from_pydict({"shard": shards + (segment << tree.depth), "n": n[shards].astype(np.int64)})
 
     return run
 
@@ -140,20 +165,21 @@ def _send(shared, blocks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, cut = blocks.value
         for fps in _columns(batches):
-            for shard, at, home in _members(shared.value, fps):
-                k = cut[shard]
-                whole = k == 1
-                lots = [(first[shard[whole]], at[whole], 3 if home else 2)]
-                if not whole.all():
-                    shard, at, k = shard[~whole], at[~whole], k[~whole]
-                    own = (fps[at] % k.astype(np.uint64)).astype(np.int64)
-                    each = np.repeat(np.arange(len(at)), k)
-                    other = np.arange(len(each)) - np.repeat(np.cumsum(k) - k, k)
-                    lots.append((first[shard[each]] + other * k[each] + own[each], at[each], 2))
-                    if home:
-                        lots.append((first[shard[each]] + own[each] * k[each] + other, at[each], 1))
-                task, at, role = (np.concatenate(x) for x in zip(*((t, a, np.full(len(a), r, np.uint8)) for t, a, r in lots)))
-                if len(task):
+            for shards, places, home in _members(shared.value, fps):
+                copies = cut[shards]
+                for some in _runs(copies):
+                    shard, at, k = shards[some], places[some], copies[some]
+                    whole = k == 1
+                    lots = [(first[shard[whole]], at[whole], 3 if home else 2)]
+                    if not whole.all():
+                        shard, at, k = shard[~whole], at[~whole], k[~whole]
+                        own = (fps[at] % k.astype(np.uint64)).astype(np.int64)
+                        each = np.repeat(np.arange(len(at)), k)
+                        other = np.arange(len(each)) - np.repeat(np.cumsum(k) - k, k)
+                        lots.append((first[shard[each]] + other * k[each] + own[each], at[each], 2))
+                        if home:
+                            lots.append((first[shard[each]] + own[each] * k[each] + other, at[each], 1))
+                    task, at, role = (np.concatenate(x) for x in zip(*((t, a, np.full(len(a), r, np.uint8)) for t, a, r in lots)))
                     yield packed.deal(task, {"fps": fps[at], "role": role})
 
     return run
@@ -168,10 +194,11 @@ def _link(distance: int):
         homes = np.flatnonzero(np.bincount(at, role & 1))
         members = np.flatnonzero(np.bincount(at, role & 2))
         group = np.arange(len(fps))
-        for lo in range(0, len(homes), 256):
-            some = homes[lo:lo + 256]
+        step = max(1, _PAIRS // max(1, len(members)))
+        for lo in range(0, len(homes), step):
+            some = homes[lo:lo + step]
             near = np.bitwise_count(fps[some][:, None] ^ fps[members][None, :]) <= distance
-            for i in np.flatnonzero(near.sum(1) > 0):
+            for i in np.flatnonzero(near.any(1)):
                 met = np.unique(np.append(group[members[near[i]]], group[some[i]]))
                 if len(met) > 1:
                     group[np.isin(group, met)] = met[0]

@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
+from itertools import islice
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -77,6 +81,24 @@ def test_no_link_is_lost(spark, monkeypatch, block):
     assert {f: root(f) for f in fps} == plain_components({f: f for f in fps}, 4)
 
 
+@pytest.mark.parametrize("cut", [1, 40])
+def test_deep_trees_and_blocks_take_bounded_memory(cut):
+    """Millions of fingerprints make deep trees, in which each one visits many shards."""
+    depth = 13
+    cuts = np.full(simhash.SEGMENTS << depth, 1)
+    cuts[:100] = cut
+    tree, blocks = (SimpleNamespace(value=v) for v in (simhash.vantage_tree(depth, 1), (np.cumsum(cuts * cuts) - cuts * cuts, cuts)))
+    fps = np.random.default_rng(4).integers(-(1 << 63), 1 << 63, 1 << 18, np.int64)
+    tracemalloc.start()
+    try:
+        for _ in islice(simhash._send(tree, blocks)(iter([pa.RecordBatch.from_pydict({"fp": fps})])), 6):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 << 20
+
+
 def test_components_of_a_long_chain(spark):
     nodes = list(range(-50, 150))
     random.Random(3).shuffle(nodes)
