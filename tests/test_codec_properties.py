@@ -8,7 +8,9 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from rivulet.functions import codec
 from rivulet.plans import order_records
 
 from logs import keyed, write_log
@@ -47,3 +49,11 @@ def test_encode_of_decode_is_identity(spark, tmp_path_factory, orders):
     write_log(spark, d, "order_log", keyed("orders", [(str(o[0]), p) for o, p in zip(orders, payloads)]))
     got = {r["log_offset"]: r["json"] for r in order_records.json_encode(spark, d).collect()}
     assert got == dict(enumerate(payloads))
+
+
+def test_valid_orders_are_not_checked_again_for_an_error(spark, monkeypatch):
+    checked = codec.order_validity
+    monkeypatch.setattr(codec, "order_validity", lambda *args: (checked(*args)[0], F.raise_error(F.lit("checked again")).cast("string")))
+    order = '{"orderId":1,"locationId":"s","finalAmount":2.5,"orderType":"GENERAL","orderLineItems":null,"orderedDateTime":null}'
+    row = codec.decode_orders(spark.createDataFrame([(order,)], "payload string"), codec.STRICT, keep_invalid=True).first()
+    assert (row.is_valid, row.order_id, row.error) == (True, 1, None)
