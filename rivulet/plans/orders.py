Sum line items before copies are removed (order_revenue_audit)

Symptom: order_revenue_audit shuffled five times as much as it read.
Evidence: Over 0.08 GB of orders it wrote 397 MB of shuffle data: 268 MB to remove copies of records, which carried all line items and a 64-character digest, and 128 MB to find resent payloads.
Fix: Line items are summed to one amount before copies are removed, and the SHA-256 digest travels as 32 bytes in place of hex text.
Effect: at 1 GB of input CPU 677 -> 659 s, shuffle 4.01 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 3047 -> 3026 s, shuffle 24.60 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.87 GB, longest task 57 -> 60 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 681 -> 622 s, shuffle 4.01 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from operator import ge, le
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.codec import ANALYTICS, OrderRules, decode_orders
@@ -44,13 +44,13 @@ TIMED_COLS = ["log_ts", "location_id", "order_type", "final_amount", "ordered_at
 
 
 def decoded_orders(raw: DataFrame, rules: OrderRules = ANALYTICS, extra: list[str] | None = None,
-                   columns: list[str] | None = None) -> DataFrame:
+                   columns: list[str | Column] | None = None) -> DataFrame:
     """Valid orders of a raw order log, one row per record, narrow columns only.
 
     The payload is parsed before de-duplication so the de-duplicating shuffle
     carries decoded fields rather than whole JSON texts. ``columns`` limits
     the decoded columns carried (the record id is always kept), so the scan and
-    the shuffle hold only what the job uses.
+    the shuffle hold only what the job uses; it may also name columns made from them.
     """
     keep = _ORDER_COLS if columns is None else ["part_no", "log_offset", *columns]
     cols = ["topic", *keep, "is_valid", *(extra or [])]

@@ -1,6 +1,7 @@
 """Store reports against plain Python over the sample logs."""
 
 import hashlib
+import json
 from collections import defaultdict
 from decimal import Decimal
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.codec import decode_stores
 from rivulet.plans import orders, store_reports, stores
 
+from logs import keyed, write_log
+
 
 @pytest.fixture(scope="module")
 def valid(spark, small_dir):
@@ -41,6 +44,23 @@ def test_audit(spark, small_dir, valid):
     assert sum(r[2] for r in got.values()) > 0 and sum(r[4] for r in got.values()) > 0
 
 
+def test_audit_of_odd_orders(spark, tmp_path):
+    """Copies, resent payloads, missing amounts, items, stores and payloads. All orders are made up."""
+    order = lambda items, **more: json.dumps({"orderId": 1, "locationId": "a", "finalAmount": 5.25, "orderType": "GENERAL", "orderLineItems": items} | more)
+    full = order([{"item": "x", "count": 2, "amount": 5.25}])
+    payloads = [full, full, full + " ", order(None), order([]), order([None, {"item": "x"}, {"item": None, "amount": 7}]), order([], locationId=None), order("none"), "", None]
+    log = keyed("orders", [(None, p) for p in payloads])
+    write_log(spark, str(tmp_path), "order_log", log + log[:2] + log[5:])
+    [row] = store_reports.order_revenue_audit(spark, str(tmp_path)).collect()
+    assert list(row) == ["a", "GENERAL", 6, Decimal("31.50"), 1, Decimal("5.25"), 3, Decimal("8.75")]
+
+
+def test_audit_shuffles_no_line_items(spark, small_dir):
+    plan = store_reports.order_revenue_audit(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert len(grouped) == 3 and not any("line_items" in line for line in grouped)
+
+
 def test_daily_sales_use_the_address_of_the_time(spark, small_dir, valid):
     log = decode_stores(stores.store_records(spark, small_dir)).where(F.col("payload").isNull() | F.col("is_object")).collect()
     history = defaultdict(list)
