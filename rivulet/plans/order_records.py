Find an item's first line without array functions (order_line_item_sales)

Symptom: order_line_item_sales took 625 CPU seconds a GB, and shuffled 181 MB for 0.08 GB of orders.
Evidence: The stage after copies are removed took 18 s of task time to count orders per item; it cut and searched arrays in functions that Spark interprets for each element.
Fix: Each line is compared with the first place of its item in the order, which Spark compiles together with the sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 728 -> 477 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3111 -> 2372 s, shuffle 15.73 -> 15.73 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.87 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 647 -> 425 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -158,14 +158,12 @@ def select_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, order type and item: units, exact line amount, line count and orders containing it."""
     d = valid_orders(spark, data_dir, ANALYTICS, extra=["line_items"], columns=["location_id", "order_type"])
+    lines = d.select("location_id", "order_type", F.col("line_items.item").alias("items"), F.posexplode("line_items").alias("at", "li"))
     # An item's first line in its order stands for the order, so orders are counted without grouping by record.
-    names = F.transform("line_items", lambda x: x.item)
-    lines = d.select("location_id", "order_type", F.posexplode(F.zip_with(
-        "line_items", F.transform(names, lambda x, i: F.array_position(F.slice(names, F.lit(1), i), x) == 0),
-        lambda x, new: F.struct(x.item.alias("item"), x["count"].alias("units"), x.amount.alias("amount"), new.alias("new")))).alias("at", "li"))
+    first = F.array_position("items", F.col("li.item")) == F.col("at") + 1
     return lines.where(F.col("li.item").isNotNull()).groupBy("location_id", "order_type", F.col("li.item").alias("item")).agg(
-        F.sum("li.units").cast("long").alias("units"), F.sum("li.amount").cast(MONEY_SUM).alias("line_amount"),
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("li.new")).alias("orders"))
+        F.sum("li.count").cast("long").alias("units"), F.sum("li.amount").cast(MONEY_SUM).alias("line_amount"),
+        F.count(F.lit(1)).alias("lines"), F.count_if(first).alias("orders"))
 
 
 def publish_records(spark: SparkSession, data_dir: str, partitions: int = 2, delay_seconds: int = 0,
