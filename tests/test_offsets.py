@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.operators.offsets import add_seen, offset_runs, unseen
+from rivulet.operators.offsets import add_seen, in_blocks, offset_runs, unseen
 from rivulet.plans.log_quality import log_completeness
 from rivulet.streaming import jobs
 from rivulet.streaming.runner import seen_offsets
@@ -51,6 +51,17 @@ def test_each_record_is_new_once(spark, block):
         assert {(r.part_no, r.first_offset, r.last_offset) for r in seen.collect()} == {x[:3] for x in _plain_runs(sorted(held))}
 
 
+def test_offsets_of_cached_records_are_not_shuffled_by_block_again(spark):
+    records = spark.createDataFrame([("t", 0, o, None) for o in (0, 1, 1, 4, 5)], "topic string, part_no int, log_offset long, value string")
+    new = unseen(in_blocks(records, 3), spark.createDataFrame([("t", 0, 4, 4)], _SEEN), 3).persist()
+    assert sorted(r.log_offset for r in new.drop("_block").collect()) == [0, 1, 5]
+    ranges = add_seen(spark.createDataFrame([("t", 0, 4, 4)], _SEEN), new, 3)
+    above_cache = ranges._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert above_cache.count("Exchange hashpartitioning") == 1
+    assert {(r.first_offset, r.last_offset) for r in ranges.collect()} == {(0, 1), (4, 5)}
+    new.unpersist()
+
+
 def test_state_of_a_gapless_log_is_one_range_per_partition(spark, tmp_path):
     """However many records and batches; a gap that a late file fills is gone."""
     d, state = str(tmp_path / "d"), str(tmp_path / "s")
